@@ -276,3 +276,33 @@ def approx_order_value_quantiles(spark, folder, **kw) -> DataFrame:
 
 def approx_heavy_items(spark, folder, **kw) -> DataFrame:
     return approx.approx_heavy_items(_t(spark, folder).order_lines, **kw)
+
+
+# Loads and feed jobs. Outputs go to a fresh folder under the session's
+# checkpoint root (``spark.checkpoint.dir``), which on a cluster is shared storage.
+def _run_dir(spark, name: str) -> str:
+    import uuid
+
+    from cafeflow.session import checkpoint_root
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ingest_order_feed(spark, folder) -> DataFrame:
+    from cafeflow.jobs import feed
+    return feed.ingest_order_feed(_t(spark, folder).order_feed, _run_dir(spark, "ingest"))
+
+
+def merge_order_feed(spark, folder) -> DataFrame:
+    from cafeflow.jobs import feed
+    t = _t(spark, folder)
+    return feed.merge_order_feed(t.order_lines, t.order_feed, _run_dir(spark, "order-store"))
+
+
+def load_reference_tables(spark, folder) -> DataFrame:
+    from cafeflow.jobs import reference_tables
+    return reference_tables.load_reference_tables(spark, folder, _run_dir(spark, "reference"))
+
+
+def retype_rota_dates(spark, folder) -> DataFrame:
+    from cafeflow.jobs import reference_tables
+    return reference_tables.retype_rota_dates(_t(spark, folder).rota, _run_dir(spark, "rota-typed"))
