@@ -306,3 +306,8 @@ def load_reference_tables(spark, folder) -> DataFrame:
 def retype_rota_dates(spark, folder) -> DataFrame:
     from cafeflow.jobs import reference_tables
     return reference_tables.retype_rota_dates(_t(spark, folder).rota, _run_dir(spark, "rota-typed"))
+
+
+def nightly_reports(spark, folder) -> DataFrame:
+    from cafeflow.jobs import nightly
+    return nightly.run_nightly(spark, folder, _run_dir(spark, "nightly"))
