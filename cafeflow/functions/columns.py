@@ -68,3 +68,14 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def ceil_long(c: Column) -> Column:
     return F.ceil(c).cast("long")
+
+
+def utc_instant(ts: str | Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the TIMESTAMP of that wall-clock time in UTC.
+
+    Streaming watermarks need TIMESTAMP; reading the wall clock as UTC keeps
+    differences between times exact whatever the session time zone.
+    """
+    t = as_col(ts)
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                            F.extract(F.lit("SECOND"), t), F.lit("UTC"))
