@@ -311,3 +311,31 @@ def retype_rota_dates(spark, folder) -> DataFrame:
 def nightly_reports(spark, folder) -> DataFrame:
     from cafeflow.jobs import nightly
     return nightly.run_nightly(spark, folder, _run_dir(spark, "nightly"))
+
+
+# Forecasts and learned customer reports
+def item_demand_forecast(spark, folder, **kw) -> DataFrame:
+    from cafeflow.operators import forecasting
+    t = _t(spark, folder); return forecasting.item_demand_forecast(t.order_lines, t.menu_items, **kw)
+
+
+def ingredient_demand_forecast(spark, folder, **kw) -> DataFrame:
+    from cafeflow.operators import forecasting
+    t = _t(spark, folder)
+    return forecasting.ingredient_demand_forecast(t.order_lines, t.menu_items, t.recipe, t.ingredients, t.inventory, **kw)
+
+
+def shift_staffing_forecast(spark, folder, **kw) -> DataFrame:
+    from cafeflow.operators import forecasting
+    t = _t(spark, folder)
+    return forecasting.shift_staffing_forecast(t.order_lines, t.menu_items, t.rota, t.shift, **kw)
+
+
+def customer_segments(spark, folder, **kw) -> DataFrame:
+    from cafeflow.operators import customer_models
+    t = _t(spark, folder); return customer_models.customer_segments(t.order_lines, t.menu_items, **kw)
+
+
+def customer_lapse_risk(spark, folder, **kw) -> DataFrame:
+    from cafeflow.operators import customer_models
+    t = _t(spark, folder); return customer_models.customer_lapse_risk(t.order_lines, t.menu_items, **kw)
