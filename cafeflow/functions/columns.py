@@ -79,3 +79,14 @@ def utc_instant(ts: str | Column) -> Column:
     t = as_col(ts)
     return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
                             F.extract(F.lit("SECOND"), t), F.lit("UTC"))
+
+
+def attach_scalars(df, one_row):
+    """Add the columns of a one-row relation (a global aggregate) to every row of ``df``.
+
+    Planned as an uncorrelated scalar subquery: evaluated once and inlined as
+    a constant, so no join is needed and nothing of ``df`` moves.
+    """
+    names = one_row.columns
+    packed = one_row.select(F.struct(*names).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select("*", *[F.col(f"_scalars.{n}").alias(n) for n in names]).drop("_scalars")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cafeflow.functions.columns import attach_scalars
+
 
 def global_rank(df: DataFrame, value: str, out: str, *, dense: bool = False, descending: bool = True,
                 nulls_first: bool = False, buckets: int = 64) -> DataFrame:
@@ -30,7 +32,7 @@ def global_rank(df: DataFrame, value: str, out: str, *, dense: bool = False, des
     up = F.size(F.filter(F.col("_bounds"), lambda b: b < key))
     idx = (F.lit(buckets) - up) if descending else up
     null_bucket = F.lit(-1) if nulls_first else F.lit(buckets + 1)
-    bucketed = (counts.crossJoin(F.broadcast(bounds))
+    bucketed = (attach_scalars(counts, bounds)
                 .withColumn("_bucket", F.when(F.col(value).isNull(), null_bucket).otherwise(F.coalesce(idx, F.lit(0))))
                 .drop("_bounds"))
     order = F.col(value).desc() if descending else F.col(value).asc()
@@ -60,7 +62,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str, b
     key = F.col(order_col).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
-    bucketed = (df.crossJoin(F.broadcast(bounds))
+    bucketed = (attach_scalars(df, bounds)
                 .withColumn("_bucket", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < key)), F.lit(0)))
                 .drop("_bounds"))
     within = Window.partitionBy("_bucket").orderBy(order_col)

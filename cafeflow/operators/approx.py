@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cafeflow.functions.columns import attach_scalars
+
 from cafeflow.plans.model import priced_sales
 
 
@@ -35,5 +37,5 @@ def approx_heavy_items(order_lines: DataFrame, share: float = 0.01) -> DataFrame
     """
     per_item = order_lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines"))
     total = per_item.agg(F.sum("lines").alias("_n"))
-    return (per_item.crossJoin(F.broadcast(total)).filter(F.col("lines") > F.col("_n") * share)
+    return (attach_scalars(per_item, total).filter(F.col("lines") > F.col("_n") * share)
             .select("item_id", "lines"))

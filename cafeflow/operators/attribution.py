@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import TOTAL_MONEY, money_total, safe_ratio, time_text_seconds
+from cafeflow.functions.columns import TOTAL_MONEY, attach_scalars, money_total, safe_ratio, time_text_seconds
 from cafeflow.functions.ranking import global_rank
 from cafeflow.plans.model import priced_sales, rota_dates, shift_sales, worked_rows
 
 
 def _shift_pairs(order_lines, menu_items, shift) -> DataFrame:
-    return shift_sales(priced_sales(order_lines, menu_items), shift)
+    return shift_sales(priced_sales(order_lines, menu_items, timed=True), shift)
 
 
 def _known_rota(rota: DataFrame, shift: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def top_shift_staff(order_lines, menu_items, rota, shift) -> DataFrame:
     totals = (sales.join(heads, ["shift_id", "sale_date"])
               .select("shift_id", "sale_date", (F.col("revenue") * F.col("heads")).cast(TOTAL_MONEY).alias("total_shift_revenue")))
     best = totals.agg(F.max("total_shift_revenue").alias("_best"))
-    winners = totals.crossJoin(F.broadcast(best)).filter(F.col("total_shift_revenue") == F.col("_best")).drop("_best")
+    winners = attach_scalars(totals, best).filter(F.col("total_shift_revenue") == F.col("_best")).drop("_best")
     return (winners.join(rota_rows.select("shift_id", "sale_date", "staff_id"), ["shift_id", "sale_date"])
             .select("shift_id", "staff_id", F.col("sale_date").alias("shift_date"), "total_shift_revenue"))
 
@@ -94,7 +94,7 @@ def shift_labour_cost_ratio(order_lines, menu_items, rota, shift, staff) -> Data
 
 def sales_per_staff_hour(order_lines, menu_items, rota, shift) -> DataFrame:
     """Per date and hour with sales: lines, revenue, people rostered for the whole hour, revenue per person."""
-    sales = priced_sales(order_lines, menu_items).filter(F.col("created_at").isNotNull())
+    sales = priced_sales(order_lines, menu_items, timed=True)
     hourly = (sales.groupBy(F.to_date("created_at").alias("sale_date"), F.hour("created_at").alias("hour"))
               .agg(F.count(F.lit(1)).alias("lines"), money_total("revenue").alias("revenue")))
     s = shift.select("shift_id", time_text_seconds("start_time").alias("a"), time_text_seconds("end_time").alias("b"))

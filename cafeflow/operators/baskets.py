@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cafeflow.functions.columns import attach_scalars
+
 # Pairs and triples of an order's distinct items in ascending item_id order, each
 # weighted by the product of the items' line counts. ``xs`` is the order's
 # array of (item_id, m) structs sorted by item_id.
@@ -65,7 +67,7 @@ def frequent_itemsets(order_lines: DataFrame, menu_items: DataFrame, min_support
     baskets = _baskets(order_lines, menu_items)
     model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
     total = baskets.agg(F.count(F.lit(1)).alias("_b"))
-    return (model.freqItemsets.crossJoin(F.broadcast(total))
+    return (attach_scalars(model.freqItemsets, total)
             .select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"),
                     (F.col("freq") / F.col("_b")).alias("support")))
 

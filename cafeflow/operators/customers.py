@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cafeflow.functions.columns import money_total
+from cafeflow.functions.columns import attach_scalars, money_total
 from cafeflow.plans.model import distinct_lines
 
 
@@ -54,7 +54,7 @@ def lapsed_customers(order_lines: DataFrame, as_of="2024-03-15", days: int = 30)
     keep = (F.when(F.coalesce(F.col("_null_recent"), F.lit(False)), F.lit(False))
             .when(~F.coalesce(F.col("_any"), F.lit(False)), F.lit(True))
             .otherwise(F.col("cust_name").isNotNull() & ~F.col("recent")))
-    return names.crossJoin(F.broadcast(flags)).filter(keep).select("cust_name")
+    return attach_scalars(names, flags).filter(keep).select("cust_name")
 
 
 def lapsed_customers_today(order_lines: DataFrame, days: int = 30) -> DataFrame:
@@ -91,7 +91,7 @@ def customer_rfm(order_lines: DataFrame, menu_items: DataFrame, as_of=None) -> D
         ref = order_lines.agg(F.date_add(F.to_date(F.max("created_at")), 1).alias("_as_of"))
     else:
         ref = order_lines.sparkSession.range(1).select(F.lit(dt.date.fromisoformat(str(as_of))).alias("_as_of"))
-    return (per_name.crossJoin(F.broadcast(ref))
+    return (attach_scalars(per_name, ref)
             .withColumn("recency_days", F.datediff(F.col("_as_of"), F.to_date("last_purchase")).cast("int"))
             .select("cust_name", "last_purchase", "recency_days", "orders", "lines", "spend"))
 
@@ -155,5 +155,5 @@ def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("basket_lines"), F.sum("quantity").alias("u"))
     sizes = per_order.groupBy("basket_lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("u").alias("units"))
     total = sizes.agg(F.sum("orders").alias("_all"))
-    return (sizes.crossJoin(F.broadcast(total))
+    return (attach_scalars(sizes, total)
             .withColumn("share", F.col("orders") / F.col("_all")).drop("_all").orderBy("basket_lines"))

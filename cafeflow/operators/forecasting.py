@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cafeflow.functions.columns import attach_scalars
+
 from cafeflow.plans.model import priced_sales, rota_dates, shift_sales, stock_units
 
 
@@ -38,7 +40,7 @@ def seasonal_trend_forecast(daily: DataFrame, keys: list[str], date_col: str, va
     days = 7 * history_weeks
     half = days / 2.0
     first = _first_day(daily, date_col, first_day)
-    win = (daily.crossJoin(F.broadcast(first))
+    win = (attach_scalars(daily, first)
            .withColumn("_pos", F.datediff(F.col(date_col), F.date_sub("_first", days)))
            .filter((F.col("_pos") >= 0) & (F.col("_pos") < days)))
     dow = F.dayofweek(F.col(date_col))
@@ -60,7 +62,7 @@ def seasonal_trend_forecast(daily: DataFrame, keys: list[str], date_col: str, va
 
 
 def daily_item_units(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    sales = priced_sales(order_lines, menu_items).filter(F.col("created_at").isNotNull())
+    sales = priced_sales(order_lines, menu_items, timed=True)
     return sales.groupBy("item_id", F.to_date("created_at").alias("sale_date")).agg(F.sum("quantity").alias("units"))
 
 
@@ -102,7 +104,7 @@ def shift_staffing_forecast(order_lines: DataFrame, menu_items: DataFrame, rota:
     on a shift. Rostered staff for the forecast dates, where already planned,
     are shown beside the need.
     """
-    pairs = shift_sales(priced_sales(order_lines, menu_items), shift)
+    pairs = shift_sales(priced_sales(order_lines, menu_items, timed=True), shift)
     per_shift = pairs.groupBy("shift_id", "sale_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
     lines_fc = seasonal_trend_forecast(per_shift, ["shift_id"], "sale_date", "lines", first_day, history_weeks, horizon_days)
     rev_fc = seasonal_trend_forecast(per_shift.withColumn("revenue", F.col("revenue").cast("double")), ["shift_id"],
@@ -118,7 +120,7 @@ def shift_staffing_forecast(order_lines: DataFrame, menu_items: DataFrame, rota:
                 ["shift_id", "forecast_date"])
           .filter(F.col("forecast_lines") > 0))
     planned = heads.withColumnRenamed("sale_date", "forecast_date").withColumnRenamed("heads", "rostered")
-    return (fc.crossJoin(F.broadcast(ratio))
+    return (attach_scalars(fc, ratio)
             .withColumn("staff_needed", F.greatest(F.lit(1), F.ceil(F.col("forecast_lines") / F.col("_per_staff"))).cast("long"))
             .join(planned, ["shift_id", "forecast_date"], "left")
             .withColumn("rostered", F.coalesce("rostered", F.lit(0)).cast("long"))

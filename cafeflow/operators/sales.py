@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, band, money_total, round_half_up,
+from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, attach_scalars, band, money_total,
+                                        round_half_up,
                                         safe_ratio, week_start)
 from cafeflow.plans.model import distinct_lines, priced_sales
 
@@ -29,7 +30,7 @@ def revenue_share(order_lines: DataFrame, menu_items: DataFrame, n: int = 5) ->
     """Best sellers with each item's share of all revenue (share taken before the limit)."""
     totals = _item_totals(order_lines, menu_items)
     grand = totals.agg(F.sum("revenue_contribution").alias("_all"))
-    return (totals.crossJoin(F.broadcast(grand))
+    return (attach_scalars(totals, grand)
             .withColumn("revenue_share", safe_ratio(F.col("revenue_contribution"), F.col("_all")))
             .orderBy(F.col("quantity_sold").desc_nulls_last(), F.col("item_id").asc()).limit(n)
             .select("item_name", "item_id", "quantity_sold", "revenue_contribution", "revenue_share"))
@@ -86,7 +87,7 @@ def monthly_kpis(order_lines: DataFrame, menu_items: DataFrame, view_name: str |
 
     Registered as a temporary view named ``view_name`` and read back from it.
     """
-    sales = priced_sales(order_lines, menu_items).filter(F.col("created_at").isNotNull())
+    sales = priced_sales(order_lines, menu_items, timed=True)
     per_order = (sales.groupBy(F.month("created_at").alias("month"), "order_id")
                  .agg(F.sum("revenue").alias("rev"), F.sum("quantity").alias("units")))
     kpis = (per_order.groupBy("month").agg(money_total("rev").alias("revenue_per_month"),
@@ -103,7 +104,7 @@ def monthly_kpis(order_lines: DataFrame, menu_items: DataFrame, view_name: str |
 
 def monthly_kpis_by_year(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Revenue, units, orders and average order value per year and month."""
-    sales = priced_sales(order_lines, menu_items).filter(F.col("created_at").isNotNull())
+    sales = priced_sales(order_lines, menu_items, timed=True)
     per_order = (sales.groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month"), "order_id")
                  .agg(F.sum("revenue").alias("rev"), F.sum("quantity").alias("u")))
     return (per_order.groupBy("year", "month").agg(money_total("rev").alias("revenue"), F.sum("u").alias("units"),
@@ -173,7 +174,7 @@ def category_channel_mix(order_lines: DataFrame, menu_items: DataFrame) -> DataF
 
 def weekly_sales_trend(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Revenue per Monday-based week and the change from the week seven days before."""
-    sales = priced_sales(order_lines, menu_items).filter(F.col("created_at").isNotNull())
+    sales = priced_sales(order_lines, menu_items, timed=True)
     weeks = (sales.groupBy(week_start(F.to_date("created_at")).alias("week_start"))
              .agg(F.count(F.lit(1)).alias("lines"), money_total("revenue").alias("revenue")))
     prev = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("revenue").alias("prev_revenue"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import time_of_day_seconds, time_text_seconds
+from cafeflow.functions.columns import attach_scalars, time_of_day_seconds, time_text_seconds
 
 LINE_COLUMNS = ("row_id", "order_id", "created_at", "item_id", "quantity", "cust_name", "in_or_out")
 
@@ -31,14 +31,19 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates(["row_id"])
 
 
-def priced_sales(order_lines: DataFrame, menu_items: DataFrame, menu_columns=("item_name", "item_cat", "item_price")) -> DataFrame:
+def priced_sales(order_lines: DataFrame, menu_items: DataFrame, menu_columns=("item_name", "item_cat", "item_price"),
+                 timed: bool = False) -> DataFrame:
     """Distinct lines whose item_id is on the menu (exact match), with ``revenue``.
 
     The menu join runs first: it is map-side and drops unknown items, so the
-    row_id de-duplication shuffles fewer, narrower rows.
+    row_id de-duplication shuffles fewer, narrower rows. ``timed`` keeps only
+    lines with a sale time; copies of a line share their time, so the filter
+    goes below the de-duplication, into the Parquet scan.
     """
     cols = list(dict.fromkeys(["item_id", *menu_columns, "item_price"]))
     menu = menu_items.select(*cols)
+    if timed:
+        order_lines = order_lines.filter(F.col("created_at").isNotNull())
     return (order_lines.join(menu, "item_id", "inner")
             .dropDuplicates(["row_id"])
             .withColumn("revenue", F.col("quantity") * F.col("item_price")))
@@ -118,7 +123,7 @@ def ingredient_usage(order_lines: DataFrame, menu_items: DataFrame, recipe: Data
     units = item_units(order_lines, menu_items)
     per_ing = (units.join(recipe.select(F.col("recipe_id").alias("sku"), "ing_id", F.col("quantity").alias("rq")), "sku")
                .groupBy("ing_id").agg(F.sum(F.col("units") * F.col("rq")).cast("long").alias("total_usage")))
-    return (per_ing.crossJoin(F.broadcast(sale_dates(order_lines)))
+    return (attach_scalars(per_ing, sale_dates(order_lines))
             .withColumn("daily_usage", F.try_divide(F.col("total_usage").cast("double"), F.col("sale_days").cast("double")))
             .drop("sale_days"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -34,14 +33,13 @@ def build_session(master: str = "local[8]", app_name: str = "cafeflow", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise (local
-    runs and tests) a fresh temporary folder is created and recorded in the
-    session, so later calls agree.
+    Uses ``spark.checkpoint.dir`` when the cluster names one (or a checkpoint
+    directory already set on the context). Only when neither exists (local runs)
+    is a fresh temporary folder created and set as the context's checkpoint
+    directory, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="cafeflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cafeflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root

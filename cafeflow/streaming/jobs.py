@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, band
+from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band
 from cafeflow.functions.ranking import prefix_max_before
 from cafeflow.jobs import feed as feed_jobs
 from cafeflow.plans.model import LINE_COLUMNS
@@ -114,7 +114,7 @@ def late_in_batch(batch: DataFrame, carried: DataFrame, max_delay_seconds: int)
     ``carried`` is a one-row relation with the high water of earlier batches.
     """
     b = batch.select("row_id", "created_at")
-    hw = (prefix_max_before(b, "row_id", "created_at", "_hw_batch").crossJoin(F.broadcast(carried))
+    hw = (attach_scalars(prefix_max_before(b, "row_id", "created_at", "_hw_batch"), carried)
           .withColumn("high_water", F.greatest("_hw_batch", "high_water_prev")))
     gap = F.unix_timestamp(F.col("high_water").cast("timestamp")) - F.unix_timestamp(F.col("created_at").cast("timestamp"))
     return (hw.filter(F.col("created_at").isNotNull() & (gap > max_delay_seconds))
@@ -252,7 +252,7 @@ def depletion(usage: DataFrame, dates: DataFrame, ingredients: DataFrame, invent
     reached = (running.join(stock, "ing_id").filter(F.col("cum") >= F.col("stock_units"))
                .groupBy("ing_id").agg(F.min("sale_date").alias("_reached")))
     totals = daily.groupBy("ing_id").agg(F.sum("u").alias("total_usage"))
-    return (stock.join(totals, "ing_id", "left").join(reached, "ing_id", "left").crossJoin(F.broadcast(first_day))
+    return (attach_scalars(stock.join(totals, "ing_id", "left").join(reached, "ing_id", "left"), first_day)
             .select("ing_id", "stock_units", F.coalesce("total_usage", F.lit(0)).cast("long").alias("total_usage"),
                     F.when(F.col("stock_units") <= 0, F.col("_first")).otherwise(F.col("_reached")).alias("depleted_on")))
 
