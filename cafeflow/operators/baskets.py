@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import attach_scalars
+from cafeflow.session import checkpoint_root
 
 # Pairs and triples of an order's distinct items in ascending item_id order, each
 # weighted by the product of the items' line counts. ``xs`` is the order's
@@ -57,14 +58,20 @@ def _baskets(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.collect_set("item_id").alias("items"))
 
 
+def _checkpointed_baskets(order_lines, menu_items) -> DataFrame:
+    """Baskets written to the reliable checkpoint folder: FP-growth passes over them several times."""
+    checkpoint_root(order_lines.sparkSession)
+    return _baskets(order_lines, menu_items).checkpoint(eager=True)
+
+
 def _fp_model(order_lines, menu_items, min_support, min_confidence=0.0):
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    return fp.fit(_baskets(order_lines, menu_items))
+    return fp.fit(_checkpointed_baskets(order_lines, menu_items))
 
 
 def frequent_itemsets(order_lines: DataFrame, menu_items: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Item sets contained in at least ``min_support`` of baskets (parallel FP-growth)."""
-    baskets = _baskets(order_lines, menu_items)
+    baskets = _checkpointed_baskets(order_lines, menu_items)
     model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
     total = baskets.agg(F.count(F.lit(1)).alias("_b"))
     return (attach_scalars(model.freqItemsets, total)
