@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import attach_scalars
+from cafeflow.session import checkpoint_root
 
 
 def global_rank(df: DataFrame, value: str, out: str, *, dense: bool = False, descending: bool = True,
@@ -23,6 +24,10 @@ def global_rank(df: DataFrame, value: str, out: str, *, dense: bool = False, des
     ``dense=False`` gives SQL ``RANK`` (1 + rows strictly ahead), ``dense=True``
     gives ``DENSE_RANK``. Null values rank first or last as requested.
     """
+    # The input is read several times below (bounds, buckets, totals, join back);
+    # write it once to the reliable checkpoint folder so its lineage runs once.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     key = F.col(value).cast("double")
     probs = [i / buckets for i in range(1, buckets)]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cafeflow.plans import reports
+from cafeflow.plans.model import distinct_lines
 from cafeflow.sources.tables import REFERENCE_TABLES, read_table, table_path
 
 NIGHTLY_REPORTS = (
@@ -46,7 +47,7 @@ def take_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str) -> No
     """Copy the inputs into ``snapshot_dir`` unless a complete copy is already there."""
     lines_path = table_path(snapshot_dir, "order_lines")
     if not _done(spark, lines_path):
-        read_table(spark, source_dir, "order_lines").dropDuplicates(["row_id"]).write.mode("overwrite").parquet(lines_path)
+        distinct_lines(read_table(spark, source_dir, "order_lines")).write.mode("overwrite").parquet(lines_path)
     for name in REFERENCE_TABLES:
         path = table_path(snapshot_dir, name)
         if not _done(spark, path):

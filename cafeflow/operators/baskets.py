@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import attach_scalars
+from cafeflow.plans.model import one_per_key
 from cafeflow.session import checkpoint_root
 
 # Pairs and triples of an order's distinct items in ascending item_id order, each
@@ -22,8 +23,8 @@ _TRIPLES = """flatten(flatten(transform(xs, (x, i) ->
 
 def _order_items(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Per order: sorted array of (item_id, m) for its distinct menu items, m = its lines."""
-    lines = (order_lines.join(menu_items.select("item_id"), "item_id", "left_semi")
-             .dropDuplicates(["row_id"]))
+    lines = one_per_key(order_lines.select("row_id", "order_id", "item_id")
+                        .join(menu_items.select("item_id"), "item_id", "left_semi"))
     per_item = lines.groupBy("order_id", "item_id").agg(F.count(F.lit(1)).alias("m"))
     return per_item.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("item_id", "m"))).alias("xs"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, attach_scalars, band, money_total,
                                         round_half_up,
                                         safe_ratio, week_start)
-from cafeflow.plans.model import distinct_lines, priced_sales
+from cafeflow.plans.model import distinct_lines, one_per_key, priced_sales
 
 
 def _item_totals(order_lines: DataFrame, menu_items: DataFrame, keys=("item_id", "item_name")) -> DataFrame:
@@ -29,9 +29,9 @@ def best_sellers(order_lines: DataFrame, menu_items: DataFrame, n: int = 5) -> D
 def revenue_share(order_lines: DataFrame, menu_items: DataFrame, n: int = 5) -> DataFrame:
     """Best sellers with each item's share of all revenue (share taken before the limit)."""
     totals = _item_totals(order_lines, menu_items)
-    grand = totals.agg(F.sum("revenue_contribution").alias("_all"))
-    return (attach_scalars(totals, grand)
-            .withColumn("revenue_share", safe_ratio(F.col("revenue_contribution"), F.col("_all")))
+    # One row per menu item, so a whole-relation window over it is bounded by the menu.
+    grand = F.sum("revenue_contribution").over(Window.partitionBy())
+    return (totals.withColumn("revenue_share", safe_ratio(F.col("revenue_contribution"), grand))
             .orderBy(F.col("quantity_sold").desc_nulls_last(), F.col("item_id").asc()).limit(n)
             .select("item_name", "item_id", "quantity_sold", "revenue_contribution", "revenue_share"))
 
@@ -186,8 +186,7 @@ def weekly_sales_trend(order_lines: DataFrame, menu_items: DataFrame) -> DataFra
 def daily_revenue(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Per sale date: lines, distinct orders, units, priced revenue and lines with unknown items."""
     menu = menu_items.select("item_id", "item_price", F.lit(True).alias("_known"))
-    lines = (order_lines.filter(F.col("created_at").isNotNull()).join(menu, "item_id", "left")
-             .dropDuplicates(["row_id"]))
+    lines = one_per_key(order_lines.filter(F.col("created_at").isNotNull()).join(menu, "item_id", "left"))
     per_order = (lines.groupBy(F.to_date("created_at").alias("sale_date"), "order_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("u"),
                       F.sum(F.col("quantity") * F.col("item_price")).alias("rev"),

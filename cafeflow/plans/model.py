@@ -26,9 +26,20 @@ from cafeflow.functions.columns import attach_scalars, time_of_day_seconds, time
 LINE_COLUMNS = ("row_id", "order_id", "created_at", "item_id", "quantity", "cust_name", "in_or_out")
 
 
+def one_per_key(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Keep one row per ``key`` when rows sharing it are exact copies.
+
+    Written as a grouped ``any_value`` rather than ``dropDuplicates`` so that
+    Catalyst prunes the columns no later step uses: only the key and the
+    needed columns are shuffled.
+    """
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+
+
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Each row_id once. Rows sharing a row_id are exact copies, so any one is kept."""
-    return order_lines.dropDuplicates(["row_id"])
+    return one_per_key(order_lines, "row_id")
 
 
 def priced_sales(order_lines: DataFrame, menu_items: DataFrame, menu_columns=("item_name", "item_cat", "item_price"),
@@ -44,8 +55,7 @@ def priced_sales(order_lines: DataFrame, menu_items: DataFrame, menu_columns=("i
     menu = menu_items.select(*cols)
     if timed:
         order_lines = order_lines.filter(F.col("created_at").isNotNull())
-    return (order_lines.join(menu, "item_id", "inner")
-            .dropDuplicates(["row_id"])
+    return (one_per_key(order_lines.join(menu, "item_id", "inner"), "row_id")
             .withColumn("revenue", F.col("quantity") * F.col("item_price")))
 
 
