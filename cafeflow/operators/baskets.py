@@ -10,48 +10,44 @@ from cafeflow.functions.columns import attach_scalars
 from cafeflow.plans.model import one_per_key
 from cafeflow.session import checkpoint_root
 
-# Pairs and triples of an order's distinct items in ascending item_id order, each
-# weighted by the product of the items' line counts. ``xs`` is the order's
-# array of (item_id, m) structs sorted by item_id.
+# Pairs and triples of an order's distinct items in ascending item_id order,
+# each weighted by the product of the items' line counts and labelled by the
+# item names joined with '->'. ``xs`` is the order's array of
+# (item_id, m, item_name) structs sorted by item_id.
 _PAIRS = """flatten(transform(xs, (x, i) ->
-    transform(slice(xs, i + 2, size(xs)), y -> named_struct('ids', array(x.item_id, y.item_id), 'w', x.m * y.m))))"""
+    transform(slice(xs, i + 2, size(xs)), y ->
+        named_struct('n', 2, 'label', concat(x.item_name, '->', y.item_name), 'w', x.m * y.m))))"""
 _TRIPLES = """flatten(flatten(transform(xs, (x, i) ->
     transform(slice(xs, i + 2, size(xs)), (y, j) ->
         transform(slice(slice(xs, i + 2, size(xs)), j + 2, size(xs)), z ->
-            named_struct('ids', array(x.item_id, y.item_id, z.item_id), 'w', x.m * y.m * z.m))))))"""
+            named_struct('n', 3, 'label', concat(x.item_name, '->', y.item_name, '->', z.item_name),
+                         'w', x.m * y.m * z.m))))))"""
 
 
 def _order_items(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """Per order: sorted array of (item_id, m) for its distinct menu items, m = its lines."""
+    """Per order: sorted array of (item_id, m, item_name) for its distinct menu items, m = its lines."""
     lines = one_per_key(order_lines.select("row_id", "order_id", "item_id")
-                        .join(menu_items.select("item_id"), "item_id", "left_semi"))
-    per_item = lines.groupBy("order_id", "item_id").agg(F.count(F.lit(1)).alias("m"))
-    return per_item.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("item_id", "m"))).alias("xs"))
+                        .join(menu_items.select("item_id", "item_name"), "item_id"))
+    per_item = lines.groupBy("order_id", "item_id", "item_name").agg(F.count(F.lit(1)).alias("m"))
+    return per_item.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("item_id", "m", "item_name"))).alias("xs"))
 
 
 def item_chains(order_lines: DataFrame, menu_items: DataFrame, lengths=(2, 3)) -> DataFrame:
     """Frequency of pairs and triples of items bought in one order, labelled by names in item_id order.
 
     Each order is gathered once (its items are bounded by the order's size);
-    combinations are generated inside the row and summed per id tuple with a
-    map-side combine before any label work.
+    the combinations are generated inside the row, already labelled, and summed
+    per label with a map-side combine.
     """
+    gens = [{2: _PAIRS, 3: _TRIPLES}[k] for k in lengths]
+    combos = gens[0] if len(gens) == 1 else "concat(" + ", ".join(gens) + ")"
     orders = _order_items(order_lines, menu_items)
-    names = menu_items.select("item_id", "item_name")
-    out = None
-    for k in lengths:
-        gen = {2: _PAIRS, 3: _TRIPLES}[k]
-        combos = (orders.select(F.explode(F.expr(gen)).alias("c"))
-                  .groupBy(F.col("c.ids").alias("ids")).agg(F.sum("c.w").alias("w")))
-        # Attach names position by position (the menu is a small dimension table).
-        labelled = combos.select("ids", "w", F.posexplode("ids").alias("pos", "item_id")).join(names, "item_id")
-        chains = (labelled.groupBy("ids", "w")
-                  .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "item_name"))),
-                                                lambda s: s["item_name"]), "->").alias("item_chain"))
-                  .groupBy("item_chain").agg(F.sum("w").alias("frequency"))
-                  .withColumn("chain_length", F.lit(k)))
-        out = chains if out is None else out.unionByName(chains)
-    return out.orderBy(F.col("chain_length").desc(), F.col("frequency").desc(), "item_chain")
+    return (orders.select(F.explode(F.expr(combos)).alias("c"))
+            .groupBy(F.col("c.label").alias("item_chain"), F.col("c.n").alias("chain_length"))
+            .agg(F.sum("c.w").alias("frequency"))
+            .select("item_chain", "frequency", F.col("chain_length").cast("int").alias("chain_length"))
+            .orderBy(F.col("chain_length").desc(), F.col("frequency").desc(), "item_chain"))
 
 
 def _baskets(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:

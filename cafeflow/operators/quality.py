@@ -18,11 +18,20 @@ def orphan_order_items(order_lines: DataFrame, menu_items: DataFrame) -> DataFra
     return per_item.join(menu_items.select("item_id"), "item_id", "left_anti")
 
 
-def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str, kind: str, count_name: str) -> DataFrame:
-    counts = child.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias(count_name))
+def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Distinct non-null values of ``child_key`` that no ``parent_key`` equals, with their row counts.
+
+    The child side is counted per key first (combined map-side), so the
+    anti-join only sees one row per distinct key.
+    """
+    counts = child.groupBy(F.col(child_key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
     known = parent.select(F.col(parent_key).alias("key_value"))
-    return (counts.join(known, "key_value", "left_anti").filter(F.col("key_value").isNotNull())
-            .select(F.lit(kind).alias("key_kind"), "key_value", count_name))
+    return counts.join(known, "key_value", "left_anti").filter(F.col("key_value").isNotNull())
+
+
+def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str, kind: str, count_name: str) -> DataFrame:
+    return orphan_keys(child, key, parent, parent_key).select(
+        F.lit(kind).alias("key_kind"), "key_value", F.col("rows").alias(count_name))
 
 
 def orphan_rota_keys(rota: DataFrame, staff: DataFrame, shift: DataFrame) -> DataFrame:

@@ -65,3 +65,15 @@ def test_merge_in_two_runs_equals_one_run_and_survives_a_stop(spark):
     assert feed.current_version(spark, store) == 1
     two = sorted(feed.merge_order_feed(base, f, store).collect())
     assert two == one
+
+
+def test_csv_export_reads_with_declared_types(spark, tmp_path):
+    from cafeflow.sources.csv import read_csv_table
+    # Made-up till export in the CSV layout: header, quotes, an empty channel.
+    path = tmp_path / "orders.csv"
+    path.write_text('row_id,order_id,created_at,item_id,quantity,cust_name,in_or_out\n'
+                    '1,ORD1,2024-02-12 08:01:02,It001,1,"Lee, Ann",in\n'
+                    '2,ORD1,2024-02-12 08:01:02,It002,2,Ann,\n')
+    rows = read_csv_table(spark, str(path), "order_lines").collect()
+    assert rows[0].cust_name == "Lee, Ann" and rows[0].created_at == T(2024, 2, 12, 8, 1, 2)
+    assert rows[1].quantity == 2 and rows[1].in_or_out is None
