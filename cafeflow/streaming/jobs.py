@@ -9,14 +9,11 @@ same folders resumes from the checkpoint.
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band
 from cafeflow.functions.ranking import prefix_max_before
@@ -152,72 +149,78 @@ VISIT_SCHEMA = T.StructType([
     T.StructField("visit_end", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
     T.StructField("orders", T.LongType()), T.StructField("deleted", T.BooleanType()),
 ])
-_VISIT_STATE = T.StructType([T.StructField("visits", T.StringType())])
-
-
-def merge_visits(visits: list, times_us: list, orders: list, gap_us: int) -> list:
-    """Merge open visits ``[start, end, lines, order_ids]`` with new lines; runs join when the gap is at most ``gap_us``."""
-    items = [list(v) for v in visits] + [[t, t, 1, [o]] for t, o in zip(times_us, orders)]
-    items.sort(key=lambda v: (v[0], v[1]))
-    merged: list = []
-    for v in items:
-        if merged and v[0] - merged[-1][1] <= gap_us:
-            last = merged[-1]
-            last[1] = max(last[1], v[1])
-            last[2] += v[2]
-            last[3] = sorted(set(last[3]) | set(v[3]))
-        else:
-            merged.append([v[0], v[1], v[2], sorted(set(v[3]))])
-    return merged
-
-
-def _visit_updates(gap_us: int):
-    def update(key, frames, state):
-        name = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        visits = json.loads(state.get[0]) if state.exists else []
-        times, orders = [], []
-        for pdf in frames:
-            times.extend(pdf["created_at"].astype("datetime64[us]").astype("int64").tolist())
-            orders.extend(pdf["order_id"].tolist())
-        merged = merge_visits(visits, times, orders, gap_us)
-        gone = {v[0] for v in visits} - {v[0] for v in merged}
-        rows = [(name, v[0], v[1], v[2], len(v[3]), False) for v in merged]
-        rows += [(name, s, s, 0, 0, True) for s in gone]
-        out = pd.DataFrame(rows, columns=[f.name for f in VISIT_SCHEMA.fields])
-        for c in ("visit_start", "visit_end"):
-            out[c] = pd.to_datetime(out[c], unit="us")
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        still_open = [v for v in merged if v[1] >= watermark_us - gap_us]
-        if still_open:
-            state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp(max(v[1] for v in still_open) // 1000 + gap_us // 1000 + 1)
-        else:
-            state.remove()
-        yield out
-    return update
-
-
-def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_minutes: int = 30, **kw) -> DataFrame:
+OPEN_SCHEMA = T.StructType([
+    T.StructField("cust_name", T.StringType()), T.StructField("visit_start", T.TimestampNTZType()),
+    T.StructField("visit_end", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
+    T.StructField("order_ids", T.ArrayType(T.StringType())),
+])
+
+
+def merge_visits(open_visits: DataFrame, new_lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge open visits with new lines: per name, runs whose next start is at most ``gap_seconds`` after the
+    latest end so far form one visit. Returns the OPEN_SCHEMA columns.
+
+    The window is partitioned by name over one batch's lines plus that name's
+    open visits, so its size is bounded by the batch, not by the history.
+    """
+    from pyspark.sql import Window
+    points = new_lines.select("cust_name", F.col("created_at").alias("visit_start"), F.col("created_at").alias("visit_end"),
+                              F.lit(1).cast("long").alias("lines"), F.array("order_id").alias("order_ids"))
+    both = open_visits.select(*[f.name for f in OPEN_SCHEMA.fields]).unionByName(points)
+    order = Window.partitionBy("cust_name").orderBy("visit_start", "visit_end")
+    last_end = F.max("visit_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_timestamp(F.col("visit_start").cast("timestamp")) - F.unix_timestamp(last_end.cast("timestamp"))
+    starts = both.withColumn("_new", F.when(last_end.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    grouped = starts.withColumn("_visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return grouped.groupBy("cust_name", "_visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("lines").alias("lines"),
+        F.array_distinct(F.flatten(F.collect_list("order_ids"))).alias("order_ids")).drop("_visit")
+
+
+def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_minutes: int = 30,
+                        lateness_days: int = 3, **kw) -> DataFrame:
     """Per customer name, visits: runs of lines at most ``gap_minutes`` apart, kept current as lines land.
 
-    Open visits live in per-name streaming state until the watermark passes
-    them; a late line that bridges two visits replaces them with one.
+    Visits that a line admitted by the watermark could still reach stay in an
+    "open" table written per batch; each batch merges its lines with the open
+    visits of the same names. A late line that bridges two visits replaces
+    them with one, and the replaced visit is written as deleted.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    lines = (distinct_timed_lines(order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1)))
-             .filter(F.col("cust_name").isNotNull())
-             .select("cust_name", "created_at", "order_id", "event_time"))
-    visits = lines.groupBy("cust_name").applyInPandasWithState(
-        _visit_updates(gap_us), VISIT_SCHEMA, _VISIT_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    root = os.path.join(out_dir, "visits")
+    gap_seconds = gap_minutes * 60
+    lines = (distinct_timed_lines(order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1)),
+                                  f"{lateness_days} days")
+             .filter(F.col("cust_name").isNotNull()))
+    root, open_root, hw_root = (os.path.join(out_dir, p) for p in ("visits", "open", "high_water"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        batch = batch.select("cust_name", "created_at", "order_id").persist()
+        try:
+            earlier = read_batches(spark, open_root, OPEN_SCHEMA, before=batch_id)
+            last = attach_scalars(earlier, earlier.agg(F.max("batch").alias("_last")))
+            prev = last.filter(F.col("batch") == F.col("_last")).drop("batch", "_last")
+            names = batch.select("cust_name").distinct()
+            touched = prev.join(names, "cust_name", "left_semi")
+            kept = prev.join(names, "cust_name", "left_anti")
+            merged = merge_visits(touched, batch, gap_seconds).persist()
+            gone = (touched.select("cust_name", "visit_start")
+                    .join(merged.select("cust_name", "visit_start"), ["cust_name", "visit_start"], "left_anti"))
+            out = merged.select("cust_name", "visit_start", "visit_end", "lines", F.size("order_ids").cast("long").alias("orders"),
+                                F.lit(False).alias("deleted")).unionByName(
+                gone.select("cust_name", "visit_start", F.col("visit_start").alias("visit_end"), F.lit(0).cast("long").alias("lines"),
+                            F.lit(0).cast("long").alias("orders"), F.lit(True).alias("deleted")))
+            write_batch(out, root, batch_id)
+            clock = read_batches(spark, hw_root, HW_SCHEMA, before=batch_id).select("high_water").unionByName(
+                batch.agg(F.max("created_at").alias("high_water")))
+            write_batch(clock.agg(F.max("high_water").alias("high_water")), hw_root, batch_id)
+            horizon = F.lit(read_batches(spark, hw_root, HW_SCHEMA, before=batch_id + 1).agg(F.max("high_water")).first()[0])
+            reachable = F.col("visit_end") >= (horizon - F.expr(f"INTERVAL {lateness_days} DAYS")
+                                               - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
+            write_batch(kept.unionByName(merged).filter(reachable), open_root, batch_id)
+            merged.unpersist()
+        finally:
+            batch.unpersist()
 
-    _start(visits, out_dir, handle, mode="update", **kw)
+    _start(lines, out_dir, handle, **kw)
     latest = latest_by_key(read_batches(spark, root, VISIT_SCHEMA), ["cust_name", "visit_start"])
     return latest.filter(~F.col("deleted")).drop("deleted")
 
