@@ -65,7 +65,8 @@ def reorder_plan(order_lines, menu_items, recipe, ingredients, inventory, lead_d
           .filter(F.col("daily_usage") > 0)
           .withColumn("reorder_point", F.col("daily_usage") * float(lead_days + safety_days))
           .withColumn("reorder", F.col("stock_units") < F.col("reorder_point")))
-    packs = (F.when(F.col("reorder"), ceil_long((F.col("reorder_point") - F.col("stock_units")) / F.col("ing_weight")))
+    packs = (F.when(F.col("reorder"), ceil_long(F.try_divide(F.col("reorder_point") - F.col("stock_units"),
+                                                             F.col("ing_weight").cast("double"))))
              .when(~F.col("reorder"), F.lit(0).cast("long")))
     return su.select("ing_id", "ing_name", "daily_usage", "stock_units", "reorder_point", "reorder",
                      packs.alias("packs_to_order"))
@@ -124,7 +125,7 @@ def item_ingredient_cost(menu_items, recipe, ingredients) -> DataFrame:
     rows = (recipe.select(F.col("recipe_id").alias("sku"), "ing_id", F.col("quantity").alias("rq"))
             .join(menu_items.select("item_id", "sku", "item_name", "item_price"), "sku")
             .join(ingredients.select("ing_id", "ing_price", "ing_weight"), "ing_id", "left")
-            .withColumn("cost", F.col("rq") * F.col("ing_price").cast("double") / F.col("ing_weight")))
+            .withColumn("cost", F.try_divide(F.col("rq") * F.col("ing_price").cast("double"), F.col("ing_weight").cast("double"))))
     return (rows.groupBy("item_id", "sku", "item_name", "item_price")
             .agg(F.count(F.lit(1)).alias("recipe_rows"), F.sum("cost").alias("_sum"), F.count("cost").alias("_known"))
             .withColumn("unit_cost", F.when(F.col("_known") == F.col("recipe_rows"), F.col("_sum")))

@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cafeflow-"))
         root = spark.sparkContext.getCheckpointDir()
     return root
