@@ -203,3 +203,9 @@ def merge_order_feed(order_lines: DataFrame, feed: DataFrame, store: str) -> Dat
         quarantined_lines(parsed).write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"v={version:08d}"))
         commit_upsert(spark, store, valid_lines(parsed), files)
     return read_store(spark, store)
+
+
+def feed_quarantine_summary(feed: DataFrame) -> DataFrame:
+    """Per export file and reason: lines that failed validation, to monitor the tills' exports."""
+    bad = quarantined_lines(parse_feed(feed))
+    return bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))

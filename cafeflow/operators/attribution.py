@@ -109,3 +109,28 @@ def sales_per_staff_hour(order_lines, menu_items, rota, shift) -> DataFrame:
             .withColumn("staff_on_duty", F.coalesce("staff_on_duty", F.lit(0)).cast("long"))
             .withColumn("revenue_per_staff", safe_ratio(F.col("revenue"), F.col("staff_on_duty")))
             .orderBy("sale_date", "hour"))
+
+
+def shift_revenue_per_head(order_lines, menu_items, rota, shift) -> DataFrame:
+    """Revenue of each rostered dated shift divided by its rota rows: what each person on it earned the café.
+
+    Unlike ``top_shift_staff`` this does not multiply revenue by headcount.
+    """
+    r = shift_revenue(order_lines, menu_items, rota, shift)
+    return r.withColumn("revenue_per_head", safe_ratio(F.col("total_revenue"), F.col("staff_rows")))
+
+
+def staff_revenue_share(order_lines, menu_items, rota, shift) -> DataFrame:
+    """Per rota staff id: revenue credited by splitting each dated shift's revenue equally among its rota rows.
+
+    The shares of one dated shift add up to its revenue, so the credited total
+    over all staff equals the revenue of rostered shifts (a sale at a handover
+    second belongs to both shifts, as everywhere else).
+    """
+    sales = dated_shift_sales(order_lines, menu_items, shift)
+    rota_rows = _known_rota(rota, shift).select("shift_id", "sale_date", "staff_id")
+    heads = rota_rows.groupBy("shift_id", "sale_date").agg(F.count(F.lit(1)).alias("heads"))
+    credit = (sales.join(heads, ["shift_id", "sale_date"])
+              .select("shift_id", "sale_date", (F.col("revenue").cast("double") / F.col("heads")).alias("share")))
+    return (rota_rows.join(credit, ["shift_id", "sale_date"])
+            .groupBy("staff_id").agg(F.count(F.lit(1)).alias("shifts_with_sales"), F.sum("share").alias("revenue_share")))

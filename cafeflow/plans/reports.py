@@ -339,3 +339,17 @@ def customer_segments(spark, folder, **kw) -> DataFrame:
 def customer_lapse_risk(spark, folder, **kw) -> DataFrame:
     from cafeflow.operators import customer_models
     t = _t(spark, folder); return customer_models.customer_lapse_risk(t.order_lines, t.menu_items, **kw)
+
+
+# Further reports
+def shift_revenue_per_head(spark, folder) -> DataFrame:
+    t = _t(spark, folder); return attribution.shift_revenue_per_head(t.order_lines, t.menu_items, t.rota, t.shift)
+
+
+def staff_revenue_share(spark, folder) -> DataFrame:
+    t = _t(spark, folder); return attribution.staff_revenue_share(t.order_lines, t.menu_items, t.rota, t.shift)
+
+
+def feed_quarantine_summary(spark, folder) -> DataFrame:
+    from cafeflow.jobs import feed
+    return feed.feed_quarantine_summary(_t(spark, folder).order_feed)
