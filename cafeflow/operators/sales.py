@@ -199,14 +199,16 @@ def daily_revenue(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
 
 def _top_item_by_daypart(order_lines: DataFrame, menu_items: DataFrame, bands, keep_unbanded: bool,
                          unknown_label: str) -> DataFrame:
-    """Most frequent item_id per band (ties by item_id); the per-band top row is chosen
-    by a window over (band, item) counts, which Spark limits per partition before shuffling."""
+    """Most frequent item_id per band (ties by item_id ascending)."""
     lines = distinct_lines(order_lines).select(band(F.hour("created_at"), bands, None).alias("time_of_day"), "item_id")
     if not keep_unbanded:
         lines = lines.filter(F.col("time_of_day").isNotNull())
     counts = lines.groupBy("time_of_day", "item_id").agg(F.count(F.lit(1)).alias("order_count"))
-    rn = F.row_number().over(Window.partitionBy("time_of_day").orderBy(F.col("order_count").desc(), F.col("item_id").asc()))
-    top = counts.withColumn("_rn", rn).filter(F.col("_rn") == 1).drop("_rn")
+    # Largest count, then smallest item_id: the minimum of (-count, item_id), an
+    # aggregate that combines map-side instead of a window over a handful of bands.
+    best = F.min(F.struct((-F.col("order_count")).alias("neg"), F.col("item_id").alias("item_id")))
+    top = (counts.groupBy("time_of_day").agg(best.alias("_b"))
+           .select("time_of_day", F.col("_b.item_id").alias("item_id"), (-F.col("_b.neg")).alias("order_count")))
     named = top.join(menu_items.select("item_id", "item_name"), "item_id", "left")
     return named.select(
         "time_of_day", F.coalesce(F.col("item_id"), F.lit("No Item")).alias("item_id"),

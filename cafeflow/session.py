@@ -16,14 +16,18 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.shuffle.partitions": "8",
 }
+# Only for single-machine sessions: few shuffle partitions. On a cluster keep
+# the cluster's setting (sized so a partition is ~128-256 MB at the largest
+# input) and let adaptive execution coalesce small stages.
+LOCAL_CONF = {"spark.sql.shuffle.partitions": "8"}
 
 
 def build_session(master: str = "local[8]", app_name: str = "cafeflow", conf: dict | None = None) -> SparkSession:
     """Return a session configured for this library's jobs."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    local = LOCAL_CONF if master.startswith("local") else {}
+    for key, value in {**DEFAULT_CONF, **local, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
