@@ -84,7 +84,8 @@ def shift_labour_cost_ratio(order_lines, menu_items, rota, shift, staff) -> Data
     heads = _known_rota(rota, shift).select("shift_id", "sale_date").distinct()
     cost = (worked_rows(rota, shift, staff)
             .groupBy("shift_id", F.col("date").alias("sale_date"))
-            .agg(F.sum(F.col("seconds") / 3600.0 * F.col("sal_per_hour").cast("double")).alias("labour_cost")))
+            # Summed exactly (seconds x hourly rate as decimal), converted to hours once at the end.
+            .agg((F.sum(F.col("seconds") * F.col("sal_per_hour")).cast("double") / 3600.0).alias("labour_cost")))
     sales = dated_shift_sales(order_lines, menu_items, shift)
     return (heads.join(cost, ["shift_id", "sale_date"], "left").join(sales, ["shift_id", "sale_date"], "left")
             .select("shift_id", F.col("sale_date").alias("shift_date"), "labour_cost",
@@ -132,5 +133,8 @@ def staff_revenue_share(order_lines, menu_items, rota, shift) -> DataFrame:
     heads = rota_rows.groupBy("shift_id", "sale_date").agg(F.count(F.lit(1)).alias("heads"))
     credit = (sales.join(heads, ["shift_id", "sale_date"])
               .select("shift_id", "sale_date", (F.col("revenue").cast("double") / F.col("heads")).alias("share")))
+    # Shares are added in ascending order (a person's shifts are few), so the
+    # floating-point total does not depend on how rows reached the task.
+    ordered_sum = F.aggregate(F.array_sort(F.collect_list("share")), F.lit(0.0), lambda acc, x: acc + x)
     return (rota_rows.join(credit, ["shift_id", "sale_date"])
-            .groupBy("staff_id").agg(F.count(F.lit(1)).alias("shifts_with_sales"), F.sum("share").alias("revenue_share")))
+            .groupBy("staff_id").agg(F.count(F.lit(1)).alias("shifts_with_sales"), ordered_sum.alias("revenue_share")))
