@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cafeflow.plans.model import LINE_COLUMNS
-from cafeflow.sources.tables import SCHEMAS
 
 FIELDS = LINE_COLUMNS
 _INT = r"^-?[0-9]+$"
@@ -114,6 +113,11 @@ def _list_commits(spark: SparkSession, store: str) -> list[dict]:
     return sorted(out, key=lambda c: c["version"])
 
 
+def commit_records(spark: SparkSession, store: str) -> list[dict]:
+    """The store's commit records, oldest first (version, files applied and any extra fields)."""
+    return _list_commits(spark, store)
+
+
 def _write_commit(spark: SparkSession, store: str, record: dict) -> None:
     fs, p = _fs(spark, os.path.join(store, "commits", f"{record['version']:08d}.json"))
     stream = fs.create(p, True)

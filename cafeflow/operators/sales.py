@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, attach_scalars, band, money_total,
+from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, band, money_total,
                                         round_half_up,
                                         safe_ratio, week_start)
 from cafeflow.plans.model import distinct_lines, one_per_key, priced_sales

@@ -7,9 +7,14 @@ default parameters. Keyword arguments pass through to the analysis.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cafeflow.operators import approx, attribution, baskets, customers, inventory, quality, sales, workforce
+from cafeflow.jobs import feed, nightly, reference_tables
+from cafeflow.operators import (approx, attribution, baskets, customer_models, customers, forecasting, inventory,
+                                quality, sales, workforce)
+from cafeflow.session import checkpoint_root
 from cafeflow.sources.tables import Tables
 
 
@@ -281,63 +286,50 @@ def approx_heavy_items(spark, folder, **kw) -> DataFrame:
 # Loads and feed jobs. Outputs go to a fresh folder under the session's
 # checkpoint root (``spark.checkpoint.dir``), which on a cluster is shared storage.
 def _run_dir(spark, name: str) -> str:
-    import uuid
-
-    from cafeflow.session import checkpoint_root
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ingest_order_feed(spark, folder) -> DataFrame:
-    from cafeflow.jobs import feed
     return feed.ingest_order_feed(_t(spark, folder).order_feed, _run_dir(spark, "ingest"))
 
 
 def merge_order_feed(spark, folder) -> DataFrame:
-    from cafeflow.jobs import feed
     t = _t(spark, folder)
     return feed.merge_order_feed(t.order_lines, t.order_feed, _run_dir(spark, "order-store"))
 
 
 def load_reference_tables(spark, folder) -> DataFrame:
-    from cafeflow.jobs import reference_tables
     return reference_tables.load_reference_tables(spark, folder, _run_dir(spark, "reference"))
 
 
 def retype_rota_dates(spark, folder) -> DataFrame:
-    from cafeflow.jobs import reference_tables
     return reference_tables.retype_rota_dates(_t(spark, folder).rota, _run_dir(spark, "rota-typed"))
 
 
 def nightly_reports(spark, folder) -> DataFrame:
-    from cafeflow.jobs import nightly
     return nightly.run_nightly(spark, folder, _run_dir(spark, "nightly"))
 
 
 # Forecasts and learned customer reports
 def item_demand_forecast(spark, folder, **kw) -> DataFrame:
-    from cafeflow.operators import forecasting
     t = _t(spark, folder); return forecasting.item_demand_forecast(t.order_lines, t.menu_items, **kw)
 
 
 def ingredient_demand_forecast(spark, folder, **kw) -> DataFrame:
-    from cafeflow.operators import forecasting
     t = _t(spark, folder)
     return forecasting.ingredient_demand_forecast(t.order_lines, t.menu_items, t.recipe, t.ingredients, t.inventory, **kw)
 
 
 def shift_staffing_forecast(spark, folder, **kw) -> DataFrame:
-    from cafeflow.operators import forecasting
     t = _t(spark, folder)
     return forecasting.shift_staffing_forecast(t.order_lines, t.menu_items, t.rota, t.shift, **kw)
 
 
 def customer_segments(spark, folder, **kw) -> DataFrame:
-    from cafeflow.operators import customer_models
     t = _t(spark, folder); return customer_models.customer_segments(t.order_lines, t.menu_items, **kw)
 
 
 def customer_lapse_risk(spark, folder, **kw) -> DataFrame:
-    from cafeflow.operators import customer_models
     t = _t(spark, folder); return customer_models.customer_lapse_risk(t.order_lines, t.menu_items, **kw)
 
 
@@ -351,5 +343,4 @@ def staff_revenue_share(spark, folder) -> DataFrame:
 
 
 def feed_quarantine_summary(spark, folder) -> DataFrame:
-    from cafeflow.jobs import feed
     return feed.feed_quarantine_summary(_t(spark, folder).order_feed)

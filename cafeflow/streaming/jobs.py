@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band
 from cafeflow.functions.ranking import prefix_max_before
 from cafeflow.jobs import feed as feed_jobs
-from cafeflow.plans.model import LINE_COLUMNS
+from cafeflow.plans.model import stock_units
 from cafeflow.sources.tables import SCHEMAS
-from cafeflow.streaming.sinks import batch_path, latest_by_key, read_batches, write_batch
+from cafeflow.streaming.sinks import latest_by_key, read_batches, write_batch
 from cafeflow.streaming.sources import distinct_timed_lines, feed_stream, order_line_stream
 
 
@@ -163,7 +163,6 @@ def merge_visits(open_visits: DataFrame, new_lines: DataFrame, gap_seconds: int)
     The window is partitioned by name over one batch's lines plus that name's
     open visits, so its size is bounded by the batch, not by the history.
     """
-    from pyspark.sql import Window
     points = new_lines.select("cust_name", F.col("created_at").alias("visit_start"), F.col("created_at").alias("visit_end"),
                               F.lit(1).cast("long").alias("lines"), F.array("order_id").alias("order_ids"))
     both = open_visits.select(*[f.name for f in OPEN_SCHEMA.fields]).unionByName(points)
@@ -244,9 +243,6 @@ def usage_partial(batch: DataFrame, menu_items: DataFrame, recipe: DataFrame) ->
 
 def depletion(usage: DataFrame, dates: DataFrame, ingredients: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per ingredients row: stock, total use and the first sale date by which use reached stock."""
-    from pyspark.sql import Window
-
-    from cafeflow.plans.model import stock_units
     daily = usage.groupBy("ing_id", "sale_date").agg(F.sum("usage").alias("u"))
     running = daily.withColumn("cum", F.sum(F.coalesce("u", F.lit(0))).over(
         Window.partitionBy("ing_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)))
@@ -294,7 +290,7 @@ def run_order_feed(spark: SparkSession, landing: str, out_dir: str, **kw) -> Dat
     raw = feed_stream(spark, landing, kw.pop("max_files_per_batch", 1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        committed = {c.get("batch") for c in feed_jobs._list_commits(spark, store)}
+        committed = {c.get("batch") for c in feed_jobs.commit_records(spark, store)}
         if batch_id in committed:
             return
         parsed = feed_jobs.parse_feed(batch).persist()
@@ -307,7 +303,3 @@ def run_order_feed(spark: SparkSession, landing: str, out_dir: str, **kw) -> Dat
 
     _start(raw, out_dir, handle, **kw)
     return feed_jobs.read_store(spark, store)
-
-
-__all__ = ["run_hourly_revenue", "run_daypart_counts", "run_late_lines", "run_customer_visits",
-           "run_stock_depletion", "run_order_feed", "LINE_COLUMNS"]
