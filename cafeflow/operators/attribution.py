@@ -61,12 +61,14 @@ def rank_staff_by_revenue(order_lines, menu_items, rota, shift) -> DataFrame:
     never meet the rota row by row.
     """
     pairs = _shift_pairs(order_lines, menu_items, shift)
-    per_shift = pairs.groupBy("shift_id", "sale_date").agg(
+    # One aggregate of the sales per (dated shift, order); everything below reads it.
+    order_shifts = pairs.groupBy("shift_id", "sale_date", "order_id").agg(
         F.sum("quantity").alias("q"), F.sum("revenue").alias("rev"),
         F.sum("item_price").alias("psum"), F.count("item_price").alias("pcnt"))
-    order_shifts = pairs.select("order_id", "shift_id", "sale_date").distinct()
+    per_shift = order_shifts.groupBy("shift_id", "sale_date").agg(
+        F.sum("q").alias("q"), F.sum("rev").alias("rev"), F.sum("psum").alias("psum"), F.sum("pcnt").alias("pcnt"))
     spread = order_shifts.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    tagged = order_shifts.join(spread, "order_id")
+    tagged = order_shifts.select("order_id", "shift_id", "sale_date").join(spread, "order_id")
     single = (tagged.filter(F.col("_k") == 1).groupBy("shift_id", "sale_date")
               .agg(F.count(F.lit(1)).alias("single_orders")))
     multi = tagged.filter(F.col("_k") > 1).select("order_id", "shift_id", "sale_date")
