@@ -130,8 +130,7 @@ def sales_per_staff_hour(order_lines, menu_items, rota, shift) -> DataFrame:
                .groupBy("sale_date", "hour").agg(F.count(F.lit(1)).alias("staff_on_duty")))
     return (hourly.join(covered, ["sale_date", "hour"], "left")
             .withColumn("staff_on_duty", F.coalesce("staff_on_duty", F.lit(0)).cast("long"))
-            .withColumn("revenue_per_staff", safe_ratio(F.col("revenue"), F.col("staff_on_duty")))
-            .orderBy("sale_date", "hour"))
+            .withColumn("revenue_per_staff", safe_ratio(F.col("revenue"), F.col("staff_on_duty"))))
 
 
 def shift_revenue_per_head(order_lines, menu_items, rota, shift) -> DataFrame:

@@ -46,8 +46,7 @@ def item_chains(order_lines: DataFrame, menu_items: DataFrame, lengths=(2, 3)) -
     return (orders.select(F.explode(F.expr(combos)).alias("c"))
             .groupBy(F.col("c.label").alias("item_chain"), F.col("c.n").alias("chain_length"))
             .agg(F.sum("c.w").alias("frequency"))
-            .select("item_chain", "frequency", F.col("chain_length").cast("int").alias("chain_length"))
-            .orderBy(F.col("chain_length").desc(), F.col("frequency").desc(), "item_chain"))
+            .select("item_chain", "frequency", F.col("chain_length").cast("int").alias("chain_length")))
 
 
 def _baskets(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ def frequent_customers(order_lines: DataFrame, min_lines: int = 14) -> DataFrame
             .groupBy("cust_name", F.month(ts).alias("month"), F.weekofyear(ts).alias("week_of_year"),
                      (F.floor((F.dayofmonth(ts) - 1) / 7) + 1).cast("int").alias("week_of_month"))
             .agg(F.count(F.lit(1)).alias("total_orders"))
-            .filter(F.col("total_orders") >= min_lines)
-            .orderBy("total_orders"))
+            .filter(F.col("total_orders") >= min_lines))
 
 
 def _cutoff(as_of, days: int) -> Column:
@@ -106,8 +105,7 @@ def new_vs_returning_customers(order_lines: DataFrame) -> DataFrame:
             .groupBy("ym").agg(F.count(F.lit(1)).alias("active"),
                                F.count_if(F.col("ym") == F.col("first_ym")).alias("new_customers"))
             .select((F.floor(F.col("ym") / 12)).cast("int").alias("year"), (F.col("ym") % 12 + 1).cast("int").alias("month"),
-                    "active", "new_customers", (F.col("active") - F.col("new_customers")).alias("returning_customers"))
-            .orderBy("year", "month"))
+                    "active", "new_customers", (F.col("active") - F.col("new_customers")).alias("returning_customers")))
 
 
 def name_key_text(name: str | None) -> str | None:
@@ -156,4 +154,4 @@ def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
     sizes = per_order.groupBy("basket_lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("u").alias("units"))
     total = sizes.agg(F.sum("orders").alias("_all"))
     return (attach_scalars(sizes, total)
-            .withColumn("share", F.col("orders") / F.col("_all")).drop("_all").orderBy("basket_lines"))
+            .withColumn("share", F.col("orders") / F.col("_all")).drop("_all"))

@@ -24,8 +24,7 @@ def low_stock(ingredients: DataFrame, inventory: DataFrame, below: int = 5) -> D
     packs = inventory.groupBy("ing_id").agg(F.sum("quantity").alias("quantity_left"))
     return (ingredients.join(packs, "ing_id")
             .filter(F.col("quantity_left") < below)
-            .select("ing_id", "ing_name", "ing_weight", F.col("ing_meas").alias("measurement"), "quantity_left")
-            .orderBy("quantity_left", "ing_id"))
+            .select("ing_id", "ing_name", "ing_weight", F.col("ing_meas").alias("measurement"), "quantity_left"))
 
 
 def daily_ingredient_usage(order_lines, menu_items, recipe, ingredients) -> DataFrame:

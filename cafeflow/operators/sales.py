@@ -37,11 +37,10 @@ def revenue_share(order_lines: DataFrame, menu_items: DataFrame, n: int = 5) ->
 
 
 def busiest_hours(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """Revenue per hour of day over all dates, highest first."""
+    """Revenue per hour of day over all dates (the hour is null for lines without a time)."""
     sales = priced_sales(order_lines, menu_items)
     return (sales.groupBy(F.hour("created_at").alias("busiest_hours"))
-            .agg(money_total("revenue").alias("total_sales"))
-            .orderBy(F.col("total_sales").desc_nulls_first()))
+            .agg(money_total("revenue").alias("total_sales")))
 
 
 def top_category(order_lines: DataFrame, menu_items: DataFrame, n: int = 1) -> DataFrame:
@@ -95,7 +94,7 @@ def monthly_kpis(order_lines: DataFrame, menu_items: DataFrame, view_name: str |
                                           F.count(F.lit(1)).alias("_orders"))
             .withColumn("avg_order_value",
                         round_half_up(F.col("revenue_per_month") / F.col("_orders"), 2).cast(TOTAL_MONEY))
-            .drop("_orders").orderBy("month"))
+            .drop("_orders"))
     if not view_name:
         return kpis
     kpis.createOrReplaceTempView(view_name)
@@ -109,8 +108,7 @@ def monthly_kpis_by_year(order_lines: DataFrame, menu_items: DataFrame) -> DataF
                  .agg(F.sum("revenue").alias("rev"), F.sum("quantity").alias("u")))
     return (per_order.groupBy("year", "month").agg(money_total("rev").alias("revenue"), F.sum("u").alias("units"),
                                                    F.count(F.lit(1)).alias("orders"))
-            .withColumn("avg_order_value", round_half_up(F.col("revenue") / F.col("orders"), 2).cast(TOTAL_MONEY))
-            .orderBy("year", "month"))
+            .withColumn("avg_order_value", round_half_up(F.col("revenue") / F.col("orders"), 2).cast(TOTAL_MONEY)))
 
 
 def item_recommendations(order_lines: DataFrame, menu_items: DataFrame, low: int = 5, mid: int = 10,
@@ -129,8 +127,7 @@ def item_recommendations(order_lines: DataFrame, menu_items: DataFrame, low: int
         status = F.when(cond, s) if status is None else status.when(cond, s)
         reason = F.when(cond, why) if reason is None else reason.when(cond, why)
     return (totals.select("item_name", "item_id", "quantity_sold", "revenue_contribution",
-                          status.alias("status_recommendation"), reason.alias("reason"))
-            .orderBy(q.asc_nulls_last(), r.asc_nulls_last(), F.col("item_id")))
+                          status.alias("status_recommendation"), reason.alias("reason")))
 
 
 def marketing_tiers(order_lines: DataFrame, menu_items: DataFrame, top: int = 30, moderate: int = 20) -> DataFrame:
@@ -141,8 +138,7 @@ def marketing_tiers(order_lines: DataFrame, menu_items: DataFrame, top: int = 30
             .withColumn("marketing_recommendation",
                         F.when(q >= top, "Top Seller - Focus Marketing")
                         .when(q >= moderate, "Moderate Seller - Some Marketing")
-                        .otherwise("Low Seller - Little or No Marketing"))
-            .orderBy(q.desc_nulls_last(), "item_name"))
+                        .otherwise("Low Seller - Little or No Marketing")))
 
 
 def price_adjustments(order_lines: DataFrame, menu_items: DataFrame, high: float = 1.2, low: float = 0.8,
@@ -179,8 +175,7 @@ def weekly_sales_trend(order_lines: DataFrame, menu_items: DataFrame) -> DataFra
              .agg(F.count(F.lit(1)).alias("lines"), money_total("revenue").alias("revenue")))
     prev = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("revenue").alias("prev_revenue"))
     return (weeks.join(prev, "week_start", "left")
-            .withColumn("change_pct", safe_ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")))
-            .orderBy("week_start"))
+            .withColumn("change_pct", safe_ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"))))
 
 
 def daily_revenue(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -193,8 +188,7 @@ def daily_revenue(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
                       F.count_if(F.col("_known").isNull()).alias("unk")))
     return (per_order.groupBy("sale_date").agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("u").alias("units"),
-        money_total("rev").alias("revenue"), F.sum("unk").alias("unknown_item_lines"))
-        .orderBy("sale_date"))
+        money_total("rev").alias("revenue"), F.sum("unk").alias("unknown_item_lines")))
 
 
 def _top_item_by_daypart(order_lines: DataFrame, menu_items: DataFrame, bands, keep_unbanded: bool,
@@ -213,7 +207,7 @@ def _top_item_by_daypart(order_lines: DataFrame, menu_items: DataFrame, bands, k
     return named.select(
         "time_of_day", F.coalesce(F.col("item_id"), F.lit("No Item")).alias("item_id"),
         F.coalesce(F.col("item_name"), F.lit(unknown_label)).alias("item_name"), "order_count"
-    ).orderBy(F.col("time_of_day").asc_nulls_last())
+    )
 
 
 def top_item_by_daypart_all(order_lines: DataFrame, menu_items: DataFrame, bands=ITEM_BANDS) -> DataFrame:

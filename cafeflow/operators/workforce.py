@@ -21,8 +21,7 @@ def weekly_hours(rota: DataFrame, shift: DataFrame, staff: DataFrame) -> DataFra
     """Hours worked per employee and Monday-based week."""
     w = worked_rows(rota, shift, staff)
     return (w.groupBy("staff_id", "first_name", "last_name", F.trunc("date", "week").alias("week_start"))
-            .agg((F.sum("seconds") / 3600.0).alias("total_worked_hours"))
-            .orderBy("staff_id", "week_start"))
+            .agg((F.sum("seconds") / 3600.0).alias("total_worked_hours")))
 
 
 def overtime_staff(rota: DataFrame, shift: DataFrame, staff: DataFrame, limit_hours: float = 25) -> DataFrame:
@@ -70,25 +69,23 @@ def _dated_shift_staffing(rota: DataFrame, shift: DataFrame, staff: DataFrame) -
 
 def shared_shifts(rota: DataFrame, shift: DataFrame, staff: DataFrame, min_staff: int = 2) -> DataFrame:
     """Dated shifts with at least ``min_staff`` assignments, listing who."""
-    return _dated_shift_staffing(rota, shift, staff).filter(F.col("employees_count") >= min_staff).orderBy("date", "shift_id")
+    return _dated_shift_staffing(rota, shift, staff).filter(F.col("employees_count") >= min_staff)
 
 
 def understaffed_shifts(rota: DataFrame, shift: DataFrame, staff: DataFrame, max_staff: int = 1) -> DataFrame:
     """Dated shifts with at most ``max_staff`` assignments (only shifts someone is on)."""
-    return _dated_shift_staffing(rota, shift, staff).filter(F.col("employees_count") <= max_staff).orderBy("date", "shift_id")
+    return _dated_shift_staffing(rota, shift, staff).filter(F.col("employees_count") <= max_staff)
 
 
 def shifts_worked_since(rota: DataFrame, since="2024-01-01") -> DataFrame:
-    """Rota rows per staff id dated on or after ``since``, fewest first."""
+    """Rota rows per staff id dated on or after ``since``."""
     return (rota_dates(rota).filter(F.col("date") >= F.lit(_as_date(since)))
-            .groupBy("staff_id").agg(F.count(F.lit(1)).alias("total_shift_worked"))
-            .orderBy("total_shift_worked", "staff_id"))
+            .groupBy("staff_id").agg(F.count(F.lit(1)).alias("total_shift_worked")))
 
 
 def shifts_worked(rota: DataFrame) -> DataFrame:
     """Rota rows per staff id over the whole rota."""
-    return (rota.groupBy("staff_id").agg(F.count(F.lit(1)).alias("total_shift_worked"))
-            .orderBy("total_shift_worked", "staff_id"))
+    return rota.groupBy("staff_id").agg(F.count(F.lit(1)).alias("total_shift_worked"))
 
 
 def overlapping_shifts(rota: DataFrame, shift: DataFrame) -> DataFrame:
