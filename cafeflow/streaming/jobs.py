@@ -131,6 +131,8 @@ def run_late_lines(spark: SparkSession, landing: str, out_dir: str, max_delay_se
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.filter(F.col("created_at").isNotNull()).persist()
         try:
+            if batch.isEmpty():
+                return
             carried = read_batches(spark, hw_root, HW_SCHEMA, before=batch_id).agg(
                 F.max("high_water").alias("high_water_prev"))
             write_batch(late_in_batch(batch, carried, max_delay_seconds), late_root, batch_id)
@@ -168,8 +170,8 @@ def merge_visits(open_visits: DataFrame, new_lines: DataFrame, gap_seconds: int)
     both = open_visits.select(*[f.name for f in OPEN_SCHEMA.fields]).unionByName(points)
     order = Window.partitionBy("cust_name").orderBy("visit_start", "visit_end")
     last_end = F.max("visit_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_timestamp(F.col("visit_start").cast("timestamp")) - F.unix_timestamp(last_end.cast("timestamp"))
-    starts = both.withColumn("_new", F.when(last_end.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    too_far = F.col("visit_start") > last_end + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    starts = both.withColumn("_new", F.when(last_end.isNull() | too_far, 1).otherwise(0))
     grouped = starts.withColumn("_visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy("cust_name", "_visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("lines").alias("lines"),
@@ -194,6 +196,8 @@ def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_min
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("cust_name", "created_at", "order_id").persist()
         try:
+            if batch.isEmpty():
+                return
             earlier = read_batches(spark, open_root, OPEN_SCHEMA, before=batch_id)
             last = attach_scalars(earlier, earlier.agg(F.max("batch").alias("_last")))
             prev = last.filter(F.col("batch") == F.col("_last")).drop("batch", "_last")
@@ -263,8 +267,14 @@ def run_stock_depletion(spark: SparkSession, landing: str, menu_items: DataFrame
     usage_root, dates_root, alert_root = (os.path.join(out_dir, p) for p in ("usage", "dates", "alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(usage_partial(batch, menu_items, recipe), usage_root, batch_id)
-        write_batch(batch.select(F.to_date("created_at").alias("sale_date")).distinct(), dates_root, batch_id)
+        batch = batch.select("item_id", "quantity", "created_at").persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_batch(usage_partial(batch, menu_items, recipe), usage_root, batch_id)
+            write_batch(batch.select(F.to_date("created_at").alias("sale_date")).distinct(), dates_root, batch_id)
+        finally:
+            batch.unpersist()
         now = depletion(read_batches(spark, usage_root, USAGE_PARTIAL, before=batch_id + 1),
                         read_batches(spark, dates_root, DATES_PARTIAL, before=batch_id + 1), ingredients, inventory)
         earlier = read_batches(spark, alert_root, ALERT_SCHEMA, before=batch_id).select("ing_id")
@@ -295,6 +305,8 @@ def run_order_feed(spark: SparkSession, landing: str, out_dir: str, **kw) -> Dat
             return
         parsed = feed_jobs.parse_feed(batch).persist()
         try:
+            if parsed.isEmpty():
+                return
             write_batch(feed_jobs.quarantined_lines(parsed), os.path.join(out_dir, "quarantine"), batch_id)
             files = [r[0] for r in parsed.select("file_name").distinct().collect()]
             feed_jobs.commit_upsert(spark, store, feed_jobs.valid_lines(parsed), files, {"batch": batch_id})
