@@ -1,4 +1,4 @@
-"""Typed loads of the reference tables (menu, shifts, staff, rota, ingredients, stock, recipes)."""
+"""Typed loads of the dimension and stock tables (menu, shifts, staff, rota, ingredients, stock, recipes)."""
 
 from __future__ import annotations
 

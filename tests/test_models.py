@@ -1,4 +1,4 @@
-"""Forecasts and learned customer reports, judged on held-out data."""
+"""Forecasts and learned customer reports, measured on held-out data."""
 
 import datetime as dt
 import os
