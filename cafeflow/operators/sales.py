@@ -58,14 +58,16 @@ def top_category(order_lines: DataFrame, menu_items: DataFrame, n: int = 1) -> D
 def daypart_counts(order_lines: DataFrame, bands=COUNT_BANDS) -> DataFrame:
     """Lines per daypart band plus a Total row, long form, in band order.
 
-    One aggregation with ``rollup`` yields the bands and the grand total.
+    The total is summed from the (at most a few) band counts, so the lines are
+    read once, and it is a global aggregate: even empty input gives Total 0.
     """
     labels = [b[0] for b in bands] + ["Other", "Total"]
     lines = distinct_lines(order_lines).select(band(F.hour("created_at"), bands, "Other").alias("order_period"))
-    counts = (lines.rollup("order_period").agg(F.count(F.lit(1)).alias("order_count"), F.grouping("order_period").alias("_g"))
-              .select(F.when(F.col("_g") == 1, F.lit("Total")).otherwise(F.col("order_period")).alias("order_period"),
-                      "order_count"))
-    return counts.orderBy(F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("order_period")))
+    per_band = lines.groupBy("order_period").agg(F.count(F.lit(1)).alias("order_count"))
+    total = per_band.agg(F.lit("Total").alias("order_period"),
+                         F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("order_count"))
+    return (per_band.unionByName(total)
+            .orderBy(F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("order_period"))))
 
 
 def daypart_counts_wide(order_lines: DataFrame, bands=COUNT_BANDS) -> DataFrame:
