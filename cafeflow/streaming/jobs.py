@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band
+from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band, utc_instant
 from cafeflow.functions.ranking import prefix_max_before
 from cafeflow.jobs import feed as feed_jobs
 from cafeflow.plans.model import stock_units
@@ -113,7 +113,8 @@ def late_in_batch(batch: DataFrame, carried: DataFrame, max_delay_seconds: int)
     b = batch.select("row_id", "created_at")
     hw = (attach_scalars(prefix_max_before(b, "row_id", "created_at", "_hw_batch"), carried)
           .withColumn("high_water", F.greatest("_hw_batch", "high_water_prev")))
-    gap = F.unix_timestamp(F.col("high_water").cast("timestamp")) - F.unix_timestamp(F.col("created_at").cast("timestamp"))
+    # Wall-clock difference, independent of the session time zone.
+    gap = F.unix_timestamp(utc_instant("high_water")) - F.unix_timestamp(utc_instant("created_at"))
     return (hw.filter(F.col("created_at").isNotNull() & (gap > max_delay_seconds))
             .select("row_id", "created_at", "high_water", gap.cast("long").alias("lateness_seconds"))
             .dropDuplicates(["row_id"]))
