@@ -57,3 +57,22 @@ def test_segments_cover_every_named_customer(spark, data_root):
     names = t.order_lines.filter(F.col("cust_name").isNotNull() & F.col("created_at").isNotNull()).select("cust_name").distinct()
     assert seg.count() == names.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {1, 2, 3, 4}
+
+
+def test_item_forecast_covers_every_recent_item_and_day(spark, data_root):
+    t = tables(spark, data_root)
+    fc = forecasting.item_demand_forecast(t.order_lines, t.menu_items, first_day=dt.date(2024, 12, 2), horizon_days=14)
+    rows = fc.collect()
+    items = {r.item_id for r in rows}
+    assert len(rows) == 14 * len(items)
+    assert all(r.forecast_units >= 0 for r in rows)
+    assert {r.forecast_date for r in rows} == {dt.date(2024, 12, 2) + dt.timedelta(d) for d in range(14)}
+
+
+def test_staffing_forecast_flags_shifts_below_need(spark, data_root):
+    t = tables(spark, data_root)
+    fc = forecasting.shift_staffing_forecast(t.order_lines, t.menu_items, t.rota, t.shift,
+                                             first_day=dt.date(2024, 12, 2), horizon_days=14).collect()
+    assert fc and all(r.staff_needed >= 1 for r in fc)
+    assert all(r.understaffed == (r.rostered < r.staff_needed) for r in fc)
+    assert all(dt.date(2024, 12, 2) <= r.forecast_date < dt.date(2024, 12, 16) for r in fc)
