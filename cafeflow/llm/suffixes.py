@@ -1,7 +1,7 @@
 """Removal of passages that occur earlier in the corpus, by sorting suffixes one bucket at a time.
 
 Every text position that begins a string of ``length`` bytes is a suffix to
-place. Strings are dealt to buckets by the smallest hash of the 16-byte pieces
+place. Strings are dealt to buckets by the smallest hash of the 8-byte pieces
 inside them, so equal strings meet in one bucket and neighbouring strings mostly
 travel together as one stretch of text. A bucket is a few megabytes whatever the
 size of the corpus, and is sorted on its own:
@@ -15,6 +15,8 @@ size of the corpus, and is sorted on its own:
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,12 +25,13 @@ from pyspark.sql.types import StructType
 
 from cafeflow.llm.common import as_batch, text_slices
 
-PIECE = 16
+PIECE = 8
 # A difference cover modulo 57: every residue is the difference of two of these.
 COVER, PERIOD = np.array([0, 1, 3, 13, 32, 36, 43, 52]), 57
-SLICE_BYTES = 4 << 20
-BUCKET_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
+BUCKET_BYTES = 6 << 20
 HEAVY_BITS = 20
+_CODEC = partial(pa.Codec, "zstd", compression_level=5)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +56,8 @@ def _string_hash(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 def _piece_hash(text: bytes, heavy: np.ndarray | None) -> np.ndarray:
     """32-bit hash of the piece at every position; pieces found in many documents sort last."""
     words = _words(text)
-    out = (_mix(_mix(words[:-8], np.uint64(PIECE)), words[8:]) >> np.uint64(32)).astype(np.uint32)
+    last = PIECE - 8  # two words, which may overlap, hold a piece
+    out = (_mix(_mix(words[:len(words) - last], np.uint64(PIECE)), words[last:]) >> np.uint64(32)).astype(np.uint32)
     if heavy is not None:
         out = (out >> np.uint32(1)) | (heavy[out & np.uint32((1 << HEAVY_BITS) - 1)].astype(np.uint32) << np.uint32(31))
     return out
@@ -177,7 +181,7 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     rows, total = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     buckets = max(1, int(3.4 * (total or 0) / BUCKET_BYTES))
     heavy = _heavy_pieces(docs, rows)
-    schema = pa.schema([("bucket", pa.int32()), ("heads", pa.binary()), ("size", pa.int64()), ("packed", pa.binary())])
+    schema = pa.schema([("bucket", pa.int32()), ("heads", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
     span_schema = pa.schema([("doc", pa.int64()), ("key", pa.int64()), ("begin", pa.int64()), ("end", pa.int64())])
 
     def deal(batches):
@@ -202,28 +206,40 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
             out = []
             for lo, hi in zip(cuts, [*cuts[1:], len(left)]):
                 joined = b"".join(parts[i] for i in left[lo:hi].tolist())
-                out.append((int(bucket[left[lo]]), heads[left[lo:hi]].tobytes(), len(joined), pa.compress(joined, "zstd", asbytes=True)))
+                out.append((int(bucket[left[lo]]), *_packed(heads[left[lo:hi]], joined)))
             if again.any():
-                out.append((int(doc[0] + number) % buckets, _merged(heads[again]).tobytes(), 0, b""))
+                out.append((int(doc[0] + number) % buckets, *_packed(_merged(heads[again]), b"")))
             if out:
                 yield as_batch(schema, *zip(*out))
 
     def settle(table: pa.Table) -> pa.Table:
         heads, texts, done = [], [], []
-        for head, size, packed in zip(*(table.column(c).to_pylist() for c in ("heads", "size", "packed"))):
-            head = np.frombuffer(head, "<i8").reshape(-1, 4)
-            (heads if size else done).append(head)
-            texts.append(pa.decompress(packed, size, "zstd", asbytes=True) if size else b"")
+        for row in zip(*(table.column(c).to_pylist() for c in ("heads", "size", "packed"))):
+            head, text = _unpacked(*row)
+            (heads if text else done).append(head)
+            texts.append(text)
         spans = done
         if heads:
             head = np.concatenate(heads)
             spans = [*done, np.column_stack(covered_spans(b"".join(texts), head[:, 0], head[:, 1], head[:, 2], head[:, 3] - head[:, 2], length))]
         return pa.Table.from_batches([as_batch(span_schema, *np.concatenate(spans).T.copy())])
 
-    return (docs.mapInArrow(deal, "bucket int, heads binary, size long, packed binary")
+    return (docs.mapInArrow(deal, "bucket int, heads long, size long, packed binary")
             .groupBy("bucket").applyInArrow(settle, "doc long, key long, begin long, end long"))
 
 
+def _packed(heads: np.ndarray, text: bytes) -> tuple[int, int, bytes]:
+    """Number of heads, size before compression, and heads column by column with their text, compressed."""
+    whole = heads[:, 0].astype("<i8").tobytes() + heads[:, 1:].T.astype("<i4").tobytes() + text
+    return len(heads), len(whole), _CODEC().compress(whole, asbytes=True)
+
+
+def _unpacked(count: int, size: int, packed: bytes) -> tuple[np.ndarray, bytes]:
+    whole = _CODEC().decompress(packed, size, asbytes=True)
+    rest = np.frombuffer(whole, "<i4", 3 * count, 8 * count).reshape(3, count)
+    return np.column_stack([np.frombuffer(whole, "<i8", count), *rest]), whole[20 * count:]
+
+
 def _merged(spans: np.ndarray) -> np.ndarray:
     """Rows (doc, key, begin, end), with overlapping and touching spans of a document joined."""
     spans = spans[np.lexsort((spans[:, 2], spans[:, 1], spans[:, 0]))]
@@ -250,9 +266,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, in_place: bool = False) -
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     text, doc = F.coalesce("text", F.lit("")).cast("binary"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    spans = find_repeats(docs.select(doc.alias("doc"), F.xxhash64("text").alias("key"), text.alias("text")), length)
+    spans = find_repeats(docs.select(doc.alias("doc"), F.hash("text").cast("long").alias("key"), text.alias("text")), length)
     lists = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    joined = (kept.withColumns({"_doc": doc, "_key": F.xxhash64("text")})
+    joined = (kept.withColumns({"_doc": doc, "_key": F.hash("text").cast("long")})
               .join(lists, (F.col("_doc") == F.col("doc")) & (F.col("_key") == F.col("key")), "left")
               .select(*[F.col(f"`{c}`") for c in kept.columns], "_spans"))
     if in_place:
