@@ -19,6 +19,7 @@ from cafeflow.llm.common import as_batch, text_slices
 DIMS = 3
 BITS = 15
 END_ID = 0
+SLICE_BYTES = 4 << 20
 # Low bits of the sort key, from a hash of doc_id and text length: they spread a group of copies over ranges.
 TIE_BITS = 63 - DIMS * BITS
 
@@ -32,9 +33,8 @@ class Encoder:
         import json
 
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.exact = Tokenizer.from_file(path)
+        self.path, self.exact = path, None
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
@@ -49,6 +49,9 @@ class Encoder:
         try:
             ids = self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # its pattern engine gives up on very long runs of white space
+            from tokenizers import Tokenizer
+
+            self.exact = self.exact or Tokenizer.from_file(self.path)
             ids = self.exact.encode(text, add_special_tokens=False).ids
         return np.append(np.asarray(ids, "<u4"), np.uint32(END_ID))
 
@@ -96,7 +99,7 @@ def _projected(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches):
         encode, directions = None, token_directions()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             encode = encode or Encoder(tokenizer_path)
             yield as_batch(schema, [project(encode(t), directions) for t in batch.column("text").to_pylist()],
                            batch.column("tie"))
@@ -134,9 +137,9 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, range_bytes:
     def encode_all(batches):
         encode, directions = None, token_directions()
         # Ids of small vocabularies travel in two bytes.
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             encode = encode or Encoder(tokenizer_path)
-            width = "<u2" if encode.exact.get_vocab_size() <= 1 << 16 else "<u4"
+            width = "<u2" if encode.fast.n_vocab <= 1 << 16 else "<u4"
             ids = [encode(t) for t in batch.column("text").to_pylist()]
             keys = curve_keys(np.array([project(x, directions) for x in ids]), centre, spread, batch.column("tie").to_numpy())
             yield as_batch(encoded_schema, np.searchsorted(bounds, keys, "right").astype(np.int32), keys,
