@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,28 @@ def round_half_up(c: Column, scale: int = 2) -> Column:
     return F.round(c, scale)
 
 
+def exact_average(total: Column, count: Column) -> Column:
+    """``total / count`` of a money total, rounded once, half away from zero, to whole cents.
+
+    Division of decimals rounds its quotient before ``round`` sees it, so the
+    cents are divided as integers; null when the total is null.
+    """
+    cents = (total * 100).cast("long")
+    rounded = F.call_function("div", 2 * F.abs(cents) + count, 2 * count)
+    return (F.when(cents < 0, -rounded).otherwise(rounded).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(TOTAL_MONEY)
+
+
+def stripped(c: str | Column) -> Column:
+    """Text without surrounding white space of any kind; null when nothing is left."""
+    return F.nullif(F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", ""), F.lit(""))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the wall-clock hour of a TIMESTAMP_NTZ, whatever the session time zone."""
+    t = as_col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def time_text_seconds(c: str | Column) -> Column:
     """Seconds since midnight of an ``HH:mm:ss`` text."""
     parts = F.split(as_col(c), ":")
@@ -35,12 +59,6 @@ def time_text_seconds(c: str | Column) -> Column:
             + parts.getItem(2).cast("int"))
 
 
-def seconds_text(c: str | Column) -> Column:
-    """``HH:mm:ss`` text of seconds since midnight (wrapping past 24 h)."""
-    s = as_col(c) % 86400
-    return F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"), ((s % 3600) / 60).cast("int"), (s % 60).cast("int"))
-
-
 def time_of_day_seconds(ts: str | Column) -> Column:
     """Seconds since midnight of a timestamp, to the second."""
     t = as_col(ts)

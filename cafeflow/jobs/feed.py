@@ -9,19 +9,16 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cafeflow.functions.columns import stripped
 from cafeflow.plans.model import LINE_COLUMNS
 
 FIELDS = LINE_COLUMNS
 _INT = r"^-?[0-9]+$"
-_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
-def _clean(c: str) -> Column:
-    t = F.trim(F.col(c))
-    return F.when(t == "", F.lit(None)).otherwise(t)
+# Seconds end at 59: building a timestamp would carry 60 into the next minute.
+_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -30,7 +27,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``reason`` is null for a valid line, else the first failed check.
     """
     trimmed = feed.select("file_name", "line_no", *[F.col(c).alias(f"raw_{c}") for c in FIELDS],
-                          *[_clean(c).alias(c) for c in FIELDS])
+                          *[stripped(c).alias(c) for c in FIELDS])
     empty = F.lit(True)
     for c in FIELDS:
         empty = empty & F.col(c).isNull()
@@ -154,7 +151,7 @@ def init_store(base_lines: DataFrame, store: str) -> None:
     (base_lines.dropDuplicates(["row_id"]).select(*FIELDS, F.lit(None).cast("string").alias("src_file"),
                                                   F.lit(None).cast("int").alias("src_line"))
      .write.mode("overwrite").parquet(_version_path(store, 0)))
-    _write_commit(spark, store, {"version": 0, "files": []})
+    _write_commit(spark, store, {"version": 0, "files": {}})
 
 
 def upsert_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -176,32 +173,38 @@ def upsert_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
                        F.col("b.sf").alias("src_file"), F.col("b.sl").alias("src_line"))
 
 
-def commit_upsert(spark: SparkSession, store: str, incoming: DataFrame, files: list[str], extra: dict | None = None) -> int:
+def commit_upsert(spark: SparkSession, store: str, incoming: DataFrame, files: dict[str, int], extra: dict | None = None) -> int:
     """Write a new version = current upserted with ``incoming``, then commit it. Returns the version."""
     version = current_version(spark, store) + 1
     merged = upsert_lines(stored_table(spark, store), incoming)
     merged.write.mode("overwrite").parquet(_version_path(store, version))
-    _write_commit(spark, store, {"version": version, "files": sorted(files), **(extra or {})})
+    _write_commit(spark, store, {"version": version, "files": files, **(extra or {})})
     return version
 
 
-def merged_files(spark: SparkSession, store: str) -> set[str]:
-    return {f for c in _list_commits(spark, store) for f in c["files"]}
+def merged_lines(spark: SparkSession, store: str) -> dict[str, int]:
+    """Per export file, the last line that a commit applied."""
+    last: dict[str, int] = {}
+    for commit in _list_commits(spark, store):
+        for name, line in commit["files"].items():
+            last[name] = max(line, last.get(name, 0))
+    return last
 
 
 def merge_order_feed(order_lines: DataFrame, feed: DataFrame, store: str) -> DataFrame:
-    """Upsert the valid lines of not-yet-merged export files into the store at ``store``.
+    """Upsert the valid lines not merged before into the store at ``store``.
 
-    Invalid lines of those files go to ``store/quarantine/v=N``. Rerunning, or
-    resuming after a stop, applies each export file once and gives the same table.
+    A commit keeps the last line of each export file it applied, so lines that
+    reach a file later are merged by the next run. Invalid lines go to
+    ``store/quarantine/v=N``. Rerunning, or resuming after a stop, gives the same table.
     """
     spark = feed.sparkSession
     init_store(order_lines, store)
-    done = merged_files(spark, store)
-    # The list of export file names is small (one per till per day), unlike the lines.
-    files = [r[0] for r in feed.select("file_name").distinct().collect() if r[0] not in done]
+    done = spark.createDataFrame(list(merged_lines(spark, store).items()), "file_name string, _done int")
+    todo = (feed.join(done, "file_name", "left").filter(F.col("line_no") > F.coalesce("_done", F.lit(0))).drop("_done"))
+    # One row per export file (a few per till and day), unlike the lines.
+    files = {r.file_name: r.last for r in todo.groupBy("file_name").agg(F.max("line_no").alias("last")).collect()}
     if files:
-        todo = feed.filter(F.col("file_name").isin(files))
         parsed = parse_feed(todo)
         version = current_version(spark, store) + 1
         quarantined_lines(parsed).write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"v={version:08d}"))

@@ -63,10 +63,13 @@ def run_nightly(spark: SparkSession, source_dir: str, out_dir: str, names=NIGHTL
     def run_one(name: str):
         path = os.path.join(out_dir, "reports", name)
         status = "kept"
-        if not _done(spark, path):
-            getattr(reports, name)(spark, snapshot).write.mode("overwrite").parquet(path)
-            status = "written"
-        return (name, status, spark.read.parquet(path).count(), path)
+        try:
+            if not _done(spark, path):
+                getattr(reports, name)(spark, snapshot).write.mode("overwrite").parquet(path)
+                status = "written"
+            return (name, status, spark.read.parquet(path).count(), path)
+        except Exception as error:  # the other reports still count, and the next run tries this one again
+            return (name, f"failed: {type(error).__name__}", None, path)
 
     # Reports are independent Spark jobs; submitting a few at once keeps the
     # cluster busy while small reports finish.

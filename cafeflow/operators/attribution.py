@@ -54,11 +54,9 @@ def rank_staff_by_revenue(order_lines, menu_items, rota, shift) -> DataFrame:
 
     Units, revenue and prices add up over (sale, rota row) pairs, so they are
     summed per dated shift and multiplied by the person's rota rows on it.
-    Distinct orders need care only for the few orders that fall in more than
-    one dated shift (lines at a handover second, or lines typed at different
-    times): orders in a single dated shift are counted per dated shift, and
-    only the others are matched to people individually. The till lines thus
-    never meet the rota row by row.
+    A person's orders are those in any of their dated shifts. Orders are counted
+    by the set of dated shifts they lie in, mostly a single one, and only these
+    sets meet the people, so neither lines nor orders ever meet the rota.
     """
     pairs = _shift_pairs(order_lines, menu_items, shift)
     # One aggregate of the sales per (dated shift, order); everything below reads it.
@@ -67,25 +65,21 @@ def rank_staff_by_revenue(order_lines, menu_items, rota, shift) -> DataFrame:
         F.sum("item_price").alias("psum"), F.count("item_price").alias("pcnt"))
     per_shift = order_shifts.groupBy("shift_id", "sale_date").agg(
         F.sum("q").alias("q"), F.sum("rev").alias("rev"), F.sum("psum").alias("psum"), F.sum("pcnt").alias("pcnt"))
-    spread = order_shifts.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    tagged = order_shifts.select("order_id", "shift_id", "sale_date").join(spread, "order_id")
-    single = (tagged.filter(F.col("_k") == 1).groupBy("shift_id", "sale_date")
-              .agg(F.count(F.lit(1)).alias("single_orders")))
-    multi = tagged.filter(F.col("_k") > 1).select("order_id", "shift_id", "sale_date")
+    dated = F.struct("shift_id", "sale_date")
+    sets = (order_shifts.groupBy("order_id").agg(F.array_sort(F.collect_set(dated)).alias("_set"))
+            .groupBy("_set").agg(F.count(F.lit(1)).alias("orders")))
     rows = _known_rota(rota, shift).select("shift_id", "sale_date", "staff_id")
     staff_shifts = rows.groupBy("staff_id", "shift_id", "sale_date").agg(F.count(F.lit(1)).alias("times"))
     sums = (staff_shifts.join(per_shift, ["shift_id", "sale_date"])
-            .join(single, ["shift_id", "sale_date"], "left")
             .groupBy("staff_id").agg(
                 F.sum(F.col("q") * F.col("times")).alias("total_quantity"),
                 money_total(F.col("rev") * F.col("times")).alias("total_revenue"),
-                F.sum(F.col("psum") * F.col("times")).alias("_psum"), F.sum(F.col("pcnt") * F.col("times")).alias("_pcnt"),
-                F.sum(F.coalesce("single_orders", F.lit(0))).alias("_single")))
-    shared = (multi.join(staff_shifts.select("staff_id", "shift_id", "sale_date"), ["shift_id", "sale_date"])
-              .select("staff_id", "order_id").distinct()
-              .groupBy("staff_id").agg(F.count(F.lit(1)).alias("_multi")))
-    per_staff = (sums.join(shared, "staff_id", "left")
-                 .select("staff_id", (F.col("_single") + F.coalesce("_multi", F.lit(0))).cast("long").alias("total_orders"),
+                F.sum(F.col("psum") * F.col("times")).alias("_psum"), F.sum(F.col("pcnt") * F.col("times")).alias("_pcnt")))
+    counted = (sets.select("_set", "orders", F.explode("_set").alias("_in")).select("_set", "orders", "_in.*")
+               .join(staff_shifts, ["shift_id", "sale_date"]).select("staff_id", "_set", "orders").distinct()
+               .groupBy("staff_id").agg(F.sum("orders").alias("total_orders")))
+    per_staff = (sums.join(counted.withColumnRenamed("staff_id", "_id"), F.col("staff_id").eqNullSafe(F.col("_id")))
+                 .select("staff_id", "total_orders",
                          "total_quantity", "total_revenue",
                          F.try_divide(F.col("_psum").cast("double"), F.col("_pcnt").cast("double")).alias("avg_item_price")))
     return global_rank(per_staff, "total_revenue", "revenue_rank", dense=False, descending=True, nulls_first=True)

@@ -35,9 +35,12 @@ def _cutoff(as_of, days: int) -> Column:
 
 
 def _names_with_recency(order_lines: DataFrame, as_of, days: int) -> DataFrame:
-    """One row per distinct name (null included) with ``recent``: any line after the cutoff."""
+    """One row per distinct name (null included) with ``recent``: any line after the cutoff.
+
+    Copies of a line change neither, so lines are not made distinct first.
+    """
     recent = F.coalesce(F.col("created_at") > _cutoff(as_of, days), F.lit(False))
-    return distinct_lines(order_lines).groupBy("cust_name").agg(F.max(recent).alias("recent"))
+    return order_lines.groupBy("cust_name").agg(F.max(recent).alias("recent"))
 
 
 def lapsed_customers(order_lines: DataFrame, as_of="2024-03-15", days: int = 30) -> DataFrame:
@@ -97,7 +100,7 @@ def customer_rfm(order_lines: DataFrame, menu_items: DataFrame, as_of=None) -> D
 
 def new_vs_returning_customers(order_lines: DataFrame) -> DataFrame:
     """Per year and month: active names, first-time names and returning names."""
-    lines = distinct_lines(order_lines).filter(F.col("cust_name").isNotNull() & F.col("created_at").isNotNull())
+    lines = order_lines.filter(F.col("cust_name").isNotNull() & F.col("created_at").isNotNull())
     ym = F.year("created_at") * 12 + F.month("created_at") - 1
     active = lines.select("cust_name", ym.alias("ym")).distinct()
     first = active.groupBy("cust_name").agg(F.min("ym").alias("first_ym"))

@@ -80,7 +80,10 @@ SIMULATION_SCHEMA = T.StructType([
 
 def simulate_stock(ing_id: str, usage: float, stock: float, weight: float, horizon: int, lead_days: int,
                    safety_days: int) -> list[tuple]:
-    """Day-by-day stock of one ingredient with reorders arriving ``lead_days`` after they are placed."""
+    """Day-by-day stock of one ingredient with reorders arriving ``lead_days`` after they are placed.
+
+    Nothing is ordered where a pack holds nothing.
+    """
     point = usage * (lead_days + safety_days)
     arriving: dict[int, int] = {}
     rows = []
@@ -90,7 +93,7 @@ def simulate_stock(ing_id: str, usage: float, stock: float, weight: float, horiz
         start = end + weight * incoming
         end = max(0.0, start - usage)
         ordered = 0
-        if end < point and not any(d > day for d in arriving):
+        if weight > 0 and end < point and not any(d > day for d in arriving):
             ordered = int(math.ceil((point + usage * lead_days - end) / weight))
             arriving[day + lead_days] = arriving.get(day + lead_days, 0) + ordered
         rows.append((ing_id, day, float(start), float(end), ordered, incoming))

@@ -11,11 +11,11 @@ from cafeflow.plans.model import LINE_COLUMNS, distinct_lines
 def orphan_order_items(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Order-line item ids that match no menu item exactly, with line counts and first/last sale.
 
-    Lines are summarised per item id first, so the anti-join sees one row per id.
+    Lines of known items are dropped first, so only the few others are made distinct.
     """
-    per_item = distinct_lines(order_lines).groupBy("item_id").agg(
+    unknown = order_lines.join(menu_items.select("item_id"), "item_id", "left_anti")
+    return distinct_lines(unknown).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("lines"), F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
-    return per_item.join(menu_items.select("item_id"), "item_id", "left_anti")
 
 
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:

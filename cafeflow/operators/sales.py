@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, band, money_total,
-                                        round_half_up,
-                                        safe_ratio, week_start)
+from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, band, exact_average, money_total, round_half_up,
+                                        safe_ratio, stripped, week_start)
 from cafeflow.plans.model import distinct_lines, one_per_key, priced_sales
 
 
@@ -95,12 +94,12 @@ def monthly_kpis(order_lines: DataFrame, menu_items: DataFrame, view_name: str |
                                           F.sum("units").alias("orders_per_month"),
                                           F.count(F.lit(1)).alias("_orders"))
             .withColumn("avg_order_value",
-                        round_half_up(F.col("revenue_per_month") / F.col("_orders"), 2).cast(TOTAL_MONEY))
+                        exact_average(F.col("revenue_per_month"), F.col("_orders")))
             .drop("_orders"))
     if not view_name:
         return kpis
     kpis.createOrReplaceTempView(view_name)
-    return SparkSession.getActiveSession().table(view_name)
+    return order_lines.sparkSession.table(view_name)
 
 
 def monthly_kpis_by_year(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def monthly_kpis_by_year(order_lines: DataFrame, menu_items: DataFrame) -> DataF
                  .agg(F.sum("revenue").alias("rev"), F.sum("quantity").alias("u")))
     return (per_order.groupBy("year", "month").agg(money_total("rev").alias("revenue"), F.sum("u").alias("units"),
                                                    F.count(F.lit(1)).alias("orders"))
-            .withColumn("avg_order_value", round_half_up(F.col("revenue") / F.col("orders"), 2).cast(TOTAL_MONEY)))
+            .withColumn("avg_order_value", exact_average(F.col("revenue"), F.col("orders"))))
 
 
 def item_recommendations(order_lines: DataFrame, menu_items: DataFrame, low: int = 5, mid: int = 10,
@@ -164,8 +163,7 @@ def price_adjustments(order_lines: DataFrame, menu_items: DataFrame, high: float
 def category_channel_mix(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Lines, units and revenue per category and normalised channel."""
     sales = priced_sales(order_lines, menu_items)
-    norm = F.lower(F.trim(F.col("in_or_out")))
-    channel = F.when(norm.isNull() | (norm == ""), F.lit("unknown")).otherwise(norm)
+    channel = F.coalesce(F.lower(stripped("in_or_out")), F.lit("unknown"))
     return (sales.groupBy("item_cat", channel.alias("channel"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), money_total("revenue").alias("revenue")))
 

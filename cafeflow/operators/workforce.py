@@ -57,8 +57,7 @@ def shift_rebalance_pairs(rota: DataFrame, shift: DataFrame, staff: DataFrame, t
     return over.crossJoin(under).withColumn("suggestion", F.lit(SUGGESTION))
 
 
-def _dated_shift_staffing(rota: DataFrame, shift: DataFrame, staff: DataFrame) -> DataFrame:
-    w = worked_rows(rota, shift, staff)
+def _dated_shift_staffing(w: DataFrame) -> DataFrame:
     full = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
     names = F.array_sort(F.collect_list(full))
     return (w.groupBy("shift_id", "date", "start_time", "end_time")
@@ -69,12 +68,15 @@ def _dated_shift_staffing(rota: DataFrame, shift: DataFrame, staff: DataFrame) -
 
 def shared_shifts(rota: DataFrame, shift: DataFrame, staff: DataFrame, min_staff: int = 2) -> DataFrame:
     """Dated shifts with at least ``min_staff`` assignments, listing who."""
-    return _dated_shift_staffing(rota, shift, staff).filter(F.col("employees_count") >= min_staff)
+    return _dated_shift_staffing(worked_rows(rota, shift, staff)).filter(F.col("employees_count") >= min_staff)
 
 
 def understaffed_shifts(rota: DataFrame, shift: DataFrame, staff: DataFrame, max_staff: int = 1) -> DataFrame:
     """Dated shifts with at most ``max_staff`` assignments (only shifts someone is on)."""
-    return _dated_shift_staffing(rota, shift, staff).filter(F.col("employees_count") <= max_staff)
+    # Count first, so that names are only gathered where few people are on duty.
+    w, keys = worked_rows(rota, shift, staff), ["shift_id", "date"]
+    small = w.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") <= max_staff)
+    return _dated_shift_staffing(w.join(small, keys, "left_semi"))
 
 
 def shifts_worked_since(rota: DataFrame, since="2024-01-01") -> DataFrame:

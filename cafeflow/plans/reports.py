@@ -293,9 +293,10 @@ def ingest_order_feed(spark, folder) -> DataFrame:
     return feed.ingest_order_feed(_t(spark, folder).order_feed, _run_dir(spark, "ingest"))
 
 
-def merge_order_feed(spark, folder) -> DataFrame:
+def merge_order_feed(spark, folder, store: str | None = None) -> DataFrame:
+    """Upsert the export feed; give ``store`` to resume or extend an earlier merge."""
     t = _t(spark, folder)
-    return feed.merge_order_feed(t.order_lines, t.order_feed, _run_dir(spark, "order-store"))
+    return feed.merge_order_feed(t.order_lines, t.order_feed, store or _run_dir(spark, "order-store"))
 
 
 def load_reference_tables(spark, folder) -> DataFrame:
@@ -306,8 +307,9 @@ def retype_rota_dates(spark, folder) -> DataFrame:
     return reference_tables.retype_rota_dates(_t(spark, folder).rota, _run_dir(spark, "rota-typed"))
 
 
-def nightly_reports(spark, folder) -> DataFrame:
-    return nightly.run_nightly(spark, folder, _run_dir(spark, "nightly"))
+def nightly_reports(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Run the nightly report set; give ``out_dir`` to resume a run that stopped."""
+    return nightly.run_nightly(spark, folder, out_dir or _run_dir(spark, "nightly"))
 
 
 # Forecasts and learned customer reports
