@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band, utc_instant
+from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars, band, hour_start, utc_instant
 from cafeflow.functions.ranking import prefix_max_before
 from cafeflow.jobs import feed as feed_jobs
 from cafeflow.plans.model import stock_units
 from cafeflow.sources.tables import SCHEMAS
-from cafeflow.streaming.sinks import latest_by_key, read_batches, write_batch
-from cafeflow.streaming.sources import distinct_timed_lines, feed_stream, order_line_stream
+from cafeflow.streaming.sinks import first_seen, read_batches, write_batch
+from cafeflow.streaming.sources import feed_stream, order_line_stream
 
 
 def _start(stream: DataFrame, out_dir: str, handler, mode: str = "append", every: str | None = None,
@@ -49,7 +49,7 @@ def hourly_partial(batch: DataFrame, menu_items: DataFrame) -> DataFrame:
     """One batch's lines, priced lines and revenue per calendar hour of sale time."""
     menu = menu_items.select("item_id", "item_price", F.lit(True).alias("_priced"))
     return (batch.join(menu, "item_id", "left")
-            .groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"))
+            .groupBy(hour_start("created_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_priced").isNotNull()).alias("priced_lines"),
                  F.sum(F.col("quantity") * F.col("item_price")).cast(TOTAL_MONEY).alias("revenue")))
 
@@ -64,10 +64,10 @@ def hourly_revenue_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_hourly_revenue(spark: SparkSession, landing: str, menu_items: DataFrame, out_dir: str, **kw) -> DataFrame:
     """Lines and revenue per hour of sale time, kept current as (late) lines land."""
-    lines = distinct_timed_lines(order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1)))
+    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partial(batch, menu_items), os.path.join(out_dir, "partials"), batch_id)
+        write_batch(hourly_partial(first_seen(batch, out_dir, batch_id), menu_items), os.path.join(out_dir, "partials"), batch_id)
 
     _start(lines, out_dir, handle, **kw)
     return hourly_revenue_view(spark, out_dir)
@@ -83,10 +83,10 @@ DAYPART_PARTIAL = T.StructType([
 
 def run_daypart_counts(spark: SparkSession, landing: str, out_dir: str, bands=COUNT_BANDS, **kw) -> DataFrame:
     """Line counts per sale date and daypart band, kept current as lines land."""
-    lines = distinct_timed_lines(order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1)))
+    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.to_date("created_at").alias("sale_date"),
+        part = first_seen(batch, out_dir, batch_id).groupBy(F.to_date("created_at").alias("sale_date"),
                              band(F.hour("created_at"), bands, "Other").alias("order_period")).agg(
             F.count(F.lit(1)).alias("order_count"))
         write_batch(part, os.path.join(out_dir, "partials"), batch_id)
@@ -147,86 +147,68 @@ def run_late_lines(spark: SparkSession, landing: str, out_dir: str, max_delay_se
 
 # --- customer visits -----------------------------------------------------------------------------
 
-VISIT_SCHEMA = T.StructType([
-    T.StructField("cust_name", T.StringType()), T.StructField("visit_start", T.TimestampNTZType()),
-    T.StructField("visit_end", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
-    T.StructField("orders", T.LongType()), T.StructField("deleted", T.BooleanType()),
-])
-OPEN_SCHEMA = T.StructType([
-    T.StructField("cust_name", T.StringType()), T.StructField("visit_start", T.TimestampNTZType()),
-    T.StructField("visit_end", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
-    T.StructField("order_ids", T.ArrayType(T.StringType())),
+SLICE_SCHEMA = T.StructType([
+    T.StructField("cust_name", T.StringType()), T.StructField("slice", T.LongType()), T.StructField("order_id", T.StringType()),
+    T.StructField("first", T.TimestampNTZType()), T.StructField("last", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
 ])
 
 
-def merge_visits(open_visits: DataFrame, new_lines: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge open visits with new lines: per name, runs whose next start is at most ``gap_seconds`` after the
-    latest end so far form one visit. Returns the OPEN_SCHEMA columns.
+def visit_slices(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """Lines per name, order and time slice of ``gap_seconds``; lines of one slice always share a visit."""
+    slice_ = F.floor(F.unix_timestamp(utc_instant("created_at")) / gap_seconds)
+    return (lines.filter(F.col("cust_name").isNotNull()).groupBy("cust_name", slice_.alias("slice"), "order_id")
+            .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("lines")))
+
+
+def visits(slices: DataFrame, gap_seconds: int) -> DataFrame:
+    """Visits per name: slices whose lines are at most ``gap_seconds`` after those before.
 
-    The window is partitioned by name over one batch's lines plus that name's
-    open visits, so its size is bounded by the batch, not by the history.
+    The window of a name holds one row for each slice of time, however many
+    lines the name has; orders are counted outside it.
     """
-    points = new_lines.select("cust_name", F.col("created_at").alias("visit_start"), F.col("created_at").alias("visit_end"),
-                              F.lit(1).cast("long").alias("lines"), F.array("order_id").alias("order_ids"))
-    both = open_visits.select(*[f.name for f in OPEN_SCHEMA.fields]).unionByName(points)
-    order = Window.partitionBy("cust_name").orderBy("visit_start", "visit_end")
-    last_end = F.max("visit_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    too_far = F.col("visit_start") > last_end + F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    starts = both.withColumn("_new", F.when(last_end.isNull() | too_far, 1).otherwise(0))
-    grouped = starts.withColumn("_visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return grouped.groupBy("cust_name", "_visit").agg(
-        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("lines").alias("lines"),
-        F.array_distinct(F.flatten(F.collect_list("order_ids"))).alias("order_ids")).drop("_visit")
-
-
-def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_minutes: int = 30,
-                        lateness_days: int = 3, **kw) -> DataFrame:
-    """Per customer name, visits: runs of lines at most ``gap_minutes`` apart, kept current as lines land.
-
-    Visits that a line admitted by the watermark could still reach stay in an
-    "open" table written per batch; each batch merges its lines with the open
-    visits of the same names. A late line that bridges two visits replaces
-    them with one, and the replaced visit is written as deleted.
+    per_slice = slices.groupBy("cust_name", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("lines"))
+    by_time = Window.partitionBy("cust_name").orderBy("slice")
+    far = F.unix_timestamp(utc_instant("first")) - F.unix_timestamp(utc_instant(F.lag("last").over(by_time))) > gap_seconds
+    numbered = (per_slice.withColumn("_new", F.coalesce(far, F.lit(True)).cast("int"))
+                .withColumn("visit", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))))
+    spans = numbered.groupBy("cust_name", "visit").agg(F.min("first").alias("visit_start"), F.max("last").alias("visit_end"), F.sum("lines").alias("lines"))
+    orders = (slices.join(numbered.select("cust_name", "slice", "visit"), ["cust_name", "slice"])
+              .select("cust_name", "visit", "order_id").distinct().groupBy("cust_name", "visit").agg(F.count("order_id").alias("orders")))
+    return spans.join(orders, ["cust_name", "visit"]).select("cust_name", "visit_start", "visit_end", "lines", "orders")
+
+
+def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_minutes: int = 30, **kw) -> DataFrame:
+    """Per customer name, visits: runs of lines at most ``gap_minutes`` apart, whenever the lines land.
+
+    Each batch adds its slices; visits are put together from them when read, so
+    a late line extends or joins visits of any age.
     """
     gap_seconds = gap_minutes * 60
-    lines = (distinct_timed_lines(order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1)),
-                                  f"{lateness_days} days")
-             .filter(F.col("cust_name").isNotNull()))
-    root, open_root, hw_root = (os.path.join(out_dir, p) for p in ("visits", "open", "high_water"))
+    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("cust_name", "created_at", "order_id").persist()
-        try:
-            if batch.isEmpty():
-                return
-            earlier = read_batches(spark, open_root, OPEN_SCHEMA, before=batch_id)
-            last = attach_scalars(earlier, earlier.agg(F.max("batch").alias("_last")))
-            prev = last.filter(F.col("batch") == F.col("_last")).drop("batch", "_last")
-            names = batch.select("cust_name").distinct()
-            touched = prev.join(names, "cust_name", "left_semi")
-            kept = prev.join(names, "cust_name", "left_anti")
-            merged = merge_visits(touched, batch, gap_seconds).persist()
-            gone = (touched.select("cust_name", "visit_start")
-                    .join(merged.select("cust_name", "visit_start"), ["cust_name", "visit_start"], "left_anti"))
-            out = merged.select("cust_name", "visit_start", "visit_end", "lines", F.size("order_ids").cast("long").alias("orders"),
-                                F.lit(False).alias("deleted")).unionByName(
-                gone.select("cust_name", "visit_start", F.col("visit_start").alias("visit_end"), F.lit(0).cast("long").alias("lines"),
-                            F.lit(0).cast("long").alias("orders"), F.lit(True).alias("deleted")))
-            write_batch(out, root, batch_id)
-            clock = read_batches(spark, hw_root, HW_SCHEMA, before=batch_id).select("high_water").unionByName(
-                batch.agg(F.max("created_at").alias("high_water")))
-            write_batch(clock.agg(F.max("high_water").alias("high_water")), hw_root, batch_id)
-            horizon = F.lit(read_batches(spark, hw_root, HW_SCHEMA, before=batch_id + 1).agg(F.max("high_water")).first()[0])
-            reachable = F.col("visit_end") >= (horizon - F.expr(f"INTERVAL {lateness_days} DAYS")
-                                               - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-            write_batch(kept.unionByName(merged).filter(reachable), open_root, batch_id)
-            merged.unpersist()
-        finally:
-            batch.unpersist()
+        write_batch(visit_slices(first_seen(batch, out_dir, batch_id), gap_seconds), os.path.join(out_dir, "slices"), batch_id)
 
     _start(lines, out_dir, handle, **kw)
-    latest = latest_by_key(read_batches(spark, root, VISIT_SCHEMA), ["cust_name", "visit_start"])
-    return latest.filter(~F.col("deleted")).drop("deleted")
+    return visits(read_batches(spark, os.path.join(out_dir, "slices"), SLICE_SCHEMA), gap_seconds)
+
+
+def visit_summary(found: DataFrame) -> DataFrame:
+    """Per name: number of visits, mean lines in one, and mean hours from the end of one to the start of the next.
+
+    The gaps of a name add up to its starts but the first less its ends but
+    the last, so no window is needed.
+    """
+    start, end = (F.unix_timestamp(utc_instant(c)) for c in ("visit_start", "visit_end"))
+    away = F.sum(start - end) - F.min(start) + F.max(end)
+    return found.groupBy("cust_name").agg(
+        F.count(F.lit(1)).alias("visits"), (F.sum("lines") / F.count(F.lit(1))).alias("mean_lines"),
+        F.try_divide(away / 3600.0, F.nullif(F.count(F.lit(1)) - 1, F.lit(0)).cast("double")).alias("mean_gap_hours"))
+
+
+def run_visit_summary(spark: SparkSession, landing: str, out_dir: str, **kw) -> DataFrame:
+    """How often each customer comes, how much they buy and how long they stay away, from the visits stream."""
+    return visit_summary(run_customer_visits(spark, landing, out_dir, **kw))
 
 
 # --- stock depletion -----------------------------------------------------------------------------
@@ -264,11 +246,11 @@ def depletion(usage: DataFrame, dates: DataFrame, ingredients: DataFrame, invent
 def run_stock_depletion(spark: SparkSession, landing: str, menu_items: DataFrame, recipe: DataFrame,
                         ingredients: DataFrame, inventory: DataFrame, out_dir: str, **kw) -> DataFrame:
     """Cumulative ingredient use from streamed sales against stock; alerts land in ``out_dir/alerts``."""
-    lines = distinct_timed_lines(order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1)))
+    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
     usage_root, dates_root, alert_root = (os.path.join(out_dir, p) for p in ("usage", "dates", "alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("item_id", "quantity", "created_at").persist()
+        batch = first_seen(batch, out_dir, batch_id).select("item_id", "quantity", "created_at").persist()
         try:
             if batch.isEmpty():
                 return
@@ -309,8 +291,7 @@ def run_order_feed(spark: SparkSession, landing: str, out_dir: str, **kw) -> Dat
             if parsed.isEmpty():
                 return
             write_batch(feed_jobs.quarantined_lines(parsed), os.path.join(out_dir, "quarantine"), batch_id)
-            files = [r[0] for r in parsed.select("file_name").distinct().collect()]
-            feed_jobs.commit_upsert(spark, store, feed_jobs.valid_lines(parsed), files, {"batch": batch_id})
+            feed_jobs.commit_upsert(spark, store, feed_jobs.valid_lines(parsed), {}, {"batch": batch_id})
         finally:
             parsed.unpersist()
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cafeflow.plans.model import one_per_key
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
@@ -32,8 +34,20 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return df if before is None else df.filter(F.col("batch") < before)
 
 
-def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest batch."""
-    values = [c for c in df.columns if c not in keys and c != "batch"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("sale_date", T.DateType())])
+
+
+def first_seen(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Lines with a time that no earlier batch had, each row_id once, however late they come.
+
+    The row_ids of every batch are stored by sale date under ``out_dir/seen``.
+    Copies of a line share its time, so a batch is only compared with the
+    stored row_ids of the dates it holds.
+    """
+    spark, root = batch.sparkSession, os.path.join(out_dir, "seen")
+    timed = one_per_key(batch.filter(F.col("created_at").isNotNull())).withColumn("sale_date", F.to_date("created_at"))
+    days = [r.sale_date for r in timed.select("sale_date").distinct().collect()]  # calendar days, not lines
+    earlier = read_batches(spark, root, SEEN_SCHEMA, before=batch_id).filter(F.col("sale_date").isin(days))
+    fresh = timed.join(earlier.select("sale_date", "row_id"), ["sale_date", "row_id"], "left_anti")
+    fresh.select("row_id", "sale_date").repartition("sale_date").write.mode("overwrite").partitionBy("sale_date").parquet(batch_path(root, batch_id))
+    return fresh.drop("sale_date")

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import utc_instant
 from cafeflow.sources.tables import SCHEMAS
 
-LATENESS = "3 days"
-
 
 def order_line_stream(spark: SparkSession, landing: str, max_files_per_batch: int = 1) -> DataFrame:
     """Order line files (Parquet, order line schema) landing in ``landing``, oldest first."""
@@ -21,15 +17,3 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_batch: int = 1)
     """Raw till export lines (all text) landing in ``landing``."""
     return (spark.readStream.schema(SCHEMAS["order_feed"]).option("maxFilesPerTrigger", max_files_per_batch)
             .parquet(landing))
-
-
-def distinct_timed_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Lines with a time, each row_id once, admitting lines up to ``lateness`` behind the newest.
-
-    Copies of a line carry the same time, so (row_id, event_time) identifies a
-    line and the de-duplication state is dropped once the watermark passes it.
-    """
-    return (lines.filter(F.col("created_at").isNotNull())
-            .withColumn("event_time", utc_instant("created_at"))
-            .withWatermark("event_time", lateness)
-            .dropDuplicates(["row_id", "event_time"]))
