@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cafeflow.jobs import feed, nightly, reference_tables
 from cafeflow.operators import (approx, attribution, baskets, customer_models, customers, forecasting, inventory,
-                                quality, sales, workforce)
+                                quality, sales, sequences, workforce)
 from cafeflow.session import checkpoint_root
 from cafeflow.sources.tables import Tables
 
@@ -327,6 +327,14 @@ def shift_staffing_forecast(spark, folder, **kw) -> DataFrame:
     return forecasting.shift_staffing_forecast(t.order_lines, t.menu_items, t.rota, t.shift, **kw)
 
 
+def forecast_backtest(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return forecasting.forecast_backtest(t.order_lines, t.menu_items, t.shift, **kw)
+
+
+def item_sequences(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return sequences.item_sequences(t.order_lines, t.menu_items, **kw)
+
+
 def customer_segments(spark, folder, **kw) -> DataFrame:
     t = _t(spark, folder); return customer_models.customer_segments(t.order_lines, t.menu_items, **kw)
 

@@ -77,3 +77,23 @@ def test_csv_export_reads_with_declared_types(spark, tmp_path):
     rows = read_csv_table(spark, str(path), "order_lines").collect()
     assert rows[0].cust_name == "Lee, Ann" and rows[0].created_at == T(2024, 2, 12, 8, 1, 2)
     assert rows[1].quantity == 2 and rows[1].in_or_out is None
+
+
+def test_white_space_of_any_kind_is_trimmed_and_second_60_rejected(spark):
+    # Made-up export lines with deliberately odd white space and an impossible second.
+    raw = make_df(spark, "order_feed", [
+        ("a.csv", 2, "10\t", "ORD1", "2024-11-04 08:00:59", "\tIt001\r", "2", "Ann ", "IN\r"),
+        ("a.csv", 3, "11", "ORD1", "2024-11-04 08:00:60", "It001", "2", "Ann", "in")])
+    parsed = feed.parse_feed(raw)
+    line = feed.valid_lines(parsed).collect()
+    assert [(r.row_id, r.item_id, r.cust_name, r.in_or_out) for r in line] == [(10, "It001", "Ann", "in")]
+    assert [r.reason for r in feed.quarantined_lines(parsed).collect()] == ["bad created_at"]
+
+
+def test_lines_added_to_a_merged_file_are_loaded_by_the_next_run(spark):
+    base, whole = make_df(spark, "order_lines", []), raw_feed(spark)
+    store = os.path.join(tempfile.mkdtemp(), "store")
+    feed.merge_order_feed(base, whole.filter("line_no < 9"), store)
+    grown = sorted(feed.merge_order_feed(base, whole, store).collect())
+    assert grown == sorted(feed.merge_order_feed(base, whole, os.path.join(tempfile.mkdtemp(), "once")).collect())
+    assert 15 in {r.row_id for r in grown} and feed.current_version(spark, store) == 2

@@ -76,3 +76,22 @@ def test_staffing_forecast_flags_shifts_below_need(spark, data_root):
     assert fc and all(r.staff_needed >= 1 for r in fc)
     assert all(r.understaffed == (r.rostered < r.staff_needed) for r in fc)
     assert all(dt.date(2024, 12, 2) <= r.forecast_date < dt.date(2024, 12, 16) for r in fc)
+
+
+def test_forecasts_cover_every_item_and_scheduled_shift(spark, data_root):
+    t = tables(spark, data_root)
+    items = forecasting.item_demand_forecast(t.order_lines, t.menu_items, horizon_days=14)
+    assert items.count() == t.menu_items.count() * 14 and items.filter("forecast_units is null or forecast_units < 0").count() == 0
+    shifts = forecasting.shift_staffing_forecast(t.order_lines, t.menu_items, t.rota, t.shift, horizon_days=14)
+    assert shifts.count() == t.shift.count() * 2  # every weekly slot twice in two weeks
+    assert shifts.filter("forecast_lines is null or staff_needed < 1").count() == 0
+
+
+def test_backtest_beats_its_baseline_and_holds_every_series(spark, data_root):
+    t = tables(spark, data_root)
+    found = forecasting.forecast_backtest(t.order_lines, t.menu_items, t.shift)
+    errors = {r.kind: r for r in found.groupBy("kind").agg(
+        F.count("*").alias("n"), F.sum((F.col("actual") - F.col("forecast")) ** 2).alias("forecast"),
+        F.sum((F.col("actual") - F.col("baseline")) ** 2).alias("baseline"), F.sum("actual").alias("actual")).collect()}
+    assert errors["item"].n == t.menu_items.count() * 28 and errors["shift"].n == t.shift.count() * 4
+    assert all(r.forecast < r.baseline and r.actual > 0 for r in errors.values())

@@ -199,3 +199,82 @@ def test_stock_simulation_orders_once_until_arrival():
     assert all(r[3] >= 0 for r in rows)
     # while an order is outstanding no second order is placed
     assert not any(6 < d < 9 for d, _ in ordered)
+
+
+def test_monthly_average_of_tiny_amounts_is_rounded_once(spark):
+    from cafeflow.functions.columns import exact_average
+    from pyspark.sql import functions as F
+    cases = [("1000.00", 200001, "0.00"), ("1000.00", 200000, "0.01"), ("-1000.00", 200000, "-0.01"), ("-1000.00", 200001, "0.00"),
+             ("0.05", 2, "0.03"), (None, 3, None)]
+    df = spark.createDataFrame([(None if t is None else Decimal(t), n) for t, n, _ in cases], "t decimal(38,2), n long")
+    assert [r[0] for r in df.select(exact_average(F.col("t"), F.col("n"))).collect()] == [None if w is None else Decimal(w) for *_, w in cases]
+
+
+def test_an_order_across_overlapping_shifts_counts_once_for_a_person_on_both(spark):
+    shift = make_df(spark, "shift", [("A", "Saturday", "07:00:00", "13:00:00"), ("B", "Saturday", "11:00:00", "15:00:00")])
+    rota = make_df(spark, "rota", [(1, "R1", "2024-01-06", "A", "S1"), (2, "R2", "2024-01-06", "B", "S1"), (3, "R3", "2024-01-06", "B", "S2")])
+    ol = lines(spark, [(1, "O1", T(2024, 1, 6, 12), "It001", 1, "A", "in"), (2, "O2", T(2024, 1, 6, 8), "It001", 1, "A", "in"),
+                       (3, "O3", T(2024, 1, 6, 14), "It001", 1, "A", "in")])
+    got = {r.staff_id: (r.total_orders, r.total_revenue) for r in attribution.rank_staff_by_revenue(ol, menu(spark), rota, shift).collect()}
+    assert got == {"S1": (3, Decimal("12.00")), "S2": (2, Decimal("6.00"))}
+
+
+def test_loyal_customers_need_lines_and_days(spark):
+    def visits(start, name, days, per_day):
+        return [(start + d * 10 + i, f"O{start}{d}", T(2024, 1, 1 + d, 8), "none", 1, name, "in") for d in range(days) for i in range(per_day)]
+    rows = visits(0, "Ann", 5, 2) + visits(100, "Bob", 4, 4) + visits(200, "Cy", 9, 1) + visits(300, None, 6, 2) + visits(400, "ann", 5, 1)
+    got = {(r.cust_name, r.total_orders, r.distinct_order_days) for r in customers.loyal_customers(lines(spark, rows + rows[:5])).collect()}
+    assert got == {("Ann", 10, 5), (None, 12, 6)}
+
+
+def test_customers_lapsed_today_count_back_from_the_current_date(spark):
+    today = dt.datetime.combine(dt.date.today(), dt.time(8))
+    rows = [(1, "O1", today - dt.timedelta(31), "It001", 1, "Ann", "in"), (2, "O2", today - dt.timedelta(5), "It001", 1, "Bob", "in"),
+            (3, "O3", today - dt.timedelta(90), "It001", 1, "Bob", "in"), (4, "O4", None, "It001", 1, "Cy", "in")]
+    assert sorted(r.cust_name for r in customers.lapsed_customers_today(lines(spark, rows)).collect()) == ["Ann", "Cy"]
+
+
+def test_marketing_tiers_merge_sizes_at_the_thresholds(spark):
+    ol = lines(spark, [(1, "O1", T(2024, 1, 1, 8), "It001", 10, "A", "in"), (2, "O1", T(2024, 1, 1, 8), "It002", 20, "A", "in"),
+                       (3, "O2", T(2024, 1, 1, 8), "It003", 29, "A", "in"), (4, "O3", T(2024, 1, 1, 8), "It004", None, "A", "in")])
+    got = {r.item_name: (r.total_quantity_sold, r.marketing_recommendation.split()[0]) for r in sales.marketing_tiers(ol, menu(spark)).collect()}
+    assert got == {"Latte": (30, "Top"), "Scone": (29, "Moderate"), "Mug": (None, "Low")}
+
+
+def test_rebalance_pairs_leave_out_people_at_the_target(spark):
+    staff = make_df(spark, "staff", [(s, s.lower(), None, "Barista", None) for s in ("S1", "S2", "S3", "S4")])
+    rota = make_df(spark, "rota", [(1, "R1", "2024-01-01", "SH1", "S1"), (2, "R2", "2024-01-01", "SH2", "S1"), (3, "R3", "2024-01-01", "SH1", "S2"),
+                                   (4, "R4", "2024-01-01", "SH2", "S3")])
+    got = [(r.overworked_id, r.underworked_id, r.underworked_firstname, r.suggestion)
+           for r in workforce.shift_rebalance_pairs(rota, _shift(spark), staff, target_hours=6).collect()]
+    assert got == [("S1", "S3", "s3", "Consider Shift reallocation")]
+
+
+def test_name_variants_list_spellings_and_lines(spark):
+    names = ["Ann Lee", "ann  lee ", "ANN LEE", "Ann Lee", "Bob", "Bób", None]
+    ol = lines(spark, [(i, f"O{i}", None, "It001", 1, n, "in") for i, n in enumerate(names)] + [(0, "O0", None, "It001", 1, "Ann Lee", "in")])
+    got = [(r.name_key, r.spellings, r.lines) for r in customers.customer_name_variants(ol).collect()]
+    assert got == [("ann lee", ["ANN LEE", "Ann Lee", "ann  lee "], 4)]
+
+
+def test_reorder_simulation_of_a_table_with_an_empty_pack(spark):
+    ol = lines(spark, [(1, "O1", T(2024, 1, 1, 8), "It001", 2, "A", "in")])
+    recipe = make_df(spark, "recipe", [(1, "SKU1", "ING1", 5), (2, "SKU1", "ING2", 5), (3, "SKU1", "ING3", 5)])
+    ingredients = make_df(spark, "ingredients", [("ING1", "Milk", 20, "ml", None), ("ING2", "Air", 0, "ml", None), ("ING3", "Tea", None, "ml", None)])
+    stock = make_df(spark, "inventory", [("I1", "ING1", 1)])
+    got = {(r.ing_id, r.day): (r.start_stock, r.end_stock, r.packs_ordered, r.packs_arriving) for r in inventory.reorder_simulation(
+        ol, menu(spark), recipe, ingredients, stock, horizon=3, lead_days=1, safety_days=1).collect()}
+    # Ten a day and 20 in stock: below 20 after day 1, so ceil((20 + 10 - 10) / 20) = 1 pack comes on day 2.
+    assert got == {("ING1", 1): (20.0, 10.0, 1, 0), ("ING1", 2): (30.0, 20.0, 0, 1), ("ING1", 3): (20.0, 10.0, 1, 0),
+                   ("ING2", 1): (0.0, 0.0, 0, 0), ("ING2", 2): (0.0, 0.0, 0, 0), ("ING2", 3): (0.0, 0.0, 0, 0)}
+
+
+def test_item_sequences_follow_time(spark):
+    from cafeflow.operators.sequences import item_sequences
+    def at(name, *items):  # one item an hour; items in a tuple are bought together
+        return [(name, h, i) for h, together in enumerate(items) for i in (together if isinstance(together, tuple) else (together,))]
+    bought = at("Ann", "It001", "It003", "It002") + at("Bob", "It001", ("It003", "It002")) + at("Cy", "It002", "It001") + at("Di", "It001", "It001", "it003")
+    ol = lines(spark, [(n, f"O{n}", T(2024, 1, 1, 8 + h), i, 1, name, "in") for n, (name, h, i) in enumerate(bought)])
+    got = {tuple(r["items"]): (r.customers, r.support) for r in item_sequences(ol, menu(spark), min_support=0.25).collect()}
+    assert got == {("It001", "It003"): (2, 0.5), ("It001", "It002"): (2, 0.5), ("It003", "It002"): (1, 0.25), ("It002", "It001"): (1, 0.25),
+                   ("It001", "It001"): (1, 0.25), ("It001", "It003", "It002"): (1, 0.25)}
