@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cafeflow.functions.columns import stripped
 from cafeflow.plans.model import LINE_COLUMNS
+from cafeflow.sources.tables import SCHEMAS
 
 FIELDS = LINE_COLUMNS
 _INT = r"^-?[0-9]+$"
@@ -75,16 +77,22 @@ def ingest_order_feed(feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 # --- Upsert store -------------------------------------------------------------------------------
-# The stored order line table is a sequence of immutable versions
-# (``<store>/versions/v=NNNNNNNN``). A version counts once its commit record
-# (``<store>/commits/NNNNNNNN.json``, listing the export files it applied) is
-# written, after its data. A stopped run leaves at most an uncommitted
-# version, which the next run overwrites; files listed in a commit are never
-# applied again. Each stored row remembers the export line it came from
-# (``src_file``, ``src_line``; null for rows of the initial load) so that "the
-# latest export wins" holds whatever order files are merged in.
-
+# The stored order line table lies in folders ``<store>/versions/v=NNNNNNNN/block=K``,
+# one for each block of row_ids a version changed. A version counts once its
+# commit record (``<store>/commits/NNNNNNNN.json``) is written, after its data;
+# the record names the version that holds each block and the last line applied
+# of each export file. A merge rewrites the blocks it touches and leaves the
+# others where they are. A stopped run leaves at most an uncommitted version,
+# which the next run overwrites. Each stored row remembers the export line it
+# came from (``src_file``, ``src_line``; null for rows of the initial load) so
+# that "the latest export wins" holds whatever order files are merged in.
+
+# Row_ids of one block: large enough for few folders, small enough to rewrite for a few corrections.
+BLOCK_ROWS = 10_000_000
+# Tasks that share the writing of a block.
+WRITERS = 8
 _SRC = ("src_file", "src_line")
+STORED_SCHEMA = T.StructType([*SCHEMAS["order_lines"], T.StructField("src_file", T.StringType()), T.StructField("src_line", T.IntegerType())])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -128,14 +136,39 @@ def _version_path(store: str, version: int) -> str:
     return os.path.join(store, "versions", f"v={version:08d}")
 
 
+def _block() -> Column:
+    return F.floor(F.col("row_id") / BLOCK_ROWS).cast("long")
+
+
 def current_version(spark: SparkSession, store: str) -> int:
     commits = _list_commits(spark, store)
     return commits[-1]["version"] if commits else 0
 
 
+def _blocks(spark: SparkSession, store: str) -> dict[int, int]:
+    """The version that holds each block."""
+    commits = _list_commits(spark, store)
+    return {int(block): version for block, version in commits[-1]["blocks"].items()} if commits else {}
+
+
+def _read_blocks(spark: SparkSession, store: str, blocks: dict[int, int]) -> DataFrame:
+    paths = [f"{_version_path(store, version)}/block={block}" for block, version in blocks.items()]
+    return spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STORED_SCHEMA)
+
+
+def _write_version(rows: DataFrame, store: str, version: int, touched: list[int]) -> dict[str, int]:
+    rows.withColumn("block", _block()).repartition("block", F.pmod("row_id", F.lit(WRITERS))).write.mode("overwrite").partitionBy(
+        "block").parquet(_version_path(store, version))
+    return {str(block): version for block in touched}
+
+
+def _touched(rows: DataFrame) -> list[int]:
+    return [r[0] for r in rows.select(_block()).distinct().collect()]  # one number for each block
+
+
 def stored_table(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version, with its source columns."""
-    return spark.read.parquet(_version_path(store, current_version(spark, store)))
+    """The latest committed table, with its source columns."""
+    return _read_blocks(spark, store, _blocks(spark, store))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -148,10 +181,9 @@ def init_store(base_lines: DataFrame, store: str) -> None:
     spark = base_lines.sparkSession
     if _list_commits(spark, store):
         return
-    (base_lines.dropDuplicates(["row_id"]).select(*FIELDS, F.lit(None).cast("string").alias("src_file"),
-                                                  F.lit(None).cast("int").alias("src_line"))
-     .write.mode("overwrite").parquet(_version_path(store, 0)))
-    _write_commit(spark, store, {"version": 0, "files": {}})
+    rows = base_lines.dropDuplicates(["row_id"]).select(*FIELDS, F.lit(None).cast("string").alias("src_file"),
+                                                        F.lit(None).cast("int").alias("src_line"))
+    _write_commit(spark, store, {"version": 0, "files": {}, "blocks": _write_version(rows, store, 0, _touched(base_lines))})
 
 
 def upsert_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -174,11 +206,12 @@ def upsert_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def commit_upsert(spark: SparkSession, store: str, incoming: DataFrame, files: dict[str, int], extra: dict | None = None) -> int:
-    """Write a new version = current upserted with ``incoming``, then commit it. Returns the version."""
-    version = current_version(spark, store) + 1
-    merged = upsert_lines(stored_table(spark, store), incoming)
-    merged.write.mode("overwrite").parquet(_version_path(store, version))
-    _write_commit(spark, store, {"version": version, "files": files, **(extra or {})})
+    """Write and commit a version with the blocks that ``incoming`` changes. Returns the version."""
+    version, held, touched = current_version(spark, store) + 1, _blocks(spark, store), _touched(incoming)
+    current = _read_blocks(spark, store, {b: v for b, v in held.items() if b in touched})
+    moved = _write_version(upsert_lines(current, incoming), store, version, touched)
+    blocks = {str(b): v for b, v in held.items()} | moved
+    _write_commit(spark, store, {"version": version, "files": files, "blocks": blocks, **(extra or {})})
     return version
 
 

@@ -97,3 +97,13 @@ def test_lines_added_to_a_merged_file_are_loaded_by_the_next_run(spark):
     grown = sorted(feed.merge_order_feed(base, whole, store).collect())
     assert grown == sorted(feed.merge_order_feed(base, whole, os.path.join(tempfile.mkdtemp(), "once")).collect())
     assert 15 in {r.row_id for r in grown} and feed.current_version(spark, store) == 2
+
+
+def test_a_merge_rewrites_only_the_row_ids_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(feed, "BLOCK_ROWS", 10)
+    base = make_df(spark, "order_lines", [(i, "O", T(2024, 11, 3, 8), "It001", 1, "Bo", "in") for i in range(40)])
+    store = os.path.join(tempfile.mkdtemp(), "store")
+    feed.merge_order_feed(base, raw_feed(spark), store)  # changes row 1 and 10 and 15
+    assert sorted(os.listdir(os.path.join(store, "versions", "v=00000001"))) == ["._SUCCESS.crc", "_SUCCESS", "block=0", "block=1"]
+    rows = {r.row_id: r.quantity for r in feed.read_store(spark, store).collect()}
+    assert len(rows) == 40 and (rows[1], rows[10], rows[30]) == (7, 3, 1)
