@@ -49,8 +49,8 @@ def top_shift_staff(order_lines, menu_items, rota, shift) -> DataFrame:
             .select("shift_id", "staff_id", F.col("sale_date").alias("shift_date"), "total_shift_revenue"))
 
 
-def rank_staff_by_revenue(order_lines, menu_items, rota, shift) -> DataFrame:
-    """Per rota staff id: orders, units, revenue and mean line price of sales made on duty, ranked.
+def staff_sales(order_lines, menu_items, rota, shift) -> DataFrame:
+    """Per rota staff id: orders, units, revenue and mean line price of sales made on duty.
 
     Units, revenue and prices add up over (sale, rota row) pairs, so they are
     summed per dated shift and multiplied by the person's rota rows on it.
@@ -78,10 +78,15 @@ def rank_staff_by_revenue(order_lines, menu_items, rota, shift) -> DataFrame:
     counted = (sets.select("_set", "orders", F.explode("_set").alias("_in")).select("_set", "orders", "_in.*")
                .join(staff_shifts, ["shift_id", "sale_date"]).select("staff_id", "_set", "orders").distinct()
                .groupBy("staff_id").agg(F.sum("orders").alias("total_orders")))
-    per_staff = (sums.join(counted.withColumnRenamed("staff_id", "_id"), F.col("staff_id").eqNullSafe(F.col("_id")))
+    return (sums.join(counted.withColumnRenamed("staff_id", "_id"), F.col("staff_id").eqNullSafe(F.col("_id")))
                  .select("staff_id", "total_orders",
                          "total_quantity", "total_revenue",
                          F.try_divide(F.col("_psum").cast("double"), F.col("_pcnt").cast("double")).alias("avg_item_price")))
+
+
+def rank_staff_by_revenue(order_lines, menu_items, rota, shift) -> DataFrame:
+    """``staff_sales`` ranked by revenue, highest first; staff without revenue share the first rank."""
+    per_staff = staff_sales(order_lines, menu_items, rota, shift)
     return global_rank(per_staff, "total_revenue", "revenue_rank", dense=False, descending=True, nulls_first=True)
 
 

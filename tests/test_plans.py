@@ -13,7 +13,7 @@ def plan_text(df) -> str:
 
 
 PURE_JVM = ["best_sellers", "busiest_hours", "monthly_kpis_by_year", "daypart_counts", "item_chains", "top_shift_staff",
-            "rank_staff_by_revenue", "shift_revenue", "sales_per_staff_hour", "daily_ingredient_usage", "weekly_hours",
+            "shift_revenue", "sales_per_staff_hour", "daily_ingredient_usage", "weekly_hours",
             "lapsed_customers", "loyal_customers", "customer_rfm", "order_line_duplicates"]
 
 
@@ -39,3 +39,19 @@ def test_date_filter_is_pushed_to_the_scan(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_text(sales.monthly_kpis(t.order_lines, t.menu_items, view_name=None))
     assert "PushedFilters: [IsNotNull(created_at)" in plan or "IsNotNull(created_at)" in plan
+
+
+def test_orders_and_lines_never_meet_the_rota(spark, data_root):
+    from cafeflow.operators import attribution
+    from cafeflow.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(attribution.staff_sales(t.order_lines, t.menu_items, t.rota, t.shift))
+    assert "order_lines.parquet" in plan and "Python" not in plan and "NestedLoop" not in plan
+    joins = [ln for ln in plan.splitlines() if "Join" in ln and "sale_date" in ln]
+    assert joins and all("order_id" not in ln for ln in joins)
+
+
+@pytest.mark.parametrize("name", ["lapsed_customers", "lapsed_customers_today", "lapsed_customers_anti", "new_vs_returning_customers"])
+def test_reports_of_names_do_not_shuffle_by_row_id(spark, data_root, name):
+    plan = plan_text(getattr(reports, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "order_lines.parquet" in plan and "row_id" not in plan
