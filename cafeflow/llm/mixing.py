@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cafeflow.llm.common import saved
 
 SLOTS = 4096
+# A domain with a smaller share of all tokens counts as absent: no rates could fill it but by emptying others.
+LEAST_SHARE = 0.005
 
 
 def _slots(text: str) -> Column:
@@ -41,7 +43,9 @@ def fit_domains(labelled: DataFrame, domains: list[str], max_rows: int = 20_000)
     counts = {r[0]: r[1:] for r in held.collect()}  # SLOTS rows at most
 
     def odds(n: tuple, i: int) -> float:
-        return math.log((n[i] + 0.5) / (sizes[i] + 1)) - math.log((n[0] + 0.5) / (sizes[0] + 1))
+        # Rates lean on that of all documents, so a domain with few of them has no say on rare words.
+        usual = (sum(n) + 0.5) / (sum(sizes) + 1)
+        return math.log((n[i] + usual) / (sizes[i] + 1)) - math.log((n[0] + usual) / (sizes[0] + 1))
 
     none = (0,) * len(domains)
     return [[math.log((sizes[i] + 0.5) / (sizes[0] + 0.5)), *(odds(counts.get(s, none), i) if s in counts else 0.0 for s in range(SLOTS))]
@@ -64,8 +68,9 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance:
 
     Minimises the squared gap between expected and target tokens by domain over
     rates of zero or more, starting from one. The total is one percent above the
-    smallest at which no domain with a positive target has to lose tokens. Stops when all gaps are
-    below ``tolerance`` of the total, or after ``steps`` steps.
+    smallest at which no domain with a positive target has to lose tokens.
+    Absent domains are left out and their targets shared among the others.
+    Stops when all gaps are below ``tolerance`` of the total, or after ``steps`` steps.
     """
     k = len(targets)
     moves: list[list[float]] = []
@@ -83,11 +88,11 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance:
     overlap = [F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i] * F.col("shares")[j]), F.lit(0.0)) for i in range(k) for j in range(k)]
     now = totals(*overlap)
     curve = [sum(now[k + i * k:k + (i + 1) * k]) for i in range(k)]
-    weight = sum(targets) or 1.0
-    size = 1.01 * max([now[i] * weight / t for i, t in enumerate(targets) if t > 0] or [0.0])
-    goal = [size * t / weight for t in targets]
+    held = [n > LEAST_SHARE * sum(now[:k]) for n in now[:k]]
+    weight = sum(t for t, h in zip(targets, held) if h) or 1.0
+    size = 1.01 * max([n * weight / t for n, t, h in zip(now, targets, held) if h and t > 0] or [0.0])
     for _ in range(steps):
-        gaps = [g - n for g, n in zip(goal, now)]
+        gaps = [size * t / weight - n if h else 0.0 for n, t, h in zip(now, targets, held)]
         if max(map(abs, gaps)) <= tolerance * size:
             break
         moves.append([g / c if c else 0.0 for g, c in zip(gaps, curve)])
