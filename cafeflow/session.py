@@ -16,10 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming de-duplication keeps three days of row ids; RocksDB holds that
-    # state on local disk instead of the executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 # Only for single-machine sessions: few shuffle partitions. On a cluster keep
 # the cluster's setting (sized so a partition is ~128-256 MB at the largest
