@@ -171,6 +171,14 @@ def stored_table(spark: SparkSession, store: str) -> DataFrame:
     return _read_blocks(spark, store, _blocks(spark, store))
 
 
+def changed_blocks(spark: SparkSession, store: str, before: int, after: int) -> tuple[DataFrame, DataFrame]:
+    """Stored rows of the blocks that differ between two versions, as each version has them."""
+    held = {c["version"]: c["blocks"] for c in _list_commits(spark, store)}
+    old, new = held[before], held[after]
+    changed = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
+    return tuple(_read_blocks(spark, store, {int(b): v for b, v in blocks.items() if b in changed}) for blocks in (old, new))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed order line table (order line columns only)."""
     return stored_table(spark, store).select(*FIELDS)

@@ -81,6 +81,19 @@ def worked_rows(rota: DataFrame, shift: DataFrame, staff: DataFrame) -> DataFram
             .withColumn("seconds", F.col("end_sec") - F.col("start_sec")))
 
 
+def assignments(rota: DataFrame, shift: DataFrame, staff: DataFrame) -> DataFrame:
+    """Each known employee on each known dated shift once: ``date``, ``shift_id``, ``staff_id``, ``start_sec``, ``end_sec``.
+
+    A shift whose end is not after its start ends on the next day, so its
+    ``end_sec`` is above 86400.
+    """
+    overnight = F.when(F.col("end_sec") > F.col("start_sec"), F.col("end_sec")).otherwise(F.col("end_sec") + 86400)
+    times = shift_times(shift).select("shift_id", "start_sec", overnight.alias("end_sec"))
+    return (rota_dates(rota).select("date", "shift_id", "staff_id").filter(F.col("date").isNotNull()).distinct()
+            .join(times, "shift_id").join(staff.select("staff_id"), "staff_id", "left_semi")
+            .select("date", "shift_id", "staff_id", "start_sec", "end_sec"))
+
+
 def shift_slots(shift: DataFrame) -> DataFrame:
     """One row per shift and hour of day it touches (inclusive bounds).
 

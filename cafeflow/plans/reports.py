@@ -11,9 +11,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafeflow.jobs import feed, nightly, reference_tables
+from cafeflow.jobs import feed, item_sales, nightly, reference_tables
 from cafeflow.operators import (approx, attribution, baskets, customer_models, customers, forecasting, inventory,
-                                quality, sales, sequences, workforce)
+                                profit, quality, reallocation, sales, sequences, workforce)
 from cafeflow.session import checkpoint_root
 from cafeflow.sources.tables import Tables
 
@@ -186,6 +186,10 @@ def labour_cost_by_week(spark, folder) -> DataFrame:
     t = _t(spark, folder); return workforce.labour_cost_by_week(t.rota, t.shift, t.staff)
 
 
+def shift_reallocation_plan(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return reallocation.shift_reallocation_plan(t.rota, t.shift, t.staff, **kw)
+
+
 # Revenue attribution
 def top_shift_staff(spark, folder) -> DataFrame:
     t = _t(spark, folder); return attribution.top_shift_staff(t.order_lines, t.menu_items, t.rota, t.shift)
@@ -245,6 +249,11 @@ def item_margin(spark, folder) -> DataFrame:
     t = _t(spark, folder); return inventory.item_margin(t.order_lines, t.menu_items, t.recipe, t.ingredients)
 
 
+def monthly_profit(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return profit.monthly_profit(t.order_lines, t.menu_items, t.recipe, t.ingredients, t.rota, t.shift, t.staff)
+
+
 # Data quality
 def orphan_order_items(spark, folder) -> DataFrame:
     t = _t(spark, folder); return quality.orphan_order_items(t.order_lines, t.menu_items)
@@ -299,6 +308,12 @@ def merge_order_feed(spark, folder, store: str | None = None) -> DataFrame:
     return feed.merge_order_feed(t.order_lines, t.order_feed, store or _run_dir(spark, "order-store"))
 
 
+def refresh_item_sales(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Merge the export feed and refresh the daily item sales; give ``out_dir`` to extend an earlier run."""
+    t = _t(spark, folder)
+    return item_sales.refresh_item_sales(t.order_lines, t.order_feed, t.menu_items, out_dir or _run_dir(spark, "item-sales"))
+
+
 def load_reference_tables(spark, folder) -> DataFrame:
     return reference_tables.load_reference_tables(spark, folder, _run_dir(spark, "reference"))
 
