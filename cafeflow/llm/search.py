@@ -2,11 +2,12 @@
 
 Integer vectors get one more coordinate that lifts them onto a sphere, where a
 larger inner product with a query means a smaller distance. Routing vectors
-divide the space into nodes, and each node into pages of vectors at similar
-distance from its routing vector. A page keeps its range of those distances
-and the distance of each member, so the triangle inequality rules out pages and
-members without computing their distance. Queries visit the most promising page
-first; only pages that may hold something better are visited after it.
+divide the space into nodes, each node into shelves of bounded size, and each
+shelf into pages of vectors at similar distance from the routing vector. Shelves
+and pages keep their range of those distances, and members their own, so the
+triangle inequality rules them out without computing a distance. Queries visit
+the most promising page first, and after it only what may hold something better.
+A query travels once to each shelf it visits, not to each page.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def _gap():
+    """Least distance from a query to a vector whose distance from the routing vector is in a range."""
+    return F.greatest(F.lit(0.0), F.col("low") - F.col("distance"), F.col("distance") - F.col("high"))
+
+
 @dataclass
 class Routes:
     """Routing vectors on the sphere whose squared radius is ``norm``."""
@@ -84,40 +90,40 @@ class Tree:
         rings = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.percentile_approx("parent", steps, 1000).alias("bounds"))
         wanted = F.ceil(F.col("size") / PAGE_ROWS)
         ring = F.floor(F.size(F.filter("bounds", lambda b: b < F.col("parent"))) * F.least(wanted, F.lit(ROUTES)) / ROUTES)
-        # Equal distances share a ring, so a ring is also dealt out by hash where a node has many pages.
-        part = F.pmod(F.xxhash64("vec_id"), F.greatest(F.lit(1), F.ceil(wanted / ROUTES)))
-        page_schema = pa.schema([("node", pa.int32()), ("page", pa.int64()), ("low", pa.float64()), ("high", pa.float64()),
+        # A node with many pages is dealt out to shelves by hash, so that equal distances do not fill one of them.
+        shelf = F.pmod(F.xxhash64("vec_id"), F.greatest(F.lit(1), F.ceil(wanted / ROUTES)))
+        page_schema = pa.schema([("node", pa.int32()), ("shelf", pa.int64()), ("page", pa.int64()), ("low", pa.float64()), ("high", pa.float64()),
                                  ("ids", pa.binary()), ("parents", pa.binary()), ("vectors", pa.binary())])
 
         def build(table: pa.Table):
             for lo in range(0, table.num_rows, PAGE_ROWS):  # copies of one vector may overfill a page
                 rows = table.slice(lo, PAGE_ROWS)
                 parent = rows.column("parent").to_numpy()
-                yield (rows.column("node")[0].as_py(), (rows.column("page")[0].as_py() << 20) + lo // PAGE_ROWS, parent.min(), parent.max(),
+                yield (rows.column("node")[0].as_py(), rows.column("shelf")[0].as_py(), (rows.column("ring")[0].as_py() << 40) + lo // PAGE_ROWS, parent.min(), parent.max(),
                        rows.column("vec_id").to_numpy().astype("<i8").tobytes(), parent.astype("<f8").tobytes(),
                        b"".join(rows.column("packed").to_pylist()))
 
-        return (members.join(rings, "node").withColumn("page", F.xxhash64(ring, part) % (1 << 42))
-                .select("node", "page", "parent", "vec_id", "packed").groupBy("node", "page")
+        return (members.join(rings, "node").select("node", shelf.cast("long").alias("shelf"), ring.cast("long").alias("ring"), "parent", "vec_id", "packed")
+                .groupBy("node", "shelf", "ring")
                 .applyInArrow(lambda t: pa.Table.from_batches([as_batch(page_schema, *zip(*build(t)))]),
-                              "node int, page long, low double, high double, ids binary, parents binary, vectors binary"))
+                              "node int, shelf long, page long, low double, high double, ids binary, parents binary, vectors binary"))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` best rows (``query_id``, ``vec_id``, ``score``) of each row (``vec_id``, ``packed``) of ``queries``."""
         blocks = -(-queries.count() // QUERY_BLOCK) or 1
-        found = saved(self._visit(self._candidates(queries.withColumn("reach", F.lit(float("inf"))), first=True), k, blocks))
+        found = saved(self._visit(self._nearest_page(queries.withColumn("reach", F.lit(float("inf")))), ["node", "shelf", "page"], k, blocks))
         reached = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.sort_array(F.collect_list("score"), False).alias("scores"))
         # The k-th best score so far bounds the distance at which anything better can lie.
         square = F.lit(self.routes.norm) + F.col("square") - 2.0 * F.try_element_at("scores", F.lit(k))
         radius = F.when(square.isNotNull(), F.sqrt(F.greatest(F.lit(0.0), square)))
         bounded = (queries.join(reached, "vec_id", "left")
                    .select(*queries.columns, F.coalesce(radius * (1 + SLACK) + SLACK, F.lit(float("inf"))).alias("reach")))
-        rest = self._visit(self._candidates(bounded, first=False), k, blocks)
+        rest = self._visit(self._shelves_within_reach(bounded), ["node", "shelf"], k, blocks)
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.union(rest).distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
 
-    def _candidates(self, queries: DataFrame, first: bool) -> DataFrame:
-        """Queries and the pages to visit: the nearest page only, or all pages within reach."""
+    def _routed(self, queries: DataFrame, nodes: int) -> DataFrame:
+        """Queries with their distance to the routing vectors of the nearest ``nodes`` nodes."""
         schema = pa.schema([("node", pa.int32()), ("distance", pa.float64()), ("query_id", pa.int64()), ("reach", pa.float64()), ("query", pa.binary())])
 
         routes = self.routes
@@ -127,20 +133,28 @@ class Tree:
                 if batch.num_rows:
                     x = _matrix(batch.column("packed").to_pylist())
                     d = routes.distances(np.column_stack([x, np.zeros(len(x))]))
-                    n = d.shape[1]
-                    yield as_batch(schema, np.tile(np.arange(n, dtype=np.int32), len(x)), d.ravel(), np.repeat(batch.column("vec_id").to_numpy(), n),
-                                   np.repeat(batch.column("reach").to_numpy(), n), [p for p in batch.column("packed").to_pylist() for _ in range(n)])
-
-        routed = queries.select("vec_id", "reach", "packed").mapInArrow(route, "node int, distance double, query_id long, reach double, query binary")
-        nearest = F.greatest(F.lit(0.0), F.col("low") - F.col("distance"), F.col("distance") - F.col("high"))
-        pairs = routed.join(self.pages.select("node", "page", "low", "high"), "node").withColumn("nearest", nearest)
-        if not first:
-            return pairs.filter(F.col("nearest") <= F.col("reach")).drop("low", "high", "nearest")
-        order = F.struct("nearest", "distance", "node", "page")
-        return (pairs.groupBy("query_id", "reach", "query").agg(F.min(order).alias("best"))
-                .select("best.node", "best.page", "best.distance", "query_id", "reach", "query"))
-
-    def _visit(self, pairs: DataFrame, k: int, blocks: int) -> DataFrame:
+                    near = np.argsort(d, axis=1, kind="stable")[:, :nodes]
+                    n = near.shape[1]
+                    yield as_batch(schema, near.ravel().astype(np.int32), np.take_along_axis(d, near, 1).ravel(),
+                                   np.repeat(batch.column("vec_id").to_numpy(), n), np.repeat(batch.column("reach").to_numpy(), n),
+                                   [p for p in batch.column("packed").to_pylist() for _ in range(n)])
+
+        return queries.select("vec_id", "reach", "packed").mapInArrow(route, "node int, distance double, query_id long, reach double, query binary")
+
+    def _nearest_page(self, queries: DataFrame) -> DataFrame:
+        """Queries and the most promising page of their nearest node."""
+        order = F.struct(_gap().alias("gap"), "shelf", "page")
+        return (self._routed(queries, 1).join(self.pages.select("node", "shelf", "page", "low", "high"), "node")
+                .groupBy("node", "distance", "query_id", "reach", "query").agg(F.min(order).alias("best"))
+                .select("node", "best.shelf", "best.page", "distance", "query_id", "reach", "query"))
+
+    def _shelves_within_reach(self, queries: DataFrame) -> DataFrame:
+        """Queries and all shelves that may hold a vector within their reach."""
+        shelves = self.pages.groupBy("node", "shelf").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        return self._routed(queries, ROUTES).join(shelves, "node").filter(_gap() <= F.col("reach")).drop("low", "high")
+
+    def _visit(self, pairs: DataFrame, place: list[str], k: int, blocks: int) -> DataFrame:
+        """The ``k`` best rows of every page at the ``place`` of a query, as far as they are within its reach."""
         schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
         def scan(batches):
@@ -160,10 +174,10 @@ class Tree:
                         at = at[np.lexsort((ids[use][at], -mine[at]))[:k]]
                         yield as_batch(schema, np.full(len(at), q["query_id"]), ids[use][at], mine[at])
 
-        # Queries meet a page in blocks of bounded size.
-        blocks = (pairs.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).groupBy("node", "page", "block")
+        # Queries meet the pages in blocks of bounded size.
+        blocks = (pairs.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))).groupBy(*place, "block")
                   .agg(F.collect_list(F.struct("query_id", "distance", "reach", "query")).alias("asked")))
-        return (blocks.join(self.pages.select("node", "page", "ids", "parents", "vectors"), ["node", "page"])
+        return (blocks.join(self.pages.select("node", "shelf", "page", "ids", "parents", "vectors"), place)
                 .select("ids", "parents", "vectors", "asked").mapInArrow(scan, "query_id long, vec_id long, score long"))
 
 

@@ -162,7 +162,10 @@ def test_archives_give_back_pages_whatever_they_hold(spark, tmp_path):
     assert sorted(map(tuple, warc.read_archives(spark, folder).collect()), key=str) == sorted(want, key=str)
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("page_rows", [2048, 1])
+def test_search_equals_brute_force(spark, monkeypatch, page_rows):
+    monkeypatch.setattr(search, "PAGE_ROWS", page_rows)  # one row a page gives nodes with several shelves
+    monkeypatch.setattr(search, "ROUTES", 64 if page_rows > 1 else 4)
     rng = np.random.default_rng(9)
     x = rng.standard_normal((700, 16)).round(1)  # rounded, so that scores tie
     x[5:40] = x[4]
