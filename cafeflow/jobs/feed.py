@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,19 +72,19 @@ def ingest_order_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = feed.sparkSession
     parsed = parse_feed(feed)
-    valid_lines(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "order_lines"))
-    quarantined_lines(parsed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    valid_lines(parsed).write.parquet(os.path.join(out_dir, "order_lines"))
+    quarantined_lines(parsed).write.parquet(os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "order_lines"))
 
 
 # --- Upsert store -------------------------------------------------------------------------------
-# The stored order line table lies in folders ``<store>/versions/v=NNNNNNNN/block=K``,
+# The stored order line table lies in folders ``<store>/versions/<write>/block=K``,
 # one for each block of row_ids a version changed. A version counts once its
 # commit record (``<store>/commits/NNNNNNNN.json``) is written, after its data;
-# the record names the version that holds each block and the last line applied
-# of each export file. A merge rewrites the blocks it touches and leaves the
-# others where they are. A stopped run leaves at most an uncommitted version,
-# which the next run overwrites. Each stored row remembers the export line it
+# the record names the write that holds each block and the last line applied
+# of each export file. A merge writes the blocks it touches anew and leaves the
+# others where they are. Every write has a folder of its own, so what a stopped
+# run left is never read and never in the way. Each stored row remembers the export line it
 # came from (``src_file``, ``src_line``; null for rows of the initial load) so
 # that "the latest export wins" holds whatever order files are merged in.
 
@@ -132,8 +133,8 @@ def _write_commit(spark: SparkSession, store: str, record: dict) -> None:
         stream.close()
 
 
-def _version_path(store: str, version: int) -> str:
-    return os.path.join(store, "versions", f"v={version:08d}")
+def _new_write(version: int) -> str:
+    return f"v={version:08d}-{uuid.uuid4().hex[:12]}"
 
 
 def _block() -> Column:
@@ -145,25 +146,26 @@ def current_version(spark: SparkSession, store: str) -> int:
     return commits[-1]["version"] if commits else 0
 
 
-def _blocks(spark: SparkSession, store: str) -> dict[int, int]:
-    """The version that holds each block."""
+def _blocks(spark: SparkSession, store: str) -> dict[str, str]:
+    """The write that holds each block."""
     commits = _list_commits(spark, store)
-    return {int(block): version for block, version in commits[-1]["blocks"].items()} if commits else {}
+    return commits[-1]["blocks"] if commits else {}
 
 
-def _read_blocks(spark: SparkSession, store: str, blocks: dict[int, int]) -> DataFrame:
-    paths = [f"{_version_path(store, version)}/block={block}" for block, version in blocks.items()]
+def _read_blocks(spark: SparkSession, store: str, blocks: dict[str, str]) -> DataFrame:
+    paths = [os.path.join(store, "versions", write, f"block={block}") for block, write in blocks.items()]
     return spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STORED_SCHEMA)
 
 
-def _write_version(rows: DataFrame, store: str, version: int, touched: list[int]) -> dict[str, int]:
-    rows.withColumn("block", _block()).repartition("block", F.pmod("row_id", F.lit(WRITERS))).write.mode("overwrite").partitionBy(
-        "block").parquet(_version_path(store, version))
-    return {str(block): version for block in touched}
+def _write_version(rows: DataFrame, store: str, version: int, touched: list[str]) -> dict[str, str]:
+    write = _new_write(version)
+    (rows.withColumn("block", _block()).repartition("block", F.pmod("row_id", F.lit(WRITERS)))
+     .write.partitionBy("block").parquet(os.path.join(store, "versions", write)))
+    return {block: write for block in touched}
 
 
-def _touched(rows: DataFrame) -> list[int]:
-    return [r[0] for r in rows.select(_block()).distinct().collect()]  # one number for each block
+def _touched(rows: DataFrame) -> list[str]:
+    return [str(r[0]) for r in rows.select(_block()).distinct().collect()]  # one number for each block
 
 
 def stored_table(spark: SparkSession, store: str) -> DataFrame:
@@ -176,7 +178,7 @@ def changed_blocks(spark: SparkSession, store: str, before: int, after: int) ->
     held = {c["version"]: c["blocks"] for c in _list_commits(spark, store)}
     old, new = held[before], held[after]
     changed = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
-    return tuple(_read_blocks(spark, store, {int(b): v for b, v in blocks.items() if b in changed}) for blocks in (old, new))
+    return tuple(_read_blocks(spark, store, {b: w for b, w in blocks.items() if b in changed}) for blocks in (old, new))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -216,10 +218,9 @@ def upsert_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def commit_upsert(spark: SparkSession, store: str, incoming: DataFrame, files: dict[str, int], extra: dict | None = None) -> int:
     """Write and commit a version with the blocks that ``incoming`` changes. Returns the version."""
     version, held, touched = current_version(spark, store) + 1, _blocks(spark, store), _touched(incoming)
-    current = _read_blocks(spark, store, {b: v for b, v in held.items() if b in touched})
+    current = _read_blocks(spark, store, {b: w for b, w in held.items() if b in touched})
     moved = _write_version(upsert_lines(current, incoming), store, version, touched)
-    blocks = {str(b): v for b, v in held.items()} | moved
-    _write_commit(spark, store, {"version": version, "files": files, "blocks": blocks, **(extra or {})})
+    _write_commit(spark, store, {"version": version, "files": files, "blocks": held | moved, **(extra or {})})
     return version
 
 
@@ -237,7 +238,7 @@ def merge_order_feed(order_lines: DataFrame, feed: DataFrame, store: str) -> Dat
 
     A commit keeps the last line of each export file it applied, so lines that
     reach a file later are merged by the next run. Invalid lines go to
-    ``store/quarantine/v=N``. Rerunning, or resuming after a stop, gives the same table.
+    a folder of ``store/quarantine`` that the commit names. Rerunning, or resuming after a stop, gives the same table.
     """
     spark = feed.sparkSession
     init_store(order_lines, store)
@@ -247,9 +248,9 @@ def merge_order_feed(order_lines: DataFrame, feed: DataFrame, store: str) -> Dat
     files = {r.file_name: r.last for r in todo.groupBy("file_name").agg(F.max("line_no").alias("last")).collect()}
     if files:
         parsed = parse_feed(todo)
-        version = current_version(spark, store) + 1
-        quarantined_lines(parsed).write.mode("overwrite").parquet(os.path.join(store, "quarantine", f"v={version:08d}"))
-        commit_upsert(spark, store, valid_lines(parsed), files)
+        write = _new_write(current_version(spark, store) + 1)
+        quarantined_lines(parsed).write.parquet(os.path.join(store, "quarantine", write))
+        commit_upsert(spark, store, valid_lines(parsed), files, {"quarantine": write})
     return read_store(spark, store)
 
 

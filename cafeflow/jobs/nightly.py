@@ -5,11 +5,13 @@
    shuffle happens once, and the reports' lineage starts at the snapshot.
 2. Each report is written to ``<out>/reports/<name>``. Spark writes a
    ``_SUCCESS`` marker last; a report whose marker exists is skipped when the
-   run is restarted, and a half-written one is overwritten.
+   run is restarted. A folder that a stopped run left half written stays as it
+   is, and the report goes to ``<name>-2`` beside it.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 
 from cafeflow.plans import reports
 from cafeflow.plans.model import distinct_lines
-from cafeflow.sources.tables import REFERENCE_TABLES, read_table, table_path
+from cafeflow.sources.tables import REFERENCE_TABLES, exists, read_table, table_path
 
 NIGHTLY_REPORTS = (
     "best_sellers", "revenue_share", "busiest_hours", "top_category", "daypart_counts", "daypart_counts_wide",
@@ -38,36 +40,43 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def take_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str) -> None:
-    """Copy the inputs into ``snapshot_dir`` unless a complete copy is already there."""
-    lines_path = table_path(snapshot_dir, "order_lines")
-    if not _done(spark, lines_path):
-        distinct_lines(read_table(spark, source_dir, "order_lines")).write.mode("overwrite").parquet(lines_path)
-    for name in REFERENCE_TABLES:
-        path = table_path(snapshot_dir, name)
-        if not _done(spark, path):
-            read_table(spark, source_dir, name).write.mode("overwrite").parquet(path)
+def _place(spark: SparkSession, path: str, last: str = "") -> tuple[str, bool]:
+    """Folder for ``path`` and whether it is complete: the first of path, path-2, ... that is not half written.
+
+    ``last`` names the part of the folder that is written last.
+    """
+    for number in itertools.count(1):
+        folder = path if number == 1 else f"{path}-{number}"
+        if _done(spark, os.path.join(folder, last)):
+            return folder, True
+        if not exists(spark, folder):
+            return folder, False
+
+
+def take_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str) -> str:
+    """Copy the inputs into ``snapshot_dir`` unless a complete copy is already there; returns its folder."""
+    folder, done = _place(spark, snapshot_dir, table_path("", "order_lines"))
+    if not done:
+        for name in REFERENCE_TABLES:
+            read_table(spark, source_dir, name).write.parquet(table_path(folder, name))
+        distinct_lines(read_table(spark, source_dir, "order_lines")).write.parquet(table_path(folder, "order_lines"))
+    return folder
 
 
 def run_nightly(spark: SparkSession, source_dir: str, out_dir: str, names=NIGHTLY_REPORTS,
                 parallelism: int = 4) -> DataFrame:
     """Run the report set; returns one row per report with its status, row count and folder."""
-    snapshot = os.path.join(out_dir, "snapshot")
-    take_snapshot(spark, source_dir, snapshot)
+    snapshot = take_snapshot(spark, source_dir, os.path.join(out_dir, "snapshot"))
 
     def run_one(name: str):
-        path = os.path.join(out_dir, "reports", name)
-        status = "kept"
+        path, done = _place(spark, os.path.join(out_dir, "reports", name))
         try:
-            if not _done(spark, path):
-                getattr(reports, name)(spark, snapshot).write.mode("overwrite").parquet(path)
-                status = "written"
-            return (name, status, spark.read.parquet(path).count(), path)
+            if not done:
+                getattr(reports, name)(spark, snapshot).write.parquet(path)
+            return (name, "kept" if done else "written", spark.read.parquet(path).count(), path)
         except Exception as error:  # the other reports still count, and the next run tries this one again
             return (name, f"failed: {type(error).__name__}", None, path)
 

@@ -38,7 +38,7 @@ def load_reference_tables(spark: SparkSession, source_dir: str, out_dir: str, ta
     reports = []
     for name in tables:
         df = read_table(spark, source_dir, name)
-        typed_table(name, df).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        typed_table(name, df).write.parquet(os.path.join(out_dir, name))
         reports.append(key_checks(name, spark.read.parquet(os.path.join(out_dir, name))))
     out = reports[0]
     for r in reports[1:]:
@@ -48,5 +48,5 @@ def load_reference_tables(spark: SparkSession, source_dir: str, out_dir: str, ta
 
 def retype_rota_dates(rota: DataFrame, out_path: str) -> DataFrame:
     """Write the rota with ``date`` as DATE (unparseable values become null) to a new table."""
-    rota_dates(rota).select("row_id", "rota_id", "date", "shift_id", "staff_id").write.mode("overwrite").parquet(out_path)
+    rota_dates(rota).select("row_id", "rota_id", "date", "shift_id", "staff_id").write.parquet(out_path)
     return rota.sparkSession.read.parquet(out_path)

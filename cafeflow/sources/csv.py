@@ -32,6 +32,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def csv_to_parquet(spark: SparkSession, path: str, name: str, out_path: str) -> DataFrame:
-    """Convert a CSV export to a typed Parquet table (columnar, for the analyses)."""
-    read_csv_table(spark, path, name).write.mode("overwrite").parquet(out_path)
+    """Convert a CSV export to a new typed Parquet table (columnar, for the analyses)."""
+    read_csv_table(spark, path, name).write.parquet(out_path)
     return spark.read.parquet(out_path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cafeflow.plans.model import one_per_key
+from cafeflow.sources.tables import exists
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -19,12 +20,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All batch outputs under ``root`` (with a ``batch`` column), optionally only batches < ``before``."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])

@@ -104,6 +104,7 @@ def test_a_merge_rewrites_only_the_row_ids_it_touches(spark, monkeypatch):
     base = make_df(spark, "order_lines", [(i, "O", T(2024, 11, 3, 8), "It001", 1, "Bo", "in") for i in range(40)])
     store = os.path.join(tempfile.mkdtemp(), "store")
     feed.merge_order_feed(base, raw_feed(spark), store)  # changes row 1 and 10 and 15
-    assert sorted(os.listdir(os.path.join(store, "versions", "v=00000001"))) == ["._SUCCESS.crc", "_SUCCESS", "block=0", "block=1"]
+    merged = max(os.listdir(os.path.join(store, "versions")))
+    assert merged.startswith("v=00000001") and {"block=0", "block=1"} == {f for f in os.listdir(os.path.join(store, "versions", merged)) if "_" not in f}
     rows = {r.row_id: r.quantity for r in feed.read_store(spark, store).collect()}
     assert len(rows) == 40 and (rows[1], rows[10], rows[30]) == (7, 3, 1)

@@ -3,9 +3,12 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from cafeflow.jobs import nightly, reference_tables
+from cafeflow.sources.tables import read_table
 
 
 def test_reference_loads_are_typed_and_checked(spark, data_root):
@@ -29,4 +32,17 @@ def test_nightly_run_resumes_without_recomputing(spark, data_root):
     os.remove(os.path.join(out, "reports", "weekly_hours", "_SUCCESS"))
     second = {r.report: r for r in nightly.run_nightly(spark, src, out, names=names).collect()}
     assert second["best_sellers"].status == "kept" and second["weekly_hours"].status == "written"
+    assert second["weekly_hours"].path == first["weekly_hours"].path + "-2"
     assert {k: v.rows for k, v in second.items()} == {k: v.rows for k, v in first.items()}
+    # So does a stop in the middle of the snapshot.
+    os.remove(os.path.join(out, "snapshot", "order_lines.parquet", "_SUCCESS"))
+    assert nightly.take_snapshot(spark, src, os.path.join(out, "snapshot")).endswith("snapshot-2")
+
+
+def test_loads_leave_existing_tables_alone(spark, data_root, tmp_path):
+    rota = read_table(spark, os.path.join(data_root, "sf0.001"), "rota")
+    kept = str(tmp_path / "mine")
+    rota.limit(1).write.parquet(kept)
+    with pytest.raises(AnalysisException):
+        reference_tables.retype_rota_dates(rota, kept)
+    assert spark.read.parquet(kept).count() == 1
