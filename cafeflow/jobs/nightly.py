@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cafeflow.plans import reports
 from cafeflow.plans.model import distinct_lines
-from cafeflow.sources.tables import REFERENCE_TABLES, exists, read_table, table_path
+from cafeflow.sources.tables import REFERENCE_TABLES, Tables, exists, read_table, table_path
 
 NIGHTLY_REPORTS = (
     "best_sellers", "revenue_share", "busiest_hours", "top_category", "daypart_counts", "daypart_counts_wide",
@@ -69,7 +69,7 @@ def take_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str) -> st
 def run_nightly(spark: SparkSession, source_dir: str, out_dir: str, names=NIGHTLY_REPORTS,
                 parallelism: int = 4) -> DataFrame:
     """Run the report set; returns one row per report with its status, row count and folder."""
-    snapshot = take_snapshot(spark, source_dir, os.path.join(out_dir, "snapshot"))
+    snapshot = Tables(spark, take_snapshot(spark, source_dir, os.path.join(out_dir, "snapshot")), distinct_lines=True)
 
     def run_one(name: str):
         path, done = _place(spark, os.path.join(out_dir, "reports", name))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import attach_scalars, time_of_day_seconds, time_text_seconds
+from cafeflow.sources.tables import UNIQUE
 
 LINE_COLUMNS = ("row_id", "order_id", "created_at", "item_id", "quantity", "cust_name", "in_or_out")
 
@@ -31,8 +32,10 @@ def one_per_key(df: DataFrame, key: str = "row_id") -> DataFrame:
 
     Written as a grouped ``any_value`` rather than ``dropDuplicates`` so that
     Catalyst prunes the columns no later step uses: only the key and the
-    needed columns are shuffled.
+    needed columns are shuffled. A column marked ``UNIQUE`` needs no work.
     """
+    if df.schema[key].metadata.get(UNIQUE):
+        return df
     others = [c for c in df.columns if c != key]
     return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
 

@@ -2,7 +2,8 @@
 
 Each function reads the tables it needs (``<folder>/<table>.parquet``) with
 their declared schemas and returns the lazy result of one analysis with its
-default parameters. Keyword arguments pass through to the analysis.
+default parameters. Keyword arguments pass through to the analysis. ``folder``
+can also be a ``Tables`` object.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from cafeflow.session import checkpoint_root
 from cafeflow.sources.tables import Tables
 
 
-def _t(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)
+def _t(spark: SparkSession, folder: str | Tables) -> Tables:
+    return folder if isinstance(folder, Tables) else Tables(spark, folder)
 
 
 # Sales

@@ -95,17 +95,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Column metadata that says no value occurs twice.
+UNIQUE = "unique"
+
+
 class Tables:
-    """Lazy accessors for the tables of one folder: ``Tables(spark, f).order_lines``."""
+    """Lazy accessors for the tables of one folder: ``Tables(spark, f).order_lines``.
+
+    ``distinct_lines`` states that the folder holds each order line once, which
+    saves every report the shuffle that drops copies.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, distinct_lines: bool = False):
         self.spark = spark
         self.folder = folder
+        self.distinct_lines = distinct_lines
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            table = read_table(self.spark, self.folder, name)
+            self._cache[name] = table.withMetadata("row_id", {UNIQUE: True}) if name == "order_lines" and self.distinct_lines else table
         return self._cache[name]

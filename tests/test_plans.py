@@ -55,3 +55,12 @@ def test_orders_and_lines_never_meet_the_rota(spark, data_root):
 def test_reports_of_names_do_not_shuffle_by_row_id(spark, data_root, name):
     plan = plan_text(getattr(reports, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "order_lines.parquet" in plan and "row_id" not in plan
+
+
+@pytest.mark.parametrize("name", ["best_sellers", "daypart_counts", "customer_rfm", "item_chains", "shift_revenue", "top_item_by_daypart"])
+def test_reports_over_distinct_lines_do_not_shuffle_by_row_id(spark, data_root, name):
+    from cafeflow.sources.tables import Tables
+    folder = os.path.join(data_root, "sf0.001")
+    plan = plan_text(getattr(reports, name)(spark, Tables(spark, folder, distinct_lines=True)))
+    assert "order_lines.parquet" in plan and "hashpartitioning(row_id" not in plan
+    assert "hashpartitioning(row_id" in plan_text(getattr(reports, name)(spark, folder))
