@@ -15,6 +15,9 @@ COUNT_BANDS = (("Morning", 5, 10), ("Afternoon", 12, 15), ("Evening", 17, 19))
 # Dayparts of the top-item report: (label, first hour, last hour), inclusive.
 ITEM_BANDS = (("Morning", 5, 11), ("Afternoon", 12, 16), ("Evening", 17, 20))
 
+# All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,7 +46,7 @@ def exact_average(total: Column, count: Column) -> Column:
 
 def stripped(c: str | Column) -> Column:
     """Text without surrounding white space of any kind; null when nothing is left."""
-    return F.nullif(F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", ""), F.lit(""))
+    return F.nullif(F.btrim(as_col(c), F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def hour_start(ts: str | Column) -> Column:

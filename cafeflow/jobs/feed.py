@@ -20,7 +20,6 @@ from cafeflow.sources.tables import SCHEMAS
 
 FIELDS = LINE_COLUMNS
 _INT = r"^-?[0-9]+$"
-# Seconds end at 59: building a timestamp would carry 60 into the next minute.
 _TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
@@ -35,10 +34,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     for c in FIELDS:
         empty = empty & F.col(c).isNull()
     body = trimmed.filter(~(F.coalesce(F.col("row_id") == "row_id", F.lit(False)) | empty))
-    # Calendar fields are checked by building the timestamp from its parts, which
-    # does not depend on the session time zone and rejects dates like 30 February.
-    parts = F.split(F.col("created_at"), "[-: T]")
-    stamp = F.try_make_timestamp_ntz(*[parts.getItem(i).cast("int") for i in range(6)])
+    # The cast does not depend on the session time zone and rejects dates like 30 February.
+    stamp = F.col("created_at").try_cast("timestamp_ntz")
     typed = (body
              .withColumn("row_id_t", F.when(F.col("row_id").rlike(_INT), F.col("row_id").try_cast("bigint")))
              .withColumn("created_at_t", F.when(F.col("created_at").rlike(_TS), stamp))
