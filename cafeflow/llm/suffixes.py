@@ -130,18 +130,20 @@ def covered_spans(text: bytes, doc: np.ndarray, key: np.ndarray, start: np.ndarr
     if not len(at):
         return tuple(np.empty(0, np.int64) for _ in range(4))
     groups = np.cumsum(sizes) - sizes
-    lowest = np.repeat(np.minimum.reduceat(at, groups), sizes)
+    model = np.repeat(at[groups], sizes)
     equal = np.ones(len(at), bool)
     for shift in [*range(0, length - 8, 8), length - 8]:
-        equal &= words[at + shift] == words[lowest + shift]
-    owner, low = np.searchsorted(first, at, "right") - 1, np.searchsorted(first, lowest, "right") - 1
-    place, low_place = start[owner] + at - first[owner], start[low] + lowest - first[low]
-    covered = equal & ((doc[owner] > doc[low]) | (place > low_place))
+        equal &= words[at + shift] == words[model + shift]
+    owner = np.searchsorted(first, at, "right") - 1
+    place = start[owner] + at - first[owner]
+    # Stretches come in any order, so the earliest string is looked up by document and place.
+    later = doc[owner] > np.repeat(np.minimum.reduceat(doc[owner], groups), sizes)
+    covered = later | (place > np.repeat(np.minimum.reduceat(np.where(later, np.iinfo(np.int64).max, place), groups), sizes))
     if not equal.all():  # different strings with one hash: settle their groups by the strings themselves
         group = np.repeat(np.arange(len(sizes)), sizes)
         for g in np.unique(group[~equal]):
             seen = {}
-            for i in sorted(np.flatnonzero(group == g), key=lambda i: at[i]):
+            for i in sorted(np.flatnonzero(group == g), key=lambda i: (doc[owner[i]], place[i])):
                 here = (doc[owner[i]], place[i])
                 covered[i] = seen.setdefault(text[at[i]:at[i] + length], here) < here
     at = np.sort(at[covered])

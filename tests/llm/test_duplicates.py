@@ -94,6 +94,28 @@ def test_repeated_passages_match_brute_force(spark, seed):
     assert sorted(map(tuple, got)) == covered(rows, 100)
 
 
+def test_the_earliest_copy_stays_whatever_order_documents_come_in(spark):
+    rng = random.Random(6)
+    passages = ["".join(rng.choices("ab cde", k=rng.randint(120, 400))) for _ in range(12)]
+    rows = [(i, "".join("".join(rng.choices("xyz ", k=rng.randint(1, 300))) + rng.choice(passages) for _ in range(rng.randint(1, 4)))) for i in range(80, 0, -1)]
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")  # several slices in each of the partitions
+    try:
+        df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+        got = suffixes.remove_repeats(df).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert sorted(map(tuple, got)) == covered(rows, 100)
+
+
+def test_the_earliest_of_strings_with_one_hash_stays(monkeypatch):
+    monkeypatch.setattr(suffixes, "_string_hash", lambda words, at, length: np.zeros(len(at), np.uint64))
+    one, other = b"a1b2c3d4" * 13, b"z9y8x7w6" * 13
+    doc, start, size = np.array([50, 7, 5, 9]), np.array([0, 300, 300, 0]), np.full(4, 100)
+    spans = suffixes.covered_spans(b"".join(t[:100] for t in (one, other, one, other)), doc, doc, start, size, 100)
+    assert sorted(zip(*(x.tolist() for x in spans))) == [(9, 9, 0, 100), (50, 50, 0, 100)]
+
+
 def test_difference_cover_has_every_difference():
     cover = suffixes.COVER.tolist()
     assert {(a - b) % suffixes.PERIOD for a in cover for b in cover} == set(range(suffixes.PERIOD))
