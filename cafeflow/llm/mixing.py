@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from cafeflow.llm.common import saved
 
 SLOTS = 4096
-# A domain with a smaller share of all tokens counts as absent: no rates could fill it but by emptying others.
+# Below this share of all tokens, a domain whose target no document reaches is left out: trying would only empty others.
 LEAST_SHARE = 0.005
+# Labelled rows of a domain that are used at least, so that rare ones are learned too.
+LEAST_ROWS = 1000
 
 
 def _slots(text: str) -> Column:
@@ -31,12 +33,16 @@ def fit_domains(labelled: DataFrame, domains: list[str], max_rows: int = 20_000)
     """Log odds of each domain against the first: the prior, then one number for each word slot.
 
     ``labelled`` has ``text`` and ``domain``; about ``max_rows`` rows, chosen by
-    a hash of the text, are used. Rows without text or of other domains are left out.
+    a hash of the text, are used, and more where a domain is rare. Rows without
+    text or of other domains are left out. A domain without rows has a prior of minus infinity.
     """
     rows = labelled.filter(F.col("domain").isin(domains) & F.col("text").isNotNull()).select("text", "domain")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
     tally = [F.count_if(F.col("domain") == d) for d in domains]
+    known = list(rows.agg(*tally).first())
+    used = F.lit(0.0)
+    for d, n in zip(domains, known):
+        used = F.when(F.col("domain") == d, min(1.0, max(max_rows / max(1, sum(known)), LEAST_ROWS / max(1, n)))).otherwise(used)
+    rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < used * 1_000_003)
     # Words count once a document, so that one long text does not outweigh the others.
     held = rows.select("domain", F.explode(F.array_distinct(_slots("text"))).alias("slot")).groupBy("slot").agg(*tally)
     sizes = list(rows.agg(*tally).first())
@@ -48,19 +54,20 @@ def fit_domains(labelled: DataFrame, domains: list[str], max_rows: int = 20_000)
         return math.log((n[i] + usual) / (sizes[i] + 1)) - math.log((n[0] + usual) / (sizes[0] + 1))
 
     none = (0,) * len(domains)
-    return [[math.log((sizes[i] + 0.5) / (sizes[0] + 0.5)), *(odds(counts.get(s, none), i) if s in counts else 0.0 for s in range(SLOTS))]
+    return [[math.log((known[i] + 0.5) / (known[0] + 0.5)) if known[i] else -math.inf, *(odds(counts.get(s, none), i) if s in counts else 0.0 for s in range(SLOTS))]
             for i in range(len(domains))]
 
 
 def posteriors(slots: str, odds: list[list[float]]) -> Column:
-    """Probability of each domain given the distinct word slots of a document."""
+    """Probability of each domain given the distinct word slots of a document; zero for domains that nothing taught."""
     def total(prior: float, *weights: float) -> Column:
         # One text constant, which Spark folds into an array once, is much quicker to plan than thousands of numbers.
         table = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
         return F.aggregate(slots, F.lit(prior), lambda acc, s: acc + F.get(table, s))
 
-    scores = F.array(F.lit(0.0), *[total(*of_domain) for of_domain in odds[1:]])
-    return F.transform(scores, lambda x: 1 / F.aggregate(scores, F.lit(0.0), lambda acc, y: acc + F.exp(F.least(y - x, F.lit(500.0)))))
+    scores = F.array(*[total(*of_domain) if i and of_domain[0] > -math.inf else F.lit(of_domain[0]) for i, of_domain in enumerate(odds)])
+    return F.transform(scores, lambda x: F.when(x == -math.inf, 0.0).otherwise(
+        1 / F.aggregate(scores, F.lit(0.0), lambda acc, y: acc + F.exp(F.least(y - x, F.lit(500.0))))))
 
 
 def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance: float = 1e-4) -> DataFrame:
@@ -69,7 +76,8 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance:
     Minimises the squared gap between expected and target tokens by domain over
     rates of zero or more, starting from one. The total is one percent above the
     smallest at which no domain with a positive target has to lose tokens.
-    Absent domains are left out and their targets shared among the others.
+    Domains without tokens, and rare ones whose target is above their share of
+    every document, are left out and their targets shared among the others.
     Stops when all gaps are below ``tolerance`` of the total, or after ``steps`` steps.
     """
     k = len(targets)
@@ -86,9 +94,9 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance:
 
     # A domain's step: its overlaps with all domains bound the curvature in its direction.
     overlap = [F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i] * F.col("shares")[j]), F.lit(0.0)) for i in range(k) for j in range(k)]
-    now = totals(*overlap)
+    now = totals(*overlap, *[F.coalesce(F.max(F.col("shares")[i]), F.lit(0.0)) for i in range(k)])
     curve = [sum(now[k + i * k:k + (i + 1) * k]) for i in range(k)]
-    held = [n > LEAST_SHARE * sum(now[:k]) for n in now[:k]]
+    held = [n > 0 and (n > LEAST_SHARE * sum(now[:k]) or most >= t / (sum(targets) or 1.0)) for n, most, t in zip(now, now[-k:], targets)]
     weight = sum(t for t, h in zip(targets, held) if h) or 1.0
     size = 1.01 * max([n * weight / t for n, t, h in zip(now, targets, held) if h and t > 0] or [0.0])
     for _ in range(steps):

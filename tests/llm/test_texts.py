@@ -145,6 +145,26 @@ def test_mix_meets_targets_and_repeats_documents(spark):
     assert "Python" not in got._jdf.queryExecution().toString() and "Arrow" not in got._jdf.queryExecution().toString()
 
 
+def test_mix_repeats_a_rare_domain_up_to_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAST_ROWS", 8)
+    rng = random.Random(9)
+    rows = [(i, made_up(rng, GERMAN if i % 300 == 0 else ENGLISH, 50), "de" if i % 300 == 0 else "en") for i in range(1500)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labelled, targets = docs.select("text", F.col("lang").alias("domain")), {"fr": 0.2, "en": 0.65, "de": 0.15}
+    got = mixing.mix(docs, labelled, targets)
+    total = got.agg(*[F.sum(F.col("rate") * F.col("tokens") * F.col("shares")[i]) for i in range(3)]).first()
+    assert total[0] == 0 and total[2] / sum(total) == pytest.approx(0.15 / 0.8, rel=0.01)
+    copies = {r.lang: r.n for r in got.join(docs, "doc_id").groupBy("lang").agg(F.sum("copies").alias("n")).collect()}
+    assert copies["en"] >= 1480 and copies["de"] / sum(copies.values()) == pytest.approx(0.15 / 0.8, rel=0.05)
+    odds = mixing.fit_domains(labelled, ["en", "de"], max_rows=100)
+    assert np.ptp(odds[1][1:]) > 1  # learned from its five rows, of which a plain sample holds none or one
+
+
+def test_a_rare_domain_that_no_document_belongs_to_costs_no_other(spark):
+    docs = spark.createDataFrame([(i, 50, [0.999, 0.001 + i * 1e-5]) for i in range(50)], "doc_id long, tokens long, shares array<double>")
+    assert {round(r.rate, 1) for r in mixing.fit_rates(docs, [0.5, 0.5]).collect()} == {1.0}
+
+
 def test_archives_give_back_pages_whatever_they_hold(spark, tmp_path):
     # Payloads made up to look like archive records.
     fake = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
