@@ -2,7 +2,8 @@
 
 In each of several tables a vector is projected to eight dimensions and filed
 under the nearest lattice point and the nearest one of the lattice's other
-half. Vectors filed together are compared by their exact cosine.
+half. Vectors filed together are compared by their exact cosine. Large cells are
+split into blocks, and each pair of blocks is compared on its own.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cafeflow.llm.common import as_batch, connected_components, group_bounds, saved, whole_groups
 
 ROWS = 1024
+BLOCK_ROWS = 8192
 
 
 def finite(embedding: str):
@@ -56,12 +58,34 @@ def _unit(packed: list[bytes]) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links(ids, weight, unit, cells, cell, least):
-    """Found links of one cell that the two vectors meet in first: neighbours counted per row, and joining pairs."""
+def in_blocks(filed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``filed`` with ``part``, the rows to compare in one go, and ``side``.
+
+    ``sizes`` has the number of rows (``n``) of every ``cell``. A cell of up to
+    BLOCK_ROWS rows is one part. A larger one is dealt to blocks of about that
+    size, with a part for each block and each pair of blocks. Side 0 is compared
+    with itself, side 1 with side 2, so any two rows of a cell are compared once.
+    """
+    large = sizes.filter(F.col("n") > BLOCK_ROWS).select("cell", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("packed"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = (filed.join(F.broadcast(large), "cell", "left").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))))
+    part = F.when(F.col("blocks").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", F.least("block", other), F.greatest("block", other)))
+    side = F.when(F.col("block") < other, 1).when(F.col("block") > other, 2).otherwise(0)
+    return dealt.select(*filed.columns, part.alias("part"), side.alias("side"))
+
+
+def _links(ids, weight, unit, cells, cell, least, cut=0):
+    """Found links of one cell that the two vectors meet in first: neighbours counted per row, and joining pairs.
+
+    With ``cut``, only the rows before it are compared with those from it on.
+    """
     count, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for lo in range(0, len(ids), ROWS):
-        a, b = np.nonzero(unit[lo:lo + ROWS] @ unit[lo:].T >= least)
-        a, b = a[a < b] + lo, b[a < b] + lo
+    for lo in range(0, cut or len(ids), ROWS):
+        hi, against = min(lo + ROWS, cut or len(ids)), max(lo, cut)
+        a, b = np.nonzero(unit[lo:hi] @ unit[against:].T >= least)
+        a, b = a + lo, b + against
+        a, b = a[a < b], b[a < b]
         for at in range(0, len(a), 1 << 16):
             x, y = a[at:at + (1 << 16)], b[at:at + (1 << 16)]
             common = np.where((cells[x][:, :, :, None] == cells[y][:, :, None, :]).any(axis=3), cells[x], np.iinfo(np.int64).max)
@@ -93,6 +117,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = 10, wi
     compared once. Null, empty, zero and non-finite vectors link with nothing,
     vectors of different sizes do not link. A repeated vec_id counts as a row each time.
     """
+    size_schema = pa.schema([("cell", pa.int64()), ("n", pa.int64())])
     schema = pa.schema([("cell", pa.int64()), ("id", pa.int64()), ("weight", pa.int64()), ("packed", pa.binary())])
     link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -118,28 +143,38 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = 10, wi
                     yield as_batch(schema, cells.ravel(), np.repeat(ids[part], n), np.repeat(weight[part], n),
                                    [p for p in packed[lo:lo + ROWS] for _ in range(n)])
 
+    def count_cells(batches):
+        for batch in file(batches):
+            yield as_batch(size_schema, *np.unique(batch.column("cell").to_numpy(), return_counts=True))
+
     def compare(batches):
-        for table in whole_groups(batches, "cell"):
-            cell, ids, weight = (table.column(c).to_numpy() for c in ("cell", "id", "weight"))
+        for table in whole_groups(batches, "part"):
+            part, side, cell, ids, weight = (table.column(c).to_numpy() for c in ("part", "side", "cell", "id", "weight"))
             packed, out = table.column("packed"), []
-            for s, n in zip(*(x.tolist() for x in group_bounds(cell))):
+            for s, n in zip(*(x.tolist() for x in group_bounds(part))):
                 if n == 1:
                     continue
                 rows = packed.slice(s, n).to_pylist()
                 sizes = np.array([len(r) for r in rows])
                 for size in np.unique(sizes):
                     at = np.flatnonzero(sizes == size)
+                    if side[s] and len(np.unique(side[s + at])) < 2:
+                        continue
                     unit = _unit([rows[i] for i in at])
                     near = np.flatnonzero((unit @ unit.T >= least).sum(axis=1) > 1) if len(at) <= ROWS else np.arange(len(at))
                     if len(near) > 1:
                         at, unit = at[near], unit[near]
-                        count, a, b = _links(ids[s + at], weight[s + at], unit, lattice_cells(unit, tables, width), cell[s], least)
+                        cut = int((side[s + at] == 1).sum())
+                        if side[s] and cut in (0, len(at)):
+                            continue
+                        count, a, b = _links(ids[s + at], weight[s + at], unit, lattice_cells(unit, tables, width), cell[s], least, cut)
                         out += [(ids[s + at], ids[s + at], count), (a, b, np.zeros(len(a), np.int64))]
             if out:
                 yield as_batch(link_schema, *(np.concatenate(c) for c in zip(*out)))
 
-    found = saved(classes.mapInArrow(file, "cell long, id long, weight long, packed binary")
-                  .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long, n long"))
+    filed = classes.mapInArrow(file, "cell long, id long, weight long, packed binary")
+    sizes = classes.mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = saved(in_blocks(filed, sizes).repartition("part").sortWithinPartitions("part", "side").mapInArrow(compare, "a long, b long, n long"))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     roots = connected_components(found.select("a", "b"))
     classed = (classes.join(counts, "id", "left").join(roots, classes.id == roots.node, "left")

@@ -129,7 +129,20 @@ def test_texts_cut_in_place_hold_whole_characters(spark):
     assert got == {1: core + "é", 2: "start  end", None: "no id"}
 
 
-def test_vector_links_match_all_pairs(spark):
+def test_large_cells_are_compared_in_blocks_and_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 20)
+    filed = spark.createDataFrame([(i // 150, i, str(i).encode()) for i in range(160)], "cell long, id long, packed binary")
+    parts = {}
+    for r in embeddings.in_blocks(filed, filed.groupBy("cell").agg(F.count("id").alias("n"))).collect():
+        parts.setdefault(r.part, []).append((r.side, r.id))
+    assert max(map(len, parts.values())) < 80
+    pairs = [(min(i, j), max(i, j)) for p in parts.values() for s, i in p for t, j in p if (s, t) == (1, 2) or (s == t == 0 and i < j)]
+    assert sorted(pairs) == [(i, j) for i in range(160) for j in range(i + 1, 160) if i // 150 == j // 150]
+
+
+@pytest.mark.parametrize("block_rows", [8192, 7])
+def test_vector_links_match_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(5)
     base = rng.standard_normal((150, 64))
     base /= np.linalg.norm(base, axis=1, keepdims=True)
