@@ -19,8 +19,11 @@ from cafeflow.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    found = language.identify(docs, language.fit(docs))
+    """Drop documents without text in any language; if no document names its language, those without a letter."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -40,6 +40,14 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, tmp_path):
     assert np.sum(lengths) > 0 and max(lengths) <= 1024
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    texts = ["plain words", "日本語", "12 + 3 = ?", "", None, "1\né"]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
+    assert sorted(r.doc_id for r in corpus_pipeline.mixed_languages(spark, kept, "").collect()) == [0, 1, 5]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
