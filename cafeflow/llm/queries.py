@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafeflow.llm import embeddings, language, mixing, packing, search, simhash, suffixes, tokens, toxicity, warc
+from cafeflow.llm import embeddings, language, licenses, mixing, packing, search, simhash, suffixes, tokens, toxicity, warc
 from cafeflow.session import checkpoint_root
 
 # Share of the tokens that each language should have in a training mix.
@@ -98,3 +98,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1024 tokens."""
     return packing.piece_digests(packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json")))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or granted in every document."""
+    docs = _table(spark, folder, "documents")
+    return licenses.scan(docs, licenses.build_index(docs))
