@@ -18,22 +18,28 @@ from pyspark.sql import functions as F
 from cafeflow.llm.common import as_batch, saved
 from cafeflow.llm.embeddings import finite
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
 ANCHORS = 256
 # Looks at the bounds before the last dimension, each when half of the anchor's unread magnitude is read.
 LOOKS = 6
-EXACT = 1 << 53
-ANY_SCORE = (-(1 << 62), 1 << 62)
+ANY_SCORE = (-(1 << 61), 1 << 61)
 
 
-def _possible(low: np.ndarray, high: np.ndarray, windows: np.ndarray, k: int) -> np.ndarray:
-    """Rows that may be among the ``k`` highest scores of a window, given the bounds of their scores."""
-    wanted = np.zeros(len(low), bool)
+def exact_type(greatest_score: int) -> type:
+    """The fastest type of number that holds all scores exactly."""
+    return np.float32 if greatest_score < 1 << 24 else np.float64 if greatest_score < 1 << 53 else np.int64
+
+
+def _possible(score: np.ndarray, low: float, high: float, windows: np.ndarray, k: int) -> np.ndarray:
+    """Rows that may be among the ``k`` highest scores of a window if ``low`` to ``high`` is still to be added to their scores."""
+    if (windows[:, 1] - windows[:, 0]).min() < high - low:  # too early to be sure of rows in every window
+        return (score >= windows[:, 0].min() - high) & (score <= windows[:, 1].max() - low)
+    wanted = np.zeros(len(score), bool)
     for least, most in windows:
-        sure = low[(low >= least) & (high <= most)]
+        sure = score[(score >= least - low) & (score <= most - high)]
         if len(sure) >= k:
-            least = max(least, np.partition(sure, -k)[-k])
-        wanted |= (high >= least) & (low <= most)
+            least = max(least, np.partition(sure, -k)[-k] + low)
+        wanted |= (score >= least - high) & (score <= most - low)
     return wanted
 
 
@@ -51,9 +57,9 @@ def vertical_scan(anchor: np.ndarray, columns: np.ndarray, least: np.ndarray, mo
     rest_low, rest_high = (np.append(np.cumsum(e[::-1])[::-1], 0) for e in (ends.min(axis=0), ends.max(axis=0)))
     score = np.zeros(len(rows), columns.dtype)
     for at, done in zip([0, *cuts], cuts):
-        part, values = order[at:done], columns[order[at:done]]
-        score = score + (anchor[part] @ values)[rows] if 4 * len(rows) > len(values.T) else score + anchor[part] @ values[:, rows]
-        keep = _possible(score + rest_low[done], score + rest_high[done], windows, k)
+        part, most_rows = order[at:done], 4 * len(rows) > columns.shape[1]
+        score = score + ((anchor[part] @ columns[part])[rows] if most_rows else anchor[part] @ columns[part[:, None], rows])
+        keep = _possible(score, rest_low[done], rest_high[done], windows, k)
         rows, score = rows[keep], score[keep]
     return rows, score.astype(np.int64)
 
@@ -90,7 +96,7 @@ class VerticalStore:
                     ids, labels = (np.frombuffer(row[c], "<i8") for c in ("ids", "labels"))
                     columns = np.frombuffer(row["columns"], "<i8").reshape(-1, len(ids))
                     top = max(int(np.abs(columns).max(initial=0)), max(max(map(abs, a["vector"]), default=0) for a in row["anchors"]))
-                    columns = columns.astype(np.float64 if top * top * len(columns) < EXACT else np.int64)
+                    columns = columns.astype(exact_type(top * top * len(columns)))
                     least, most, out = columns.min(axis=1), columns.max(axis=1), []
                     for anchor in row["anchors"]:
                         windows = np.array([(w["least"], w["most"]) for w in anchor["windows"]], np.int64)
@@ -132,7 +138,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     without vec_id or label, and vectors that are null, empty or hold null or
     non-finite components, take no part. Vectors are compared with those of
     their own length, repeated rows count once, further columns are ignored.
-    Scores must fit in 62 bits.
+    Scores must fit in 61 bits.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite("embedding"))
