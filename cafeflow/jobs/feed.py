@@ -6,17 +6,17 @@ expressions (no Python per row), so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cafeflow.functions.columns import stripped
 from cafeflow.plans.model import LINE_COLUMNS
-from cafeflow.sources.tables import SCHEMAS
+from cafeflow.session import checkpoint_root
+from cafeflow.sources.tables import SCHEMAS, finished
 
 FIELDS = LINE_COLUMNS
 _INT = r"^-?[0-9]+$"
@@ -74,183 +74,101 @@ def ingest_order_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "order_lines"))
 
 
-# --- Upsert store -------------------------------------------------------------------------------
-# The stored order line table lies in folders ``<store>/versions/<write>/block=K``,
-# one for each block of row_ids a version changed. A version counts once its
-# commit record (``<store>/commits/NNNNNNNN.json``) is written, after its data;
-# the record names the write that holds each block and the last line applied
-# of each export file. A merge writes the blocks it touches anew and leaves the
-# others where they are. Every write has a folder of its own, so what a stopped
-# run left is never read and never in the way. Each stored row remembers the export line it
-# came from (``src_file``, ``src_line``; null for rows of the initial load) so
-# that "the latest export wins" holds whatever order files are merged in.
+# --- Order line store ---------------------------------------------------------------------------
+# ``<store>/lines/load=<id>`` holds the typed lines of one load as plain Parquet, by block of row_ids.
+# Loads only add lines. Each line remembers the export file and line it came from (null for the
+# initial load), and readers take the latest one of each row_id. So a load may be repeated or arrive
+# in any order. One that was stopped lacks Spark's _SUCCESS marker and is not read.
 
-# Row_ids of one block: large enough for few folders, small enough to rewrite for a few corrections.
+# Row_ids of one block: large enough for few folders, small enough to look up a few corrections.
 BLOCK_ROWS = 10_000_000
 # Tasks that share the writing of a block.
 WRITERS = 8
-_SRC = ("src_file", "src_line")
-STORED_SCHEMA = T.StructType([*SCHEMAS["order_lines"], T.StructField("src_file", T.StringType()), T.StructField("src_line", T.IntegerType())])
+SOURCE = T.StructType([T.StructField("src_file", T.StringType()), T.StructField("src_line", T.IntegerType())])
+STORED_SCHEMA = T.StructType([*SCHEMAS["order_lines"], *SOURCE, T.StructField("load", T.StringType()), T.StructField("block", T.LongType())])
+MERGED_SCHEMA = "file_name string, lines long, mark decimal(38,0)"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def add_lines(lines: DataFrame, store: str) -> None:
+    """Add typed lines to the store: those of ``valid_lines``, or order lines as the initial load."""
+    origin = ("file_name", "line_no") if "file_name" in lines.columns else (F.lit(None), F.lit(None))
+    source = [(F.col(c) if isinstance(c, str) else c).cast(f.dataType).alias(f.name) for c, f in zip(origin, SOURCE)]
+    (lines.select(*FIELDS, *source, F.floor(F.col("row_id") / BLOCK_ROWS).cast("long").alias("block"))
+     .repartition("block", F.pmod("row_id", F.lit(WRITERS)))
+     .write.partitionBy("block").parquet(os.path.join(store, "lines", f"load={uuid.uuid4().hex}")))
 
 
-def _list_commits(spark: SparkSession, store: str) -> list[dict]:
-    fs, p = _fs(spark, os.path.join(store, "commits"))
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.endswith(".json"):
-            stream = fs.open(st.getPath())
-            try:
-                data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            out.append(json.loads(data))
-    return sorted(out, key=lambda c: c["version"])
+def loads(spark: SparkSession, store: str) -> list[str]:
+    """Folders of the finished loads, one for each run."""
+    return finished(spark, os.path.join(store, "lines", "load=*"))
 
 
-def commit_records(spark: SparkSession, store: str) -> list[dict]:
-    """The store's commit records, oldest first (version, files applied and any extra fields)."""
-    return _list_commits(spark, store)
+def stored_lines(spark: SparkSession, store: str, of_loads: list[str] | None = None) -> DataFrame:
+    """Every line ever loaded, with its source, ``load`` and ``block``."""
+    folders = loads(spark, store) if of_loads is None else of_loads
+    if not folders:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).option("basePath", os.path.join(store, "lines")).parquet(*folders)
 
 
-def _write_commit(spark: SparkSession, store: str, record: dict) -> None:
-    fs, p = _fs(spark, os.path.join(store, "commits", f"{record['version']:08d}.json"))
-    stream = fs.create(p, True)
-    try:
-        stream.write(bytearray(json.dumps(record).encode("utf-8")))
-    finally:
-        stream.close()
+def latest_lines(stored: DataFrame) -> DataFrame:
+    """One order line per row_id: the one from the greatest export file and line, the initial load last.
 
-
-def _new_write(version: int) -> str:
-    return f"v={version:08d}-{uuid.uuid4().hex[:12]}"
-
-
-def _block() -> Column:
-    return F.floor(F.col("row_id") / BLOCK_ROWS).cast("long")
-
-
-def current_version(spark: SparkSession, store: str) -> int:
-    commits = _list_commits(spark, store)
-    return commits[-1]["version"] if commits else 0
-
-
-def _blocks(spark: SparkSession, store: str) -> dict[str, str]:
-    """The write that holds each block."""
-    commits = _list_commits(spark, store)
-    return commits[-1]["blocks"] if commits else {}
-
-
-def _read_blocks(spark: SparkSession, store: str, blocks: dict[str, str]) -> DataFrame:
-    paths = [os.path.join(store, "versions", write, f"block={block}") for block, write in blocks.items()]
-    return spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STORED_SCHEMA)
-
-
-def _write_version(rows: DataFrame, store: str, version: int, touched: list[str]) -> dict[str, str]:
-    write = _new_write(version)
-    (rows.withColumn("block", _block()).repartition("block", F.pmod("row_id", F.lit(WRITERS)))
-     .write.partitionBy("block").parquet(os.path.join(store, "versions", write)))
-    return {block: write for block in touched}
-
-
-def _touched(rows: DataFrame) -> list[str]:
-    return [str(r[0]) for r in rows.select(_block()).distinct().collect()]  # one number for each block
-
-
-def stored_table(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed table, with its source columns."""
-    return _read_blocks(spark, store, _blocks(spark, store))
-
-
-def changed_blocks(spark: SparkSession, store: str, before: int, after: int) -> tuple[DataFrame, DataFrame]:
-    """Stored rows of the blocks that differ between two versions, as each version has them."""
-    held = {c["version"]: c["blocks"] for c in _list_commits(spark, store)}
-    old, new = held[before], held[after]
-    changed = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
-    return tuple(_read_blocks(spark, store, {b: w for b, w in blocks.items() if b in changed}) for blocks in (old, new))
+    A ``max`` over a struct combines map-side, so no task sorts a row_id's lines.
+    """
+    values = [c for c in FIELDS if c != "row_id"]
+    best = stored.groupBy("row_id").agg(F.max(F.struct("src_file", "src_line", *values)).alias("best"))
+    return best.select("row_id", *[F.col(f"best.{c}").alias(c) for c in values])
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed order line table (order line columns only)."""
-    return stored_table(spark, store).select(*FIELDS)
-
+    """The order line table as merged so far."""
+    return latest_lines(stored_lines(spark, store))
 
-def init_store(base_lines: DataFrame, store: str) -> None:
-    """Create version 0 from an order line table (repeated row_ids kept once); no-op if it exists."""
-    spark = base_lines.sparkSession
-    if _list_commits(spark, store):
-        return
-    rows = base_lines.dropDuplicates(["row_id"]).select(*FIELDS, F.lit(None).cast("string").alias("src_file"),
-                                                        F.lit(None).cast("int").alias("src_line"))
-    _write_commit(spark, store, {"version": 0, "files": {}, "blocks": _write_version(rows, store, 0, _touched(base_lines))})
 
+def merged_files(spark: SparkSession, store: str) -> DataFrame:
+    """What was merged: per export file its lines and a sum of their hashes; the initial load has no name."""
+    folders = finished(spark, os.path.join(store, "merged", "*"))
+    return spark.read.schema(MERGED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], MERGED_SCHEMA)
 
-def upsert_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge typed feed lines into a stored table: per row_id the greatest (file, line) wins.
 
-    Stored rows from the initial load have no source and lose to any feed line.
-    Both sides are reduced with one ``max`` over a struct per row_id, which
-    combines map-side, so no window partitions the table.
-    """
-    new = incoming.select(*FIELDS, F.col("file_name").alias("src_file"), F.col("line_no").alias("src_line"))
-    both = current.select(*FIELDS, *_SRC).unionByName(new)
-    # Ordering key: no source sorts lowest; then file name, then line number.
-    best = both.groupBy("row_id").agg(F.max(F.struct(
-        F.col("src_file").isNotNull().alias("has_src"), F.coalesce("src_file", F.lit("")).alias("f"),
-        F.coalesce("src_line", F.lit(-1)).alias("l"),
-        *[F.col(c) for c in FIELDS if c != "row_id"], F.col("src_file").alias("sf"), F.col("src_line").alias("sl"),
-    )).alias("b"))
-    return best.select("row_id", *[F.col(f"b.{c}").alias(c) for c in FIELDS if c != "row_id"],
-                       F.col("b.sf").alias("src_file"), F.col("b.sl").alias("src_line"))
-
-
-def commit_upsert(spark: SparkSession, store: str, incoming: DataFrame, files: dict[str, int], extra: dict | None = None) -> int:
-    """Write and commit a version with the blocks that ``incoming`` changes. Returns the version."""
-    version, held, touched = current_version(spark, store) + 1, _blocks(spark, store), _touched(incoming)
-    current = _read_blocks(spark, store, {b: w for b, w in held.items() if b in touched})
-    moved = _write_version(upsert_lines(current, incoming), store, version, touched)
-    _write_commit(spark, store, {"version": version, "files": files, "blocks": held | moved, **(extra or {})})
-    return version
-
-
-def merged_lines(spark: SparkSession, store: str) -> dict[str, int]:
-    """Per export file, the last line that a commit applied."""
-    last: dict[str, int] = {}
-    for commit in _list_commits(spark, store):
-        for name, line in commit["files"].items():
-            last[name] = max(line, last.get(name, 0))
-    return last
+def _note_merged(files: DataFrame, store: str) -> None:
+    files.coalesce(1).write.parquet(os.path.join(store, "merged", uuid.uuid4().hex))
 
 
 def merge_order_feed(order_lines: DataFrame, feed: DataFrame, store: str) -> DataFrame:
-    """Upsert the valid lines not merged before into the store at ``store``.
+    """Upsert the valid export lines into the store at ``store`` and return its order line table.
 
-    A commit keeps the last line of each export file it applied, so lines that
-    reach a file later are merged by the next run. Invalid lines go to
-    a folder of ``store/quarantine`` that the commit names. Rerunning, or resuming after a stop, gives the same table.
+    An export file is merged unless one with exactly its lines was merged
+    before, so lines that reach a file later are found wherever they stand in it.
+    Invalid lines go to ``store/quarantine``. Files are noted as merged
+    last: after a stop the next run loads them again, which changes nothing.
     """
     spark = feed.sparkSession
-    init_store(order_lines, store)
-    done = spark.createDataFrame(list(merged_lines(spark, store).items()), "file_name string, _done int")
-    todo = (feed.join(done, "file_name", "left").filter(F.col("line_no") > F.coalesce("_done", F.lit(0))).drop("_done"))
-    # One row per export file (a few per till and day), unlike the lines.
-    files = {r.file_name: r.last for r in todo.groupBy("file_name").agg(F.max("line_no").alias("last")).collect()}
-    if files:
-        parsed = parse_feed(todo)
-        write = _new_write(current_version(spark, store) + 1)
-        quarantined_lines(parsed).write.parquet(os.path.join(store, "quarantine", write))
-        commit_upsert(spark, store, valid_lines(parsed), files, {"quarantine": write})
+    known = merged_files(spark, store)
+    if known.filter("file_name is null").isEmpty():
+        add_lines(order_lines, store)
+        _note_merged(spark.createDataFrame([(None, None, None)], MERGED_SCHEMA), store)
+    mark = F.sum(F.xxhash64("line_no", *FIELDS).cast("decimal(20,0)")).cast("decimal(38,0)")
+    files = feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), mark.alias("mark"))
+    checkpoint_root(spark)
+    fresh = files.join(known, ["file_name", "lines", "mark"], "left_anti").checkpoint()
+    if not fresh.isEmpty():
+        parsed = parse_feed(feed.join(fresh.select("file_name"), "file_name", "left_semi")).persist()
+        try:
+            add_lines(valid_lines(parsed), store)
+            quarantined_lines(parsed).write.parquet(os.path.join(store, "quarantine", uuid.uuid4().hex))
+        finally:
+            parsed.unpersist()
+        _note_merged(fresh, store)
     return read_store(spark, store)
 
 
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Invalid export lines of all merges, each once."""
+    return spark.read.parquet(*finished(spark, os.path.join(store, "quarantine", "*"))).dropDuplicates(["file_name", "line_no"])
+
+
 def feed_quarantine_summary(feed: DataFrame) -> DataFrame:
     """Per export file and reason: lines that failed validation, to monitor the tills' exports."""
     bad = quarantined_lines(parse_feed(feed))

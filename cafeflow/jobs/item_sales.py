@@ -1,9 +1,8 @@
 """Stored daily sales per menu item, refreshed from new till exports.
 
 The folder holds the order line store (``lines``) and one small table of daily
-sales for each store version it was refreshed to (``sales/v=N/<run>``). A
-refresh recomputes only the dates whose lines changed since the last complete
-table and copies the others.
+sales for each refresh (``sales/<number>-<id>``). A refresh recomputes only the
+dates whose lines changed since the last complete table and copies the others.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import TOTAL_MONEY, stripped
 from cafeflow.jobs import feed as order_feed
+from cafeflow.sources.tables import finished
 
 SALES_SCHEMA = ("sale_date date, item_id string, lines bigint, repaired_lines bigint, orders bigint, units bigint, "
                 "revenue decimal(38,2)")
@@ -41,45 +41,51 @@ def daily_item_sales(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
                  F.sum(F.col("quantity") * F.coalesce("item_price", "near_price")).cast(TOTAL_MONEY).alias("revenue")))
 
 
-def _latest(spark: SparkSession, folder: str) -> tuple[int, str] | None:
-    """Store version and path of the newest complete table of daily sales."""
-    fs, root = order_feed._fs(spark, os.path.join(folder, "sales"))
-    marks = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "v=*/*/_SUCCESS")) or []
-    done = [m.getPath().getParent() for m in marks]
-    return max(((int(p.getParent().getName()[2:]), p.toString()) for p in done), default=None)
+def changed_dates(spark: SparkSession, store: str, new: list[str]) -> DataFrame:
+    """Calendar dates (null included) that a line of the ``new`` loads has or had in an earlier one."""
+    touched = order_feed.stored_lines(spark, store, new).select("block", "row_id").distinct()
+    return (order_feed.stored_lines(spark, store).join(touched, ["block", "row_id"], "left_semi")
+            .select(F.to_date("created_at").alias("_date"), F.lit(True).alias("_changed")).distinct())
 
 
-def changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Calendar dates (null included) on which two sets of order lines differ, by count and sum of row hashes."""
-    def marks(lines: DataFrame, sign: int) -> DataFrame:
-        return lines.select(F.to_date("created_at").alias("sale_date"), F.lit(sign).alias("n"),
-                            (sign * F.xxhash64(*order_feed.FIELDS).cast("decimal(20,0)")).alias("mark"))
+def lines_of_dates(spark: SparkSession, store: str, dates: DataFrame) -> DataFrame:
+    """Order lines of the given dates as merged so far.
 
-    return (marks(before, -1).union(marks(after, 1)).groupBy("sale_date").agg(F.sum("n").alias("n"), F.sum("mark").alias("mark"))
-            .filter("n <> 0 or mark <> 0").select("sale_date"))
+    A line of the initial load never replaces another, so of other dates only
+    the export lines matter.
+    """
+    def dated(lines: DataFrame) -> DataFrame:
+        return lines.join(dates, F.to_date("created_at").eqNullSafe(F.col("_date")), "left")
+
+    possible = dated(order_feed.stored_lines(spark, store)).filter("_changed or src_file is not null").drop("_date", "_changed")
+    return dated(order_feed.latest_lines(possible)).filter("_changed").drop("_date", "_changed")
 
 
 def refresh_item_sales(order_lines: DataFrame, feed: DataFrame, menu_items: DataFrame, folder: str) -> DataFrame:
-    """Merge the export lines not merged before into the store in ``folder`` and refresh its daily item sales.
+    """Merge new export files into the store in ``folder`` and refresh its daily item sales.
 
     Returns the table as stored. Running again, file by file, or after a stop
     gives the same table as one run over everything. Dates that do not change
-    keep the prices they were computed with.
+    keep the prices they were computed with. Each refresh is a small table of
+    its own, with the loads it covers written last.
     """
     spark, store = feed.sparkSession, os.path.join(folder, "lines")
     order_feed.merge_order_feed(order_lines, feed, store)
-    version, last = order_feed.current_version(spark, store), _latest(spark, folder)
-    if last is None or last[0] < version:
-        lines = order_feed.read_store(spark, store)
-        if last is None:
-            sales = daily_item_sales(lines, menu_items)
-        else:
-            kept = spark.read.schema(SALES_SCHEMA).parquet(last[1])
-            dates = changed_dates(*order_feed.changed_blocks(spark, store, last[0], version)).withColumnRenamed("sale_date", "_date")
+    now, last = order_feed.loads(spark, store), finished(spark, os.path.join(folder, "sales", "*", "covers"))
+    covered = {r.load for r in spark.read.parquet(last[-1]).collect()} if last else set()  # one row for each load
+    table = os.path.join(os.path.dirname(last[-1]), "table") if last else None
+    new = [load for load in now if load not in covered]
+    if new or not last:
+        if last:
+            dates = changed_dates(spark, store, new)
+            kept = spark.read.schema(SALES_SCHEMA).parquet(table)
             sales = (kept.join(dates, kept.sale_date.eqNullSafe(dates["_date"]), "left_anti")
-                     .unionByName(daily_item_sales(lines.join(dates, F.to_date("created_at").eqNullSafe(F.col("_date")), "left_semi"), menu_items)))
-        path = os.path.join(folder, "sales", f"v={version:08d}", uuid.uuid4().hex)
+                     .unionByName(daily_item_sales(lines_of_dates(spark, store, dates), menu_items)))
+        else:
+            sales = daily_item_sales(order_feed.read_store(spark, store), menu_items)
+        place = os.path.join(folder, "sales", f"{len(last) + 1:08d}-{uuid.uuid4().hex}")
+        table = os.path.join(place, "table")
         # A few rows for each date and menu item, however many lines there are.
-        sales.repartitionByRange("sale_date").write.parquet(path)
-        last = (version, path)
-    return spark.read.schema(SALES_SCHEMA).parquet(last[1])
+        sales.repartitionByRange("sale_date").write.parquet(table)
+        spark.createDataFrame([(load,) for load in now], "load string").coalesce(1).write.parquet(os.path.join(place, "covers"))
+    return spark.read.schema(SALES_SCHEMA).parquet(table)

@@ -1,4 +1,4 @@
-WITH l AS (SELECT DISTINCT * FROM order_lines WHERE created_at IS NOT NULL),
+, l AS (SELECT DISTINCT * FROM order_lines WHERE created_at IS NOT NULL),
 u AS (SELECT r.ing_id, CAST(l.created_at AS DATE) AS d, SUM(l.quantity * r.quantity) AS u
       FROM l JOIN menu_items m ON l.item_id = m.item_id JOIN recipe r ON r.recipe_id = m.sku GROUP BY 1, 2),
 c AS (SELECT ing_id, d, SUM(COALESCE(u, 0)) OVER (PARTITION BY ing_id ORDER BY d) AS cum FROM u),

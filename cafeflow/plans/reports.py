@@ -16,7 +16,8 @@ from cafeflow.jobs import feed, item_sales, nightly, reference_tables
 from cafeflow.operators import (approx, attribution, baskets, customer_models, customers, forecasting, inventory,
                                 profit, quality, reallocation, sales, sequences, workforce)
 from cafeflow.session import checkpoint_root
-from cafeflow.sources.tables import Tables
+from cafeflow.sources.tables import Tables, table_path
+from cafeflow.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, folder: str | Tables) -> Tables:
@@ -370,3 +371,38 @@ def staff_revenue_share(spark, folder) -> DataFrame:
 
 def feed_quarantine_summary(spark, folder) -> DataFrame:
     return feed.feed_quarantine_summary(_t(spark, folder).order_feed)
+
+
+# Streams, run over everything the table's files hold at the moment.
+def _lines(folder) -> str:
+    return table_path(folder, "order_lines")
+
+
+def stream_hourly_revenue(spark, folder) -> DataFrame:
+    return streams.run_hourly_revenue(spark, _lines(folder), _t(spark, folder).menu_items, _run_dir(spark, "hourly"))
+
+
+def stream_daypart_counts(spark, folder) -> DataFrame:
+    return streams.run_daypart_counts(spark, _lines(folder), _run_dir(spark, "dayparts"))
+
+
+def stream_late_lines(spark, folder) -> DataFrame:
+    # Files of one table need not be in row_id order, so they form one batch.
+    return streams.run_late_lines(spark, _lines(folder), _run_dir(spark, "late"), max_files_per_batch=1 << 30)
+
+
+def stream_customer_visits(spark, folder) -> DataFrame:
+    return streams.run_customer_visits(spark, _lines(folder), _run_dir(spark, "visits"))
+
+
+def customer_visit_summary(spark, folder) -> DataFrame:
+    return streams.run_visit_summary(spark, _lines(folder), _run_dir(spark, "visit-summary"))
+
+
+def stream_stock_depletion(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return streams.run_stock_depletion(spark, _lines(folder), t.menu_items, t.recipe, t.ingredients, t.inventory, _run_dir(spark, "stock"))
+
+
+def stream_order_feed(spark, folder) -> DataFrame:
+    return streams.run_order_feed(spark, table_path(folder, "order_feed"), _run_dir(spark, "feed"))

@@ -90,6 +90,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and that Spark has finished writing, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern, "_SUCCESS")
+    marks = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(m.getPath().getParent().toString() for m in marks)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -1,10 +1,8 @@
 """Structured Streaming jobs over till lines and till export files.
 
-Pattern shared by the jobs: the only stateful streaming operator is the
-row_id de-duplication (bounded by an event-time watermark that admits lines up
-to three days late); everything else happens per micro-batch in
-``foreachBatch``, writing the batch's contribution under ``batch=<id>``. A
-replayed batch overwrites its own folder, so restarts from the checkpoint
-neither lose nor repeat lines, and the maintained result is a cheap read of
-those folders.
+Pattern shared by the jobs: the only state Spark keeps is the row_ids seen, so
+that copies count once however late they come. Everything else happens per
+micro-batch in ``foreachBatch``, which writes the batch's contribution once.
+Restarts from the checkpoint neither lose nor repeat lines, and the maintained
+result is a cheap read of those contributions.
 """

@@ -19,9 +19,14 @@ from cafeflow.functions.columns import COUNT_BANDS, TOTAL_MONEY, attach_scalars,
 from cafeflow.functions.ranking import prefix_max_before
 from cafeflow.jobs import feed as feed_jobs
 from cafeflow.plans.model import stock_units
-from cafeflow.sources.tables import SCHEMAS
-from cafeflow.streaming.sinks import first_seen, read_batches, write_batch
-from cafeflow.streaming.sources import feed_stream, order_line_stream
+from cafeflow.streaming.sinks import read_batches, write_batch
+from cafeflow.streaming.sources import distinct_line_stream, feed_stream, order_line_stream
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Files of one micro-batch.
+FILES = 64
 
 
 def _start(stream: DataFrame, out_dir: str, handler, mode: str = "append", every: str | None = None,
@@ -29,7 +34,14 @@ def _start(stream: DataFrame, out_dir: str, handler, mode: str = "append", every
     writer = (stream.writeStream.foreachBatch(handler).outputMode(mode)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start()
+    # State that outgrows memory, such as the row_ids seen, lies in RocksDB. A query takes the setting when it starts.
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -64,10 +76,10 @@ def hourly_revenue_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_hourly_revenue(spark: SparkSession, landing: str, menu_items: DataFrame, out_dir: str, **kw) -> DataFrame:
     """Lines and revenue per hour of sale time, kept current as (late) lines land."""
-    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
+    lines = distinct_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partial(first_seen(batch, out_dir, batch_id), menu_items), os.path.join(out_dir, "partials"), batch_id)
+        write_batch(hourly_partial(batch, menu_items), os.path.join(out_dir, "partials"), batch_id)
 
     _start(lines, out_dir, handle, **kw)
     return hourly_revenue_view(spark, out_dir)
@@ -83,10 +95,10 @@ DAYPART_PARTIAL = T.StructType([
 
 def run_daypart_counts(spark: SparkSession, landing: str, out_dir: str, bands=COUNT_BANDS, **kw) -> DataFrame:
     """Line counts per sale date and daypart band, kept current as lines land."""
-    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
+    lines = distinct_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = first_seen(batch, out_dir, batch_id).groupBy(F.to_date("created_at").alias("sale_date"),
+        part = batch.groupBy(F.to_date("created_at").alias("sale_date"),
                              band(F.hour("created_at"), bands, "Other").alias("order_period")).agg(
             F.count(F.lit(1)).alias("order_count"))
         write_batch(part, os.path.join(out_dir, "partials"), batch_id)
@@ -126,7 +138,7 @@ def run_late_lines(spark: SparkSession, landing: str, out_dir: str, max_delay_se
     The stream arrives in row_id order; the high-water time of each batch is
     stored beside its output, so a restart carries it over.
     """
-    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
+    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
     hw_root, late_root = os.path.join(out_dir, "high_water"), os.path.join(out_dir, "late")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -184,10 +196,10 @@ def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_min
     a late line extends or joins visits of any age.
     """
     gap_seconds = gap_minutes * 60
-    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
+    lines = distinct_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(visit_slices(first_seen(batch, out_dir, batch_id), gap_seconds), os.path.join(out_dir, "slices"), batch_id)
+        write_batch(visit_slices(batch, gap_seconds), os.path.join(out_dir, "slices"), batch_id)
 
     _start(lines, out_dir, handle, **kw)
     return visits(read_batches(spark, os.path.join(out_dir, "slices"), SLICE_SCHEMA), gap_seconds)
@@ -246,11 +258,11 @@ def depletion(usage: DataFrame, dates: DataFrame, ingredients: DataFrame, invent
 def run_stock_depletion(spark: SparkSession, landing: str, menu_items: DataFrame, recipe: DataFrame,
                         ingredients: DataFrame, inventory: DataFrame, out_dir: str, **kw) -> DataFrame:
     """Cumulative ingredient use from streamed sales against stock; alerts land in ``out_dir/alerts``."""
-    lines = order_line_stream(spark, landing, kw.pop("max_files_per_batch", 1))
+    lines = distinct_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
     usage_root, dates_root, alert_root = (os.path.join(out_dir, p) for p in ("usage", "dates", "alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = first_seen(batch, out_dir, batch_id).select("item_id", "quantity", "created_at").persist()
+        batch = batch.select("item_id", "quantity", "created_at").persist()
         try:
             if batch.isEmpty():
                 return
@@ -274,24 +286,19 @@ def run_stock_depletion(spark: SparkSession, landing: str, menu_items: DataFrame
 def run_order_feed(spark: SparkSession, landing: str, out_dir: str, **kw) -> DataFrame:
     """Load landed export lines into the order line store (one row per row_id, latest export wins).
 
-    Each micro-batch is one upsert version of the store, committed with its
-    batch id; a replayed batch whose commit exists is skipped, an uncommitted
-    one is rewritten. Invalid lines go to ``out_dir/quarantine``.
+    A replayed batch adds its lines again, which changes nothing. Invalid lines
+    go to ``out_dir/quarantine``.
     """
     store = os.path.join(out_dir, "store")
-    feed_jobs.init_store(spark.createDataFrame([], SCHEMAS["order_lines"]), store)
-    raw = feed_stream(spark, landing, kw.pop("max_files_per_batch", 1))
+    raw = feed_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        committed = {c.get("batch") for c in feed_jobs.commit_records(spark, store)}
-        if batch_id in committed:
-            return
         parsed = feed_jobs.parse_feed(batch).persist()
         try:
             if parsed.isEmpty():
                 return
             write_batch(feed_jobs.quarantined_lines(parsed), os.path.join(out_dir, "quarantine"), batch_id)
-            feed_jobs.commit_upsert(spark, store, feed_jobs.valid_lines(parsed), {}, {"batch": batch_id})
+            feed_jobs.add_lines(feed_jobs.valid_lines(parsed), store)
         finally:
             parsed.unpersist()
 

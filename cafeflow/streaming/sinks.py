@@ -1,48 +1,29 @@
-"""Per-batch output folders: ``<root>/batch=<id>``, overwritten when a batch is replayed."""
+"""Outputs of micro-batches: one finished folder for each batch, however often it is replayed."""
 
 from __future__ import annotations
 
 import os
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cafeflow.plans.model import one_per_key
-from cafeflow.sources.tables import exists
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id}")
+from cafeflow.sources.tables import finished
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write a batch's output unless an earlier try has finished it; what a stopped try left is not read."""
+    place = os.path.join(root, f"batch={batch_id}")
+    if not finished(df.sparkSession, os.path.join(place, "try=*")):
+        df.write.parquet(os.path.join(place, f"try={uuid.uuid4().hex}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All batch outputs under ``root`` (with a ``batch`` column), optionally only batches < ``before``."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    if not exists(spark, root):
+    folders = {int(re.search(r"batch=(\d+)", f)[1]): f for f in finished(spark, os.path.join(root, "batch=*", "try=*"))}
+    chosen = [f for batch, f in folders.items() if before is None or batch < before]
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not chosen:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
-    return df if before is None else df.filter(F.col("batch") < before)
-
-
-SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("sale_date", T.DateType())])
-
-
-def first_seen(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Lines with a time that no earlier batch had, each row_id once, however late they come.
-
-    The row_ids of every batch are stored by sale date under ``out_dir/seen``.
-    Copies of a line share its time, so a batch is only compared with the
-    stored row_ids of the dates it holds.
-    """
-    spark, root = batch.sparkSession, os.path.join(out_dir, "seen")
-    timed = one_per_key(batch.filter(F.col("created_at").isNotNull())).withColumn("sale_date", F.to_date("created_at"))
-    days = [r.sale_date for r in timed.select("sale_date").distinct().collect()]  # calendar days, not lines
-    earlier = read_batches(spark, root, SEEN_SCHEMA, before=batch_id).filter(F.col("sale_date").isin(days))
-    fresh = timed.join(earlier.select("sale_date", "row_id"), ["sale_date", "row_id"], "left_anti")
-    fresh.select("row_id", "sale_date").repartition("sale_date").write.mode("overwrite").partitionBy("sale_date").parquet(batch_path(root, batch_id))
-    return fresh.drop("sale_date")
+    return spark.read.schema(full.add("try", T.StringType())).option("basePath", root).parquet(*chosen).drop("try")

@@ -1,9 +1,12 @@
 """Till export feed: validation, quarantine and the idempotent, resumable merge."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pytest
+
 from cafeflow.jobs import feed
 from tests.conftest import make_df
 
@@ -39,32 +42,66 @@ def test_parse_keeps_valid_lines_and_quarantines_the_rest(spark):
     assert bad == {(5, "bad created_at"), (6, "bad created_at"), (7, "bad quantity"), (8, "missing order_id")}
 
 
-def test_merge_latest_export_wins_and_reruns_change_nothing(spark):
-    base = make_df(spark, "order_lines", [(1, "ORD0", T(2024, 11, 3, 8), "It001", 1, "Bo", "in"),
-                                          (1, "ORD0", T(2024, 11, 3, 8), "It001", 1, "Bo", "in"),
-                                          (2, "ORD0", T(2024, 11, 3, 8), "It002", 1, "Bo", "in")])
+def merged(spark, base, *feeds, store=None):
+    """Rows after merging the feeds one after the other into one store."""
+    store = store or os.path.join(tempfile.mkdtemp(), "store")
+    for part in feeds:
+        result = feed.merge_order_feed(base, part, store)
+    return sorted(map(tuple, result.collect()))
+
+
+def base_lines(spark):
+    return make_df(spark, "order_lines", [(1, "ORD0", T(2024, 11, 3, 8), "It001", 1, "Bo", "in")] * 2
+                   + [(2, "ORD0", T(2024, 11, 3, 8), "It002", 1, "Bo", "in")])
+
+
+def test_merge_latest_export_wins_and_reruns_load_nothing(spark):
     store = os.path.join(tempfile.mkdtemp(), "store")
-    once = {r.row_id: r for r in feed.merge_order_feed(base, raw_feed(spark), store).collect()}
-    assert set(once) == {1, 2, 10, 15}
-    assert once[10].quantity == 3 and once[10].in_or_out == "out"   # the resend (B = 2) wins
-    assert once[1].quantity == 7 and once[2].quantity == 1
-    again = sorted(feed.merge_order_feed(base, raw_feed(spark), store).collect())
-    assert again == sorted(once.values())
-    assert feed.current_version(spark, store) == 1
-
-
-def test_merge_in_two_runs_equals_one_run_and_survives_a_stop(spark):
-    base = make_df(spark, "order_lines", [])
-    f = raw_feed(spark)
-    one = sorted(feed.merge_order_feed(base, f, os.path.join(tempfile.mkdtemp(), "a")).collect())
-    store = os.path.join(tempfile.mkdtemp(), "b")
-    feed.merge_order_feed(base, f.filter("file_name like '%_2.csv'"), store)
-    # a stopped run: data of version 2 written, commit record never written
-    feed.upsert_lines(feed.stored_table(spark, store), feed.valid_lines(feed.parse_feed(f))).write.parquet(
-        os.path.join(store, "versions", "v=00000002"))
-    assert feed.current_version(spark, store) == 1
-    two = sorted(feed.merge_order_feed(base, f, store).collect())
-    assert two == one
+    once = merged(spark, base_lines(spark), raw_feed(spark), store=store)
+    rows = {r[0]: r for r in once}
+    assert set(rows) == {1, 2, 10, 15}
+    assert rows[10][4] == 3 and rows[10][6] == "out"   # the resend (B = 2) wins
+    assert rows[1][4] == 7 and rows[2][4] == 1
+    before = feed.loads(spark, store)
+    assert merged(spark, base_lines(spark), raw_feed(spark), store=store) == once and feed.loads(spark, store) == before
+    assert {r.line_no for r in feed.read_quarantine(spark, store).collect()} == {5, 6, 7, 8}
+
+
+def test_lines_of_a_file_merge_in_any_order(spark):
+    base, whole = base_lines(spark), raw_feed(spark)
+    once = merged(spark, base, whole)
+    late, early = whole.filter("line_no > 4"), whole.filter("line_no <= 4")
+    assert merged(spark, base, late, early) == merged(spark, base, early, late) == merged(spark, base, late, whole) == once
+    assert merged(spark, base, whole.filter("file_name like '%_2.csv'"), whole.filter("file_name like '%_1.csv'")) == once
+
+
+@pytest.mark.parametrize("stopped_at", ["first load", "export lines", "quarantine", "note of merged files"])
+def test_a_merge_stopped_at_any_point_is_made_good_by_the_next(spark, monkeypatch, stopped_at):
+    class Stopped(Exception):
+        pass
+
+    base, store = base_lines(spark), os.path.join(tempfile.mkdtemp(), "store")
+    add, note, calls = feed.add_lines, feed._note_merged, []
+
+    def stop_after(write, place):
+        def run(*args):
+            calls.append(place)
+            write(*args)
+            if (place, calls.count(place)) == {"first load": ("add", 1), "export lines": ("add", 2), "note of merged files": ("note", 2)}.get(stopped_at):
+                # What is left of a write that never finished.
+                newest = max(glob.glob(os.path.join(store, "lines" if place == "add" else "merged", "*")), key=os.path.getmtime)
+                os.unlink(os.path.join(newest, "_SUCCESS"))
+                raise Stopped
+        return run
+
+    monkeypatch.setattr(feed, "add_lines", stop_after(add, "add"))
+    monkeypatch.setattr(feed, "_note_merged", stop_after(note, "note"))
+    if stopped_at == "quarantine":
+        monkeypatch.setattr(feed, "quarantined_lines", lambda parsed: (_ for _ in ()).throw(Stopped))
+    with pytest.raises(Stopped):
+        feed.merge_order_feed(base, raw_feed(spark), store)
+    monkeypatch.undo()
+    assert merged(spark, base, raw_feed(spark), store=store) == merged(spark, base, raw_feed(spark))
 
 
 def test_csv_export_reads_with_declared_types(spark, tmp_path):
@@ -88,23 +125,3 @@ def test_white_space_of_any_kind_is_trimmed_and_second_60_rejected(spark):
     line = feed.valid_lines(parsed).collect()
     assert [(r.row_id, r.item_id, r.cust_name, r.in_or_out) for r in line] == [(10, "It001", "Ann", "in")]
     assert [r.reason for r in feed.quarantined_lines(parsed).collect()] == ["bad created_at"]
-
-
-def test_lines_added_to_a_merged_file_are_loaded_by_the_next_run(spark):
-    base, whole = make_df(spark, "order_lines", []), raw_feed(spark)
-    store = os.path.join(tempfile.mkdtemp(), "store")
-    feed.merge_order_feed(base, whole.filter("line_no < 9"), store)
-    grown = sorted(feed.merge_order_feed(base, whole, store).collect())
-    assert grown == sorted(feed.merge_order_feed(base, whole, os.path.join(tempfile.mkdtemp(), "once")).collect())
-    assert 15 in {r.row_id for r in grown} and feed.current_version(spark, store) == 2
-
-
-def test_a_merge_rewrites_only_the_row_ids_it_touches(spark, monkeypatch):
-    monkeypatch.setattr(feed, "BLOCK_ROWS", 10)
-    base = make_df(spark, "order_lines", [(i, "O", T(2024, 11, 3, 8), "It001", 1, "Bo", "in") for i in range(40)])
-    store = os.path.join(tempfile.mkdtemp(), "store")
-    feed.merge_order_feed(base, raw_feed(spark), store)  # changes row 1 and 10 and 15
-    merged = max(os.listdir(os.path.join(store, "versions")))
-    assert merged.startswith("v=00000001") and {"block=0", "block=1"} == {f for f in os.listdir(os.path.join(store, "versions", merged)) if "_" not in f}
-    rows = {r.row_id: r.quantity for r in feed.read_store(spark, store).collect()}
-    assert len(rows) == 40 and (rows[1], rows[10], rows[30]) == (7, 3, 1)
