@@ -11,12 +11,13 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cafeflow.functions.columns import attach_scalars, money_total
 from cafeflow.plans.model import distinct_lines
+from cafeflow.session import checkpoint_root
 
 
 def frequent_customers(order_lines: DataFrame, min_lines: int = 14) -> DataFrame:
@@ -137,6 +138,58 @@ def customer_name_variants(order_lines: DataFrame) -> DataFrame:
             .filter(F.size("spellings") > 1))
 
 
+def _keyed_names(order_lines: DataFrame) -> DataFrame:
+    """``name`` (key without case and white space) and ``lines`` of every customer name."""
+    per_name = (distinct_lines(order_lines).filter(F.col("cust_name").isNotNull()).groupBy("cust_name").agg(F.count(F.lit(1)).alias("n")))
+    return per_name.groupBy(_name_key("cust_name").alias("name")).agg(F.sum("n").alias("lines")).filter("name <> ''")
+
+
+def customer_name_typos(order_lines: DataFrame) -> DataFrame:
+    """Pairs of customer names that one inserted, removed or replaced character turns into each other.
+
+    Every name is filed under itself and under what is left of it without each
+    of its characters. Names that differ by a replaced character meet where that
+    character is left out, and a shorter name meets the longer one there. So
+    names are joined on equal keys, and only the pairs found are compared.
+    """
+    checkpoint_root(order_lines.sparkSession)
+    names = _keyed_names(order_lines).checkpoint()
+    without = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))).alias("rest")))
+    shorter = names.select("name", "lines", F.explode(without).alias("cut")).select("name", "lines", "cut.*")
+    other = shorter.select(F.col("name").alias("other_name"), F.col("lines").alias("other_lines"), "at", "rest")
+    replaced = shorter.join(other, ["at", "rest"]).filter("name < other_name").drop("at", "rest")
+    whole = names.select(F.col("name").alias("other_name"), F.col("lines").alias("other_lines"), F.xxhash64("name").alias("rest"))
+    longer = shorter.join(whole, "rest").select(
+        F.least("name", "other_name").alias("name"), F.when(F.col("name") < F.col("other_name"), F.col("lines")).otherwise(F.col("other_lines")).alias("lines"),
+        F.greatest("name", "other_name").alias("other_name"),
+        F.when(F.col("name") < F.col("other_name"), F.col("other_lines")).otherwise(F.col("lines")).alias("other_lines"))
+    return (replaced.unionByName(longer).filter(F.levenshtein("name", "other_name") == 1).distinct()
+            .select("name", "other_name", F.col("lines").alias("name_lines"), "other_lines"))
+
+
+def customer_return_curve(order_lines: DataFrame) -> DataFrame:
+    """How likely customers are still away after each number of days without a purchase.
+
+    Every date on which a name buys is a case that ends when the name buys
+    again. Names that have not come back count as away for the days observed, so
+    recent customers do not look lapsed (Kaplan-Meier estimate). One row for
+    each number of days after which somebody returned.
+    """
+    dated = order_lines.filter(F.col("created_at").isNotNull()).select("cust_name", F.to_date("created_at").alias("day"))
+    # A name has at most one row for each calendar date.
+    bought = dated.filter(F.col("cust_name").isNotNull()).distinct()
+    following = F.lead("day").over(Window.partitionBy("cust_name").orderBy("day"))
+    cases = attach_scalars(bought.withColumn("back", following), dated.agg(F.max("day").alias("latest")))
+    per_length = (cases.groupBy(F.datediff(F.coalesce("back", "latest"), "day").alias("days"))
+                  .agg(F.count(F.lit(1)).alias("cases"), F.count("back").alias("returned")))
+    # From here on there is one row for each number of days.
+    longer = Window.orderBy(F.desc("days"))
+    stay = 1 - F.col("returned") / F.col("at_risk")
+    return (per_length.withColumn("at_risk", F.sum("cases").over(longer)).filter("returned > 0")
+            .withColumn("share_away", F.product(stay).over(Window.orderBy("days"))).select("days", "at_risk", "returned", "share_away"))
+
+
 def order_header_conflicts(order_lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on name or time (a null counts as its own value)."""
     def distinct_with_null(c: str) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, band, exact_average, money_total, round_half_up,
+from cafeflow.functions.columns import (COUNT_BANDS, ITEM_BANDS, TOTAL_MONEY, band, exact_average, money_total, round_half_up,
                                         safe_ratio, stripped, week_start)
 from cafeflow.plans.model import distinct_lines, one_per_key, priced_sales
 
@@ -218,3 +218,40 @@ def top_item_by_daypart_all(order_lines: DataFrame, menu_items: DataFrame, bands
 def top_item_by_daypart(order_lines: DataFrame, menu_items: DataFrame, bands=ITEM_BANDS) -> DataFrame:
     """Top item per named band; lines outside the bands are dropped."""
     return _top_item_by_daypart(order_lines, menu_items, bands, False, "No Data")
+
+
+CUBE = ("month", "item_cat", "channel", "daypart")
+
+
+def sales_cube(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """Lines, orders, units and revenue for every combination of month, category, channel and daypart, with all subtotals.
+
+    ``level`` names the dimensions of a row; the others are null. Lines are brought
+    together once, by order. Orders that touch the same cells are then counted
+    together, so only the few different sets of cells are spread over the 16
+    levels, not the orders.
+    """
+    menu = menu_items.select("item_id", "item_cat", "item_price")
+    cell = F.struct(F.to_date(F.trunc("created_at", "month")).alias("month"), "item_cat",
+                    F.coalesce(F.lower(stripped("in_or_out")), F.lit("unknown")).alias("channel"),
+                    F.coalesce(band(F.hour("created_at"), COUNT_BANDS, "Other"), F.lit("Other")).alias("daypart"))
+    line = F.struct("row_id", cell.alias("cell"), F.col("quantity").cast("long").alias("units"),
+                    (F.col("quantity") * F.col("item_price")).cast(TOTAL_MONEY).alias("revenue"))
+    # The set drops copies of a line, which share its order.
+    orders = order_lines.join(menu, "item_id").groupBy("order_id").agg(F.collect_set(line).alias("lines"))
+    alike = (orders.groupBy(F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["cell"]))).alias("cells"))
+             .agg(F.count(F.lit(1)).alias("orders")).select("cells", F.lit(0).cast("long").alias("lines"), "orders", F.lit(None).cast("long").alias("units"),
+                                                            F.lit(None).cast(TOTAL_MONEY).alias("revenue")))
+    sums = (orders.select(F.explode("lines").alias("line")).groupBy("line.cell")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("line.units").alias("units"), money_total("line.revenue").alias("revenue"))
+            .select(F.array("cell").alias("cells"), "lines", F.lit(0).cast("long").alias("orders"), "units", "revenue"))
+
+    def at_level(bits: int) -> Column:
+        """The distinct cells of a row as seen with only some dimensions."""
+        level = [d for i, d in enumerate(CUBE) if bits >> i & 1]
+        return F.array_distinct(F.transform("cells", lambda c: F.struct(F.lit(",".join(level)).alias("level"), *[
+            (c[d] if d in level else F.lit(None).cast("date" if d == "month" else "string")).alias(d) for d in CUBE])))
+
+    levels = F.flatten(F.array(*[at_level(bits) for bits in range(1 << len(CUBE))]))
+    return (sums.unionByName(alike).withColumn("cell", F.explode(levels)).groupBy("cell.level", *[f"cell.{d}" for d in CUBE])
+            .agg(F.sum("lines").alias("lines"), F.sum("orders").alias("orders"), F.sum("units").alias("units"), money_total("revenue").alias("revenue")))

@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cafeflow.jobs import feed, item_sales, nightly, reference_tables
-from cafeflow.operators import (approx, attribution, baskets, customer_models, customers, forecasting, inventory,
-                                profit, quality, reallocation, sales, sequences, workforce)
+from cafeflow.operators import (approx, attribution, baskets, change_points, cover, customer_models, customers, forecasting,
+                                inventory, ordering, profit, quality, reallocation, sales, sequences, workforce)
 from cafeflow.session import checkpoint_root
 from cafeflow.sources.tables import Tables, table_path
 from cafeflow.streaming import jobs as streams
+from cafeflow.streaming import quiet
 
 
 def _t(spark: SparkSession, folder: str | Tables) -> Tables:
@@ -373,6 +374,35 @@ def feed_quarantine_summary(spark, folder) -> DataFrame:
     return feed.feed_quarantine_summary(_t(spark, folder).order_feed)
 
 
+def open_shift_cover(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return cover.open_shift_cover(t.rota, t.shift, t.staff, **kw)
+
+
+def peak_staff_on_duty(spark, folder) -> DataFrame:
+    t = _t(spark, folder); return cover.peak_staff_on_duty(t.rota, t.shift, t.staff)
+
+
+def ingredient_order_schedule(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder)
+    return ordering.ingredient_order_schedule(t.order_lines, t.menu_items, t.recipe, t.ingredients, t.inventory, **kw)
+
+
+def customer_return_curve(spark, folder) -> DataFrame:
+    return customers.customer_return_curve(_t(spark, folder).order_lines)
+
+
+def customer_name_typos(spark, folder) -> DataFrame:
+    return customers.customer_name_typos(_t(spark, folder).order_lines)
+
+
+def sales_cube(spark, folder) -> DataFrame:
+    t = _t(spark, folder); return sales.sales_cube(t.order_lines, t.menu_items)
+
+
+def sales_change_points(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return change_points.sales_change_points(t.order_lines, t.menu_items, **kw)
+
+
 # Streams, run over everything the table's files hold at the moment.
 def _lines(folder) -> str:
     return table_path(folder, "order_lines")
@@ -406,3 +436,7 @@ def stream_stock_depletion(spark, folder) -> DataFrame:
 
 def stream_order_feed(spark, folder) -> DataFrame:
     return streams.run_order_feed(spark, table_path(folder, "order_feed"), _run_dir(spark, "feed"))
+
+
+def stream_quiet_shifts(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return quiet.run_quiet_shifts(spark, _lines(folder), t.rota, t.shift, _run_dir(spark, "quiet"), **kw)

@@ -29,7 +29,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 FILES = 64
 
 
-def _start(stream: DataFrame, out_dir: str, handler, mode: str = "append", every: str | None = None,
+def start(stream: DataFrame, out_dir: str, handler, mode: str = "append", every: str | None = None,
            wait: bool = True):
     writer = (stream.writeStream.foreachBatch(handler).outputMode(mode)
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
@@ -81,7 +81,7 @@ def run_hourly_revenue(spark: SparkSession, landing: str, menu_items: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(hourly_partial(batch, menu_items), os.path.join(out_dir, "partials"), batch_id)
 
-    _start(lines, out_dir, handle, **kw)
+    start(lines, out_dir, handle, **kw)
     return hourly_revenue_view(spark, out_dir)
 
 
@@ -103,7 +103,7 @@ def run_daypart_counts(spark: SparkSession, landing: str, out_dir: str, bands=CO
             F.count(F.lit(1)).alias("order_count"))
         write_batch(part, os.path.join(out_dir, "partials"), batch_id)
 
-    _start(lines, out_dir, handle, **kw)
+    start(lines, out_dir, handle, **kw)
     parts = read_batches(spark, os.path.join(out_dir, "partials"), DAYPART_PARTIAL)
     return parts.groupBy("sale_date", "order_period").agg(F.sum("order_count").alias("order_count"))
 
@@ -153,7 +153,7 @@ def run_late_lines(spark: SparkSession, landing: str, out_dir: str, max_delay_se
         finally:
             batch.unpersist()
 
-    _start(lines, out_dir, handle, **kw)
+    start(lines, out_dir, handle, **kw)
     return read_batches(spark, late_root, LATE_SCHEMA).drop("batch").dropDuplicates(["row_id"])
 
 
@@ -201,7 +201,7 @@ def run_customer_visits(spark: SparkSession, landing: str, out_dir: str, gap_min
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(visit_slices(batch, gap_seconds), os.path.join(out_dir, "slices"), batch_id)
 
-    _start(lines, out_dir, handle, **kw)
+    start(lines, out_dir, handle, **kw)
     return visits(read_batches(spark, os.path.join(out_dir, "slices"), SLICE_SCHEMA), gap_seconds)
 
 
@@ -276,7 +276,7 @@ def run_stock_depletion(spark: SparkSession, landing: str, menu_items: DataFrame
         fresh = now.filter(F.col("depleted_on").isNotNull()).join(earlier, "ing_id", "left_anti")
         write_batch(fresh.select("ing_id", "depleted_on"), alert_root, batch_id)
 
-    _start(lines, out_dir, handle, **kw)
+    start(lines, out_dir, handle, **kw)
     return depletion(read_batches(spark, usage_root, USAGE_PARTIAL), read_batches(spark, dates_root, DATES_PARTIAL),
                      ingredients, inventory)
 
@@ -302,5 +302,5 @@ def run_order_feed(spark: SparkSession, landing: str, out_dir: str, **kw) -> Dat
         finally:
             parsed.unpersist()
 
-    _start(raw, out_dir, handle, **kw)
+    start(raw, out_dir, handle, **kw)
     return feed_jobs.read_store(spark, store)

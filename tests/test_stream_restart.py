@@ -5,10 +5,14 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cafeflow.operators import reference_sql
 from cafeflow.sources.tables import Tables
-from cafeflow.streaming import jobs
+from cafeflow.streaming import jobs, quiet
+from cafeflow.streaming.quiet import STRETCHES
+from cafeflow.streaming.sinks import read_batches, write_batch
 from tests.conftest import as_bag, duck
 
 
@@ -44,6 +48,22 @@ def test_streams_survive_a_restart(spark, data_root, tmp_path, name):
         assert sorted(alerts) == sorted(r.ing_id for r in result.collect() if r.depleted_on is not None)
 
 
+def test_quiet_shifts_are_alerted_and_corrected_across_a_restart(spark, data_root, tmp_path):
+    folder, landing, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "landing"), str(tmp_path / "out")
+    files, t = landed_files(spark, folder, str(tmp_path)), Tables(spark, folder)
+    os.makedirs(landing)
+    for part in (files[1:4], [files[0], *files[4:]]):  # the first lines come late
+        for f in part:
+            shutil.copy2(f, landing)
+        result = quiet.run_quiet_shifts(spark, landing, t.rota, t.shift, out, max_files_per_batch=2)
+    want = as_bag(duck(folder).execute(reference_sql("stream_quiet_shifts")).fetchall())
+    assert as_bag(result.collect()) == want
+    alerts = read_batches(spark, os.path.join(out, "alerts"), T.StructType([*STRETCHES, T.StructField("change", T.StringType())])).drop("batch")
+    standing = alerts.groupBy(*result.columns).agg(F.sum(F.when(F.col("change") == "raised", 1).otherwise(-1)).alias("n"))
+    assert standing.filter("n not in (0, 1)").isEmpty() and as_bag(standing.filter("n = 1").drop("n").collect()) == want
+    assert not alerts.filter("change = 'withdrawn'").isEmpty()
+
+
 def test_order_feed_stream_survives_a_restart(spark, data_root, tmp_path):
     folder, landing, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "landing"), str(tmp_path / "out")
     for part in ("line_no % 2 = 0", "line_no % 2 = 1"):
@@ -53,7 +73,6 @@ def test_order_feed_stream_survives_a_restart(spark, data_root, tmp_path):
 
 
 def test_a_replayed_batch_counts_once_and_a_stopped_try_not_at_all(spark, tmp_path):
-    from cafeflow.streaming.sinks import read_batches, write_batch
     rows, root = spark.createDataFrame([(1,), (2,)], "n long"), str(tmp_path / "out")
     stopped = os.path.join(root, "batch=0", "try=stopped")
     rows.write.parquet(stopped)
