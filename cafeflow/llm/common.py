@@ -19,6 +19,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores added until ``df`` has no such column, so that columns of any name can be kept."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def text_slices(batches, column: str = "text", max_bytes: int = BATCH_BYTES):
     """Cut record batches so that each holds about ``max_bytes`` of ``column`` (one row at least)."""
     for batch in batches:

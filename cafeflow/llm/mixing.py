@@ -14,11 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cafeflow.llm.common import saved
+from cafeflow.llm.common import saved, unused_names
 
 SLOTS = 4096
-# Below this share of all tokens, a domain whose target no document reaches is left out: trying would only empty others.
-LEAST_SHARE = 0.005
 # Labelled rows of a domain that are used at least, so that rare ones are learned too.
 LEAST_ROWS = 1000
 
@@ -76,8 +74,9 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance:
     Minimises the squared gap between expected and target tokens by domain over
     rates of zero or more, starting from one. The total is one percent above the
     smallest at which no domain with a positive target has to lose tokens.
-    Domains without tokens, and rare ones whose target is above their share of
-    every document, are left out and their targets shared among the others.
+    Domains without tokens, and those whose target is above their share of every
+    document, so that no rates can reach it, are left out and their targets
+    shared among the others.
     Stops when all gaps are below ``tolerance`` of the total, or after ``steps`` steps.
     """
     k = len(targets)
@@ -96,7 +95,7 @@ def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, tolerance:
     overlap = [F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i] * F.col("shares")[j]), F.lit(0.0)) for i in range(k) for j in range(k)]
     now = totals(*overlap, *[F.coalesce(F.max(F.col("shares")[i]), F.lit(0.0)) for i in range(k)])
     curve = [sum(now[k + i * k:k + (i + 1) * k]) for i in range(k)]
-    held = [n > 0 and (n > LEAST_SHARE * sum(now[:k]) or most >= t / (sum(targets) or 1.0)) for n, most, t in zip(now, now[-k:], targets)]
+    held = [n > 0 and most >= t / (sum(targets) or 1.0) for n, most, t in zip(now, now[-k:], targets)]
     weight = sum(t for t, h in zip(targets, held) if h) or 1.0
     size = 1.01 * max([n * weight / t for n, t, h in zip(now, targets, held) if h and t > 0] or [0.0])
     for _ in range(steps):
@@ -128,7 +127,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
 
 def resample(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """``docs`` with every row as often as ``mix`` gives it copies."""
-    drawn = mix(docs, labelled, targets).select(F.col("doc_id").alias("_doc"), F.col("key").alias("_key"), "copies").dropDuplicates(["_doc", "_key"])
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    return (docs.join(drawn, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    doc, key, copies, copy = unused_names(docs, "doc", "key", "copies", "copy")
+    drawn = (mix(docs, labelled, targets).select(F.col("doc_id").alias(doc), F.col("key").alias(key), F.col("copies").alias(copies))
+             .dropDuplicates([doc, key]))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(key))
+    return (docs.join(drawn, same).withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -94,6 +94,11 @@ def curve_keys(points: np.ndarray, centre: np.ndarray, spread: np.ndarray, ties:
     return (hilbert_index(grid) << TIE_BITS) | (ties & ((1 << TIE_BITS) - 1))
 
 
+# Sampled documents for each range: a few dozen bytes each at the driver.
+RANGE_SAMPLE = 16
+SAMPLE_SLOTS = 1 << 40
+
+
 def _projected(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     schema = pa.schema([("point", pa.list_(pa.float64())), ("tie", pa.int64())])
 
@@ -116,20 +121,26 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, range_bytes:
     (tokens of the document before the piece), ``ids`` (little-endian unsigned
     32-bit ids), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     Repeated rows are packed as often as they occur. An empty table gives no
-    rows. Scale and range bounds of the curve come from about ``sample_rows``
-    documents, chosen by hash; they decide how evenly ranges fill and nothing else.
+    rows. The curve is cut into ranges of about ``range_bytes`` of text, one for
+    each task. Its scale and the cuts come from ``sample_rows`` documents chosen by
+    hash, or RANGE_SAMPLE for each range if that is more; they decide how evenly
+    ranges fill and nothing else.
     """
     tie = F.xxhash64("doc_id", F.length("text"))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), tie.alias("tie"))
     count, size = rows.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
-    share = min(1.0, sample_rows / max(1, count))
-    chosen = _projected(rows.filter(F.pmod(F.xxhash64("tie"), F.lit(1_000_003)) < share * 1_000_003).select("text", "tie"),
-                        tokenizer_path).toArrow()
-    points = np.array(chosen.column("point").to_pylist(), np.float64).reshape(-1, DIMS)
+
+    def sampled(n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Points and ties of about ``n`` documents."""
+        chosen = rows.filter(F.pmod(F.xxhash64("tie"), F.lit(SAMPLE_SLOTS)) < min(1.0, n / max(1, count)) * SAMPLE_SLOTS)
+        found = _projected(chosen.select("text", "tie"), tokenizer_path).toArrow()
+        return found.column("point").combine_chunks().flatten().to_numpy().reshape(-1, DIMS), found.column("tie").to_numpy()
+
+    ranges = max(1, int((size or 0) // range_bytes))
+    points, ties = sampled(max(sample_rows, RANGE_SAMPLE * ranges))
     centre = points.mean(axis=0) if len(points) else np.zeros(DIMS)
     spread = np.maximum(points.std(axis=0), 1e-6) if len(points) else np.ones(DIMS)
-    ranges = max(1, int((size or 0) // range_bytes))
-    keys = np.sort(curve_keys(points, centre, spread, chosen.column("tie").to_numpy())) if len(points) else np.zeros(1, np.int64)
+    keys = np.sort(curve_keys(points, centre, spread, ties)) if len(points) else np.zeros(1, np.int64)
     bounds = keys[(np.arange(1, ranges) * len(keys)) // ranges]
 
     encoded_schema = pa.schema([("range", pa.int32()), ("key", pa.int64()), ("doc_id", pa.int64()), ("ids", pa.binary())])
@@ -160,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, range_bytes:
             yield as_batch(piece_schema, *zip(*packer.take()))
 
     return (rows.mapInArrow(encode_all, "range int, key long, doc_id long, ids binary")
-            .repartition("range").sortWithinPartitions("range", "key", "doc_id")
+            .repartitionById(ranges, F.col("range")).sortWithinPartitions("key", "doc_id")
             .mapInArrow(cut, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"))
 
 

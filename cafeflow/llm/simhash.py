@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cafeflow.llm.common import as_batch, connected_components, group_bounds, saved, text_slices, whole_groups
+from cafeflow.llm.common import as_batch, connected_components, group_bounds, saved, text_slices, unused_names, whole_groups
 
 SHINGLE_SEED = 42
 # Shingles whose bits are counted at a time, so that a very long text needs no more memory.
@@ -128,8 +128,9 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
 
 def keep_one(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest doc_id."""
-    first = F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.col("text_key").alias("key")))
-    chosen = near_duplicates(docs, words, max_bits).groupBy("group").agg(first.alias("_first")).select("_first.doc", "_first.key")
-    keyed = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_key": F.xxhash64("text")})
-    return (keyed.join(chosen, (F.col("_doc") == F.col("doc")) & (F.col("_key") == F.col("key")), "left_semi")
-            .dropDuplicates(["_doc", "_key"]).drop("_doc", "_key"))
+    doc, key = unused_names(docs, "doc", "key")
+    last = F.lit((1 << 63) - 1)
+    first = F.min(F.struct(F.coalesce("doc_id", last).alias(doc), F.col("text_key").alias(key)))
+    chosen = near_duplicates(docs, words, max_bits).groupBy("group").agg(first.alias("first")).select(f"first.{doc}", f"first.{key}")
+    keyed = docs.withColumns({doc: F.coalesce(F.col("doc_id").cast("long"), last), key: F.xxhash64("text")})
+    return keyed.join(chosen, [doc, key], "left_semi").dropDuplicates([doc, key]).drop(doc, key)

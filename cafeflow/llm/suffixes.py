@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cafeflow.llm.common import as_batch, text_slices
+from cafeflow.llm.common import as_batch, text_slices, unused_names
 
 PIECE = 8
 # A difference cover modulo 57: every residue is the difference of two of these.
@@ -269,15 +269,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, in_place: bool = False) -
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     text, doc = F.coalesce("text", F.lit("")).cast("binary"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     spans = find_repeats(docs.select(doc.alias("doc"), F.hash("text").cast("long").alias("key"), text.alias("text")), length)
-    lists = spans.groupBy("doc", "key").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    joined = (kept.withColumns({"_doc": doc, "_key": F.hash("text").cast("long")})
-              .join(lists, (F.col("_doc") == F.col("doc")) & (F.col("_key") == F.col("key")), "left")
-              .select(*[F.col(f"`{c}`") for c in kept.columns], "_spans"))
+    doc_name, key_name, found = unused_names(kept, "doc", "key", "spans")
+    lists = spans.groupBy(F.col("doc").alias(doc_name), F.col("key").alias(key_name)).agg(F.collect_list(F.struct("begin", "end")).alias(found))
+    joined = (kept.withColumns({doc_name: doc, key_name: F.hash("text").cast("long")}).join(lists, [doc_name, key_name], "left")
+              .select(*[F.col(f"`{c}`") for c in kept.columns], found))
     if in_place:
         def clean(batches):
             for batch in text_slices(batches):
                 texts = [t if not s else _without(t, s)[0].decode("utf-8", "ignore")
-                         for t, s in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())]
+                         for t, s in zip(batch.column("text").to_pylist(), batch.column(found).to_pylist())]
                 yield pa.RecordBatch.from_arrays([pa.array(texts, c.type) if n == "text" else c for n, c in zip(batch.schema.names, batch.columns)][:-1],
                                                  names=batch.schema.names[:-1])
 
@@ -286,7 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, in_place: bool = False) -
 
     def cut(batches):
         for batch in text_slices(batches):
-            out = [_without(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())]
+            out = [_without(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column(found).to_pylist())]
             columns = [pa.array(list(c), t) for c, t in zip(zip(*out), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], *added])
 

@@ -51,3 +51,16 @@ def test_a_corpus_without_language_labels_keeps_its_texts(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["key", "doc", "_key", "_doc", "_spans", "spans", "copies", "copy", "lang_pred", "kept", "n_bytes", "row", "group"]
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices(["the", "ing", "an", "or", "sch"], k=3)) for _ in range(40)) for _ in range(12)]
+    rows = [(i, t, "en" if i % 2 else "de", "s", len(t), *[f"{n} {i}" for n in names]) for i, t in enumerate([*texts, texts[3]])]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", `{n}` string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns, name
+        got = {tuple(r)[5:] for r in found.collect()}
+        assert got <= {r[5:] for r in rows} and len(got) >= 12 - (name == "language_mix") * 6, name

@@ -200,3 +200,13 @@ def test_search_equals_brute_force(spark, monkeypatch, page_rows):
     assert got == want
     few = search.top_k(df.filter("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2] and search.top_k(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_ranges_of_the_packing_curve_grow_with_the_corpus(spark, tokenizers_dir):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices(["coffee", "cup", "bean", "été", "milk"], k=rng.randrange(20, 60))) for _ in range(600)] + ["same words again"] * 600
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.pack(docs, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), range_bytes=4000, sample_rows=10)
+    sizes = [r[1] for r in packed.groupBy(F.shiftright("sequence_id", 36)).agg(F.sum(F.octet_length("ids"))).collect()]
+    ranges = sum(map(len, texts)) // 4000
+    assert 0.8 * ranges <= len(sizes) and max(sizes) < 5 * sum(sizes) / ranges
