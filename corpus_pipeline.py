@@ -23,8 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.fit(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    # Numbered columns, since the language is added to them under names that the documents may have too.
+    names = {c: "text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)}
+    found = language.identify(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), model)
+    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
