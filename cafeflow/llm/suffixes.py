@@ -263,10 +263,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, in_place: bool = False) -
     Strings are judged on the texts as given and never cross documents. ``kept``
     joins the bytes that stay. Null texts count as empty, a null doc_id as the
     smallest. Rows with equal doc_id and text are one document given twice, and
-    both stay. Columns of the added names that ``docs`` has are replaced.
+    both stay. Columns of ``docs`` with
+    the added names are replaced, unless nothing is added.
     """
     added = ("kept", "n_bytes", "n_removed", "n_spans")
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
+    kept = docs if in_place else docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     text, doc = F.coalesce("text", F.lit("")).cast("binary"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     spans = find_repeats(docs.select(doc.alias("doc"), F.hash("text").cast("long").alias("key"), text.alias("text")), length)
     doc_name, key_name, found = unused_names(kept, "doc", "key", "spans")
