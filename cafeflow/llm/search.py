@@ -203,12 +203,13 @@ def top_k(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     (from 1), ``vec_id`` and ``score``; ties go to the smaller vec_id, and a
     query never finds its own vec_id. With fewer candidates all are returned.
     Vectors that are null, empty or hold null or non-finite components take no
-    part, and neither do those of another size than most. A repeated row counts once.
+    part. Vectors are compared with those of their own length, each length in a
+    tree of its own. A repeated row counts once.
     """
     rows = saved(packed_vectors(vectors).dropDuplicates(["vec_id", "packed"]))
-    size = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows = rows.filter(F.col("size") == size["size"])
-    found = Tree(rows).search(rows.filter(is_query), k)
-    return found.select("query_id", "rank", "vec_id", "score")
+    sizes = rows.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.count_if(is_query).alias("asked")).filter("n > 1 and asked > 0")
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for size in [r.size for r in sizes.select("size").orderBy("size").collect()]:
+        alike = rows.filter(F.col("size") == size)
+        found = found.union(Tree(alike).search(alike.filter(is_query), k).select("query_id", "rank", "vec_id", "score"))
+    return found

@@ -80,13 +80,14 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_words: int = 5_000) ->
     At most about ``max_rows`` distinct texts are used, chosen by a hash of the
     text, and the ``max_words`` most telling words are kept. Two thirds of the
     texts give the lexicon and the rest the score, so that chance words cannot
-    vouch for themselves. A phrase of a lexicon word and a neighbour excuses the
+    vouch for themselves. A repeated text has the label that most of its rows
+    have, and is toxic in a tie. A phrase of a lexicon word and a neighbour excuses the
     word if clean texts use it and toxic ones do not.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
     share = min(1.0, max_rows / max(1, rows.count()))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    sample = saved(rows.filter(place < share * 1_000_003).dropDuplicates(["text"])
+    sample = saved(rows.filter(place < share * 1_000_003).groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
                    .withColumn("scoring", F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(3)) == 0).repartition(8))
     learning = sample.filter("not scoring")
     toxic, clean = (n or 0 for n in learning.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())

@@ -210,3 +210,18 @@ def test_ranges_of_the_packing_curve_grow_with_the_corpus(spark, tokenizers_dir)
     sizes = [r[1] for r in packed.groupBy(F.shiftright("sequence_id", 36)).agg(F.sum(F.octet_length("ids"))).collect()]
     ranges = sum(map(len, texts)) // 4000
     assert 0.8 * ranges <= len(sizes) and max(sizes) < 5 * sum(sizes) / ranges
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [2.0, 1.0]), (3, [1.0]), (4, [3.0]), (5, [4.0]), (6, [1.0, 1.0, 1.0])]
+    found = search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 3 == 0, k=1)
+    assert sorted((r.query_id, r.vec_id, r.score) for r in found.collect()) == [(0, 2, 2 << 20), (3, 5, 4 << 20)]
+
+
+def test_a_text_labelled_both_ways_has_the_label_of_most_rows(spark):
+    rows = [(f"{'grumblefrock ' * 3}word{i}", label) for i in range(60) for label in (1, 0, 1)] + [(f"plain word{i}", label) for i in range(60) for label in (0, 1, 0)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    for order in (F.col("toxic"), F.desc("toxic")):
+        model = toxicity.fit(labelled.orderBy(order))
+        scores = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame([(0, "a grumblefrock"), (1, "a plain cup")], "doc_id long, text string"), model).collect()}
+        assert scores[0] > 0.5 > scores[1]
