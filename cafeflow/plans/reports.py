@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cafeflow.jobs import feed, item_sales, nightly, reference_tables
 from cafeflow.operators import (approx, attribution, baskets, change_points, cover, customer_models, customers, forecasting,
-                                inventory, ordering, profit, quality, reallocation, sales, sequences, workforce)
+                                inventory, ordering, outages, profit, quality, reallocation, restatements, sales, sequences,
+                                suggestions, workforce)
 from cafeflow.session import checkpoint_root
 from cafeflow.sources.tables import Tables, table_path
 from cafeflow.streaming import jobs as streams
@@ -403,6 +404,19 @@ def sales_change_points(spark, folder, **kw) -> DataFrame:
     t = _t(spark, folder); return change_points.sales_change_points(t.order_lines, t.menu_items, **kw)
 
 
+def menu_outage_forecast(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder)
+    return outages.menu_outage_forecast(t.order_lines, t.menu_items, t.recipe, t.ingredients, t.inventory, **kw)
+
+
+def revenue_restatements(spark, folder) -> DataFrame:
+    t = _t(spark, folder); return restatements.revenue_restatements(t.order_lines, t.order_feed, t.menu_items)
+
+
+def customer_item_suggestions(spark, folder, **kw) -> DataFrame:
+    t = _t(spark, folder); return suggestions.customer_item_suggestions(t.order_lines, t.menu_items, **kw)
+
+
 # Streams, run over everything the table's files hold at the moment.
 def _lines(folder) -> str:
     return table_path(folder, "order_lines")
