@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cafeflow.llm.common import as_batch, connected_components, group_bounds, saved, whole_groups
 
@@ -53,11 +54,20 @@ def lattice_cells(unit: np.ndarray, tables: int, width: float) -> np.ndarray:
     return out
 
 
-def _unit(packed: list[bytes]) -> np.ndarray:
-    x = np.stack([np.frombuffer(p, "<f8") for p in packed])
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _by_size(vectors: pa.Array):
+    """The vectors of each length as one matrix, with their rows."""
+    ends, values = vectors.offsets.to_numpy(), vectors.values.to_numpy(zero_copy_only=False)
+    sizes = np.diff(ends)
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        yield at, values[ends[at][:, None] + np.arange(size)]
+
+
 def in_blocks(filed: DataFrame, sizes: DataFrame) -> DataFrame:
     """``filed`` with ``part``, the rows to compare in one go, and ``side``.
 
@@ -75,23 +85,55 @@ def in_blocks(filed: DataFrame, sizes: DataFrame) -> DataFrame:
     return dealt.select(*filed.columns, part.alias("part"), side.alias("side"))
 
 
-def _links(ids, weight, unit, cells, cell, least, cut=0):
-    """Found links of one cell that the two vectors meet in first: neighbours counted per row, and joining pairs.
+def _near_pairs(unit, starts, sizes, side, least):
+    """Pairs of rows of one part, and of different sides where it has sides, whose cosine is at least ``least``.
 
-    With ``cut``, only the rows before it are compared with those from it on.
+    Parts of the same size are compared together, a large one in strips.
+    """
+    for n in np.unique(sizes[sizes > 1]):
+        first = starts[sizes == n]
+        if n <= ROWS:
+            step = max(1, min(ROWS * ROWS // (n * n), 8 * ROWS // n))
+            for lo in range(0, len(first), step):
+                rows = first[lo:lo + step, None] + np.arange(n)
+                x = unit[rows]
+                part, a, b = np.nonzero(x @ x.transpose(0, 2, 1) >= least)
+                part, a, b = part[a < b], a[a < b], b[a < b]
+                a, b = rows[part, a], rows[part, b]
+                apart = (side[a] == 0) | (side[a] != side[b])
+                yield a[apart], b[apart]
+            continue
+        for s in first:
+            cut = int((side[s:s + n] == 1).sum())
+            if side[s] and cut in (0, n):
+                continue
+            for lo in range(s, s + (cut or n), ROWS):
+                hi, against = min(lo + ROWS, s + (cut or n)), max(lo, s + cut)
+                a, b = np.nonzero(unit[lo:hi] @ unit[against:s + n].T >= least)
+                a, b = a + lo, b + against
+                yield a[a < b], b[a < b]
+
+
+def _links(ids, weight, unit, part, side, cell, least, tables, width):
+    """Links found in whole parts: per row its neighbours, and pairs that join what is linked.
+
+    Rows may meet in several cells; their link counts in the smallest one.
     """
     count, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for lo in range(0, cut or len(ids), ROWS):
-        hi, against = min(lo + ROWS, cut or len(ids)), max(lo, cut)
-        a, b = np.nonzero(unit[lo:hi] @ unit[against:].T >= least)
-        a, b = a + lo, b + against
-        a, b = a[a < b], b[a < b]
-        for at in range(0, len(a), 1 << 16):
-            x, y = a[at:at + (1 << 16)], b[at:at + (1 << 16)]
+    cells, known = np.empty((len(ids), tables, 2), np.int64), np.zeros(len(ids), bool)
+    starts, sizes = group_bounds(part)
+    for near_a, near_b in _near_pairs(unit, starts, sizes, side, least):
+        new = np.zeros(len(ids), bool)
+        new[near_a] = new[near_b] = True
+        new &= ~known
+        if new.any():
+            cells[new], known[new] = lattice_cells(unit[new], tables, width), True
+        for at in range(0, len(near_a), 1 << 16):
+            x, y = near_a[at:at + (1 << 16)], near_b[at:at + (1 << 16)]
             common = np.where((cells[x][:, :, :, None] == cells[y][:, :, None, :]).any(axis=3), cells[x], np.iinfo(np.int64).max)
-            new = common.reshape(len(x), -1).min(axis=1) == cell
-            np.add.at(count, x[new], weight[y[new]])
-            np.add.at(count, y[new], weight[x[new]])
+            here = common.reshape(len(x), -1).min(axis=1) == cell[x]
+            np.add.at(count, x[here], weight[y[here]])
+            np.add.at(count, y[here], weight[x[here]])
             while len(x):  # neighbours take over the smaller label until all linked rows share one
                 low = np.minimum(label[x], label[y])
                 open_ = label[x] != label[y]
@@ -102,8 +144,9 @@ def _links(ids, weight, unit, cells, cell, least, cut=0):
                 label = label[label]
     while (label != label[label]).any():
         label = label[label]
-    moved = label != np.arange(len(ids))
-    return count, ids[moved], ids[label[moved]]
+    moved, linked = label != np.arange(len(ids)), count > 0
+    return (np.concatenate([ids[linked], ids[moved]]), np.concatenate([ids[linked], ids[label[moved]]]),
+            np.concatenate([count[linked], np.zeros(moved.sum(), np.int64)]))
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = 10, width: float = 0.2) -> DataFrame:
@@ -120,28 +163,23 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = 10, wi
     size_schema = pa.schema([("cell", pa.int64()), ("n", pa.int64())])
     schema = pa.schema([("cell", pa.int64()), ("id", pa.int64()), ("weight", pa.int64()), ("packed", pa.binary())])
     link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
+    # Vectors travel in their own precision and are compared in double precision.
+    number = "<f4" if vectors.schema["embedding"].dataType.elementType == T.FloatType() else "<f8"
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     takes_part = F.col("vec_id").isNotNull() & finite("embedding") & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))
     good = rows.filter(takes_part)
     classes = saved(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")))
 
-    def by_size(table):
-        packed = [np.asarray(v, "<f8").tobytes() for v in table.column("embedding").to_pylist()]
-        sizes = np.array([len(p) for p in packed])
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            yield at, [packed[i] for i in at]
-
     def file(batches):
         for batch in batches:
             ids, weight = batch.column("id").to_numpy(), batch.column("weight").to_numpy()
-            for at, packed in by_size(batch):
+            for at, x in _by_size(batch.column("embedding")):
                 for lo in range(0, len(at), ROWS):
-                    part = at[lo:lo + ROWS]
-                    cells = lattice_cells(_unit(packed[lo:lo + ROWS]), tables, width).reshape(len(part), -1)
-                    n = cells.shape[1]
-                    yield as_batch(schema, cells.ravel(), np.repeat(ids[part], n), np.repeat(weight[part], n),
-                                   [p for p in packed[lo:lo + ROWS] for _ in range(n)])
+                    part, some = at[lo:lo + ROWS], x[lo:lo + ROWS]
+                    cells = lattice_cells(_unit(some), tables, width).reshape(len(part), -1)
+                    copies = np.repeat(np.arange(len(part)), cells.shape[1])
+                    packed = pa.array([v.tobytes() for v in some.astype(number)], pa.binary())
+                    yield as_batch(schema, cells.ravel(), ids[part][copies], weight[part][copies], packed.take(pa.array(copies)))
 
     def count_cells(batches):
         for batch in file(batches):
@@ -149,28 +187,16 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = 10, wi
 
     def compare(batches):
         for table in whole_groups(batches, "part"):
-            part, side, cell, ids, weight = (table.column(c).to_numpy() for c in ("part", "side", "cell", "id", "weight"))
-            packed, out = table.column("packed"), []
-            for s, n in zip(*(x.tolist() for x in group_bounds(part))):
-                if n == 1:
-                    continue
-                rows = packed.slice(s, n).to_pylist()
-                sizes = np.array([len(r) for r in rows])
-                for size in np.unique(sizes):
-                    at = np.flatnonzero(sizes == size)
-                    if side[s] and len(np.unique(side[s + at])) < 2:
-                        continue
-                    unit = _unit([rows[i] for i in at])
-                    near = np.flatnonzero((unit @ unit.T >= least).sum(axis=1) > 1) if len(at) <= ROWS else np.arange(len(at))
-                    if len(near) > 1:
-                        at, unit = at[near], unit[near]
-                        cut = int((side[s + at] == 1).sum())
-                        if side[s] and cut in (0, len(at)):
-                            continue
-                        count, a, b = _links(ids[s + at], weight[s + at], unit, lattice_cells(unit, tables, width), cell[s], least, cut)
-                        out += [(ids[s + at], ids[s + at], count), (a, b, np.zeros(len(a), np.int64))]
-            if out:
-                yield as_batch(link_schema, *(np.concatenate(c) for c in zip(*out)))
+            _, rows = group_bounds(table.column("part").to_numpy())
+            table = table.filter(pa.array(np.repeat(rows > 1, rows)))
+            packed = table.column("packed").to_pylist()
+            sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+            columns = [table.column(c).to_numpy() for c in ("id", "weight", "part", "side", "cell")]
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                unit = _unit(np.frombuffer(b"".join(packed[i] for i in at), number).reshape(len(at), -1))
+                ids, weight, part, side, cell = (c[at] for c in columns)
+                yield as_batch(link_schema, *_links(ids, weight, unit, part, side, cell, least, tables, width))
 
     filed = classes.mapInArrow(file, "cell long, id long, weight long, packed binary")
     sizes = classes.mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
