@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafeflow.llm.common import as_batch, connected_components, group_bounds, saved, text_slices, unused_names, whole_groups
@@ -20,6 +20,8 @@ from cafeflow.llm.common import as_batch, connected_components, group_bounds, sa
 SHINGLE_SEED = 42
 # Shingles whose bits are counted at a time, so that a very long text needs no more memory.
 CHUNK = 1 << 16
+# Fingerprints of one block that are compared in one go; more are compared by several tasks.
+CROWD = 8192
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -76,6 +78,18 @@ def _spanning_links(group: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
+def split_crowds(sized: DataFrame) -> DataFrame:
+    """Blocks of more than CROWD fingerprints as smaller ``block``s in which any two of them still meet.
+
+    ``sized`` has the number of fingerprints ``n`` of each ``block``. They are
+    dealt to parts of about CROWD, and each pair of parts is a block of its own.
+    """
+    parts, other = F.ceil(F.col("n") / CROWD).cast("int"), F.col("other")
+    dealt = (sized.filter(F.col("n") > CROWD).withColumn("part", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).filter(F.col("part") != other))
+    return dealt.select(F.xxhash64("block", F.least("part", other), F.greatest("part", other)).alias("block"), "fingerprint")
+
+
 def block_links(fps: DataFrame, max_bits: int, shared: int = 3) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints that connect every pair within ``max_bits`` bits.
 
@@ -102,7 +116,10 @@ def block_links(fps: DataFrame, max_bits: int, shared: int = 3) -> DataFrame:
                 links += _spanning_links(fp[s:s + n], max_bits)
             yield as_batch(schema, [x for x, _ in links], [y for _, y in links])
 
-    return keyed.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long")
+    sized = keyed.repartition("block").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("block")))
+    usual = sized.filter(F.col("n") <= CROWD).select("block", "fingerprint").sortWithinPartitions("block")
+    crowds = split_crowds(sized).repartition("block").sortWithinPartitions("block")
+    return usual.mapInArrow(run, "a long, b long").union(crowds.mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:

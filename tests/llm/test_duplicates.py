@@ -57,6 +57,20 @@ def test_simhash_groups_match_all_pairs(spark):
     assert got == {r[0]: (f"{f:016x}", c) for r, f, c in zip(rows, fps, want)}
 
 
+@pytest.mark.parametrize("crowd", [8, 8192])
+def test_crowded_blocks_lose_no_link(spark, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
+    rng = random.Random(8)
+    starts = [rng.getrandbits(64) for _ in range(6)]
+    prints = sorted({s ^ sum({1 << rng.randrange(20) for _ in range(rng.randrange(7))}) for s in starts for _ in range(60)})
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    links = simhash.block_links(spark.createDataFrame([(f,) for f in signed], "fingerprint long"), 4)
+    assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= 4 for a, b in links.collect())
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    linked = np.array([[((a ^ b) & (1 << 64) - 1).bit_count() <= 4 for b in signed] for a in signed])
+    assert [roots.get(f, f) for f in signed] == list(smallest_reachable(signed, linked))
+
+
 def test_keep_one_leaves_one_document_of_each_group(spark):
     rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", "y"), (2, "quite another text than that", None), (2, "quite another text than that", None),
             (None, "lost its id but not its text", "z"), (2, "the same id with other words", "q")]
