@@ -1,6 +1,7 @@
 """Streams on small invented tables: late lines, copies and visits of a busy name."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -57,3 +58,12 @@ def test_a_name_with_lines_every_minute_is_one_visit(spark, tmp_path):
     found = jobs.visits(slices, 1800).orderBy("visit_start").collect()
     assert [(r.lines, r.orders) for r in found] == [(3000, 1500), (1, 1)]
     assert slices.select(F.max("lines")).first()[0] <= 2
+
+
+def test_visits_count_copies_and_orders_once_without_a_record_of_every_line(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1, 8)
+    at = [(i, "O1", day + dt.timedelta(minutes=m), "It001", 1, "Ann", "in") for i, m in enumerate((0, 25, 50, 120))]
+    land(spark, str(tmp_path / "in"), at[:2] + at[:1], at[1:3], at[3:] + at[:1])
+    found = jobs.run_customer_visits(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_batch=1).orderBy("visit_start").collect()
+    assert [(r.lines, r.orders) for r in found] == [(3, 1), (1, 1)]
+    assert not os.path.exists(tmp_path / "out" / "checkpoint" / "state")
