@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cafeflow.functions.columns import attach_scalars, money_total
-from cafeflow.plans.model import distinct_lines
+from cafeflow.plans.model import distinct_lines, lines_by_order
 from cafeflow.session import checkpoint_root
 
 
@@ -205,7 +205,7 @@ def order_header_conflicts(order_lines: DataFrame) -> DataFrame:
 
 def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
     """Orders and units per basket size (lines per order), with each size's share of orders."""
-    per_order = distinct_lines(order_lines).groupBy("order_id").agg(
+    per_order = lines_by_order(order_lines, ("row_id", "order_id", "quantity")).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("basket_lines"), F.sum("quantity").alias("u"))
     sizes = per_order.groupBy("basket_lines").agg(F.count(F.lit(1)).alias("orders"), F.sum("u").alias("units"))
     total = sizes.agg(F.sum("orders").alias("_all"))

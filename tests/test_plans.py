@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from cafeflow.plans import reports
+from cafeflow.plans import model, reports
 
 
 def plan_text(df) -> str:
@@ -64,3 +64,9 @@ def test_reports_over_distinct_lines_do_not_shuffle_by_row_id(spark, data_root,
     plan = plan_text(getattr(reports, name)(spark, Tables(spark, folder, distinct_lines=True)))
     assert "order_lines.parquet" in plan and "hashpartitioning(row_id" not in plan
     assert "hashpartitioning(row_id" in plan_text(getattr(reports, name)(spark, folder))
+
+
+def test_basket_sizes_shuffle_lines_once_by_order(spark, data_root, monkeypatch):
+    monkeypatch.setattr(model, "LINES_OF_TASK", 500)
+    plan = plan_text(reports.basket_size_distribution(spark, os.path.join(data_root, "sf0.001")))
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(row_id" not in plan
