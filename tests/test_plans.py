@@ -70,3 +70,9 @@ def test_basket_sizes_shuffle_lines_once_by_order(spark, data_root, monkeypatch)
     monkeypatch.setattr(model, "LINES_OF_TASK", 500)
     plan = plan_text(reports.basket_size_distribution(spark, os.path.join(data_root, "sf0.001")))
     assert "hashpartitioning(order_id" in plan and "hashpartitioning(row_id" not in plan
+
+
+def test_a_summary_of_visits_joins_nothing(spark):
+    from cafeflow.streaming import jobs
+    slices = spark.createDataFrame([], jobs.SLICE_SCHEMA)
+    assert "Join" not in jobs.visit_summary(jobs.visits(slices, 1800))._jdf.queryExecution().optimizedPlan().toString()
