@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import attach_scalars
-from cafeflow.plans.model import one_per_key
+from cafeflow.plans.model import dealt_by_order, one_per_key
 from cafeflow.session import checkpoint_root
 
 # Pairs and triples of an order's distinct items in ascending item_id order,
@@ -50,7 +50,7 @@ def item_chains(order_lines: DataFrame, menu_items: DataFrame, lengths=(2, 3)) -
 
 
 def _baskets(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    lines = order_lines.join(menu_items.select("item_id"), "item_id", "left_semi")
+    lines = dealt_by_order(order_lines.select("order_id", "item_id")).join(menu_items.select("item_id"), "item_id", "left_semi")
     return lines.groupBy("order_id").agg(F.collect_set("item_id").alias("items"))
 
 

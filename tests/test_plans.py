@@ -76,3 +76,12 @@ def test_a_summary_of_visits_joins_nothing(spark):
     from cafeflow.streaming import jobs
     slices = spark.createDataFrame([], jobs.SLICE_SCHEMA)
     assert "Join" not in jobs.visit_summary(jobs.visits(slices, 1800))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_more_lines_make_more_baskets_tasks_not_larger_ones(spark, data_root, monkeypatch):
+    from cafeflow.operators import baskets
+    from cafeflow.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(model, "LINES_OF_TASK", 500)
+    found = baskets._checkpointed_baskets(t.order_lines, t.menu_items)
+    assert found.rdd.getNumPartitions() == 1 + t.order_lines.count() // 500
