@@ -75,17 +75,13 @@ def ingest_order_feed(feed: DataFrame, out_dir: str) -> DataFrame:
 
 
 # --- Order line store ---------------------------------------------------------------------------
-# ``<store>/lines/load=<id>`` holds the typed lines of one load as plain Parquet, by block of row_ids.
+# ``<store>/lines/load=<id>`` holds the typed lines of one load as plain Parquet, as they came.
 # Loads only add lines. Each line remembers the export file and line it came from (null for the
 # initial load), and readers take the latest one of each row_id. So a load may be repeated or arrive
 # in any order. One that was stopped lacks Spark's _SUCCESS marker and is not read.
 
-# Row_ids of one block: large enough for few folders, small enough to look up a few corrections.
-BLOCK_ROWS = 10_000_000
-# Tasks that share the writing of a block.
-WRITERS = 8
 SOURCE = T.StructType([T.StructField("src_file", T.StringType()), T.StructField("src_line", T.IntegerType())])
-STORED_SCHEMA = T.StructType([*SCHEMAS["order_lines"], *SOURCE, T.StructField("load", T.StringType()), T.StructField("block", T.LongType())])
+STORED_SCHEMA = T.StructType([*SCHEMAS["order_lines"], *SOURCE])
 MERGED_SCHEMA = "file_name string, lines long, mark decimal(38,0)"
 
 
@@ -93,9 +89,7 @@ def add_lines(lines: DataFrame, store: str) -> None:
     """Add typed lines to the store: those of ``valid_lines``, or order lines as the initial load."""
     origin = ("file_name", "line_no") if "file_name" in lines.columns else (F.lit(None), F.lit(None))
     source = [(F.col(c) if isinstance(c, str) else c).cast(f.dataType).alias(f.name) for c, f in zip(origin, SOURCE)]
-    (lines.select(*FIELDS, *source, F.floor(F.col("row_id") / BLOCK_ROWS).cast("long").alias("block"))
-     .repartition("block", F.pmod("row_id", F.lit(WRITERS)))
-     .write.partitionBy("block").parquet(os.path.join(store, "lines", f"load={uuid.uuid4().hex}")))
+    lines.select(*FIELDS, *source).write.parquet(os.path.join(store, "lines", f"load={uuid.uuid4().hex}"))
 
 
 def loads(spark: SparkSession, store: str) -> list[str]:
@@ -104,26 +98,28 @@ def loads(spark: SparkSession, store: str) -> list[str]:
 
 
 def stored_lines(spark: SparkSession, store: str, of_loads: list[str] | None = None) -> DataFrame:
-    """Every line ever loaded, with its source, ``load`` and ``block``."""
+    """Every line ever loaded, with its source."""
     folders = loads(spark, store) if of_loads is None else of_loads
     if not folders:
         return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).option("basePath", os.path.join(store, "lines")).parquet(*folders)
+    # Loads of earlier versions lie in folders of their own for each range of row_ids.
+    return spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def latest_lines(stored: DataFrame) -> DataFrame:
+def latest_lines(stored: DataFrame, columns=FIELDS) -> DataFrame:
     """One order line per row_id: the one from the greatest export file and line, the initial load last.
 
-    A ``max`` over a struct combines map-side, so no task sorts a row_id's lines.
+    Few lines share a row_id, so they are moved as they are; combining them
+    before that would sort every line twice.
     """
-    values = [c for c in FIELDS if c != "row_id"]
-    best = stored.groupBy("row_id").agg(F.max(F.struct("src_file", "src_line", *values)).alias("best"))
+    values = [c for c in columns if c != "row_id"]
+    best = stored.select("row_id", *SOURCE.names, *values).repartition("row_id").groupBy("row_id").agg(F.max(F.struct("src_file", "src_line", *values)).alias("best"))
     return best.select("row_id", *[F.col(f"best.{c}").alias(c) for c in values])
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The order line table as merged so far."""
-    return latest_lines(stored_lines(spark, store))
+def read_store(spark: SparkSession, store: str, columns=FIELDS) -> DataFrame:
+    """The order line table as merged so far, or only some of its columns."""
+    return latest_lines(stored_lines(spark, store), columns)
 
 
 def merged_files(spark: SparkSession, store: str) -> DataFrame:

@@ -43,8 +43,8 @@ def daily_item_sales(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
 
 def changed_dates(spark: SparkSession, store: str, new: list[str]) -> DataFrame:
     """Calendar dates (null included) that a line of the ``new`` loads has or had in an earlier one."""
-    touched = order_feed.stored_lines(spark, store, new).select("block", "row_id").distinct()
-    return (order_feed.stored_lines(spark, store).join(touched, ["block", "row_id"], "left_semi")
+    touched = order_feed.stored_lines(spark, store, new).select("row_id").distinct()
+    return (order_feed.stored_lines(spark, store).join(touched, "row_id", "left_semi")
             .select(F.to_date("created_at").alias("_date"), F.lit(True).alias("_changed")).distinct())
 
 

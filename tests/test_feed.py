@@ -125,3 +125,13 @@ def test_white_space_of_any_kind_is_trimmed_and_second_60_rejected(spark):
     line = feed.valid_lines(parsed).collect()
     assert [(r.row_id, r.item_id, r.cust_name, r.in_or_out) for r in line] == [(10, "It001", "Ann", "in")]
     assert [r.reason for r in feed.quarantined_lines(parsed).collect()] == ["bad created_at"]
+
+
+def test_lines_are_stored_as_they_came_beside_loads_kept_by_ranges_of_row_ids(spark, tmp_path):
+    store = str(tmp_path / "store")
+    lines = make_df(spark, "order_lines", [(i * 5_000_000, f"O{i}", T(2024, 1, 1), "It001", 1, "Ann", "in") for i in range(12)])
+    feed.add_lines(lines.repartition(3), store)
+    assert len(glob.glob(os.path.join(store, "lines", "load=*", "*.parquet"))) == 3
+    older = lines.selectExpr("*", "cast(null as string) src_file", "cast(null as int) src_line", "row_id div 10000000 block")
+    older.write.partitionBy("block").parquet(os.path.join(store, "lines", "load=older"))
+    assert sorted(map(tuple, feed.read_store(spark, store).collect())) == sorted(map(tuple, lines.collect()))
