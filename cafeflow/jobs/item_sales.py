@@ -17,6 +17,8 @@ from cafeflow.functions.columns import TOTAL_MONEY, stripped
 from cafeflow.jobs import feed as order_feed
 from cafeflow.sources.tables import finished
 
+# What daily sales need of a line.
+LINE_COLUMNS = ("row_id", "order_id", "created_at", "item_id", "quantity")
 SALES_SCHEMA = ("sale_date date, item_id string, lines bigint, repaired_lines bigint, orders bigint, units bigint, "
                 "revenue decimal(38,2)")
 
@@ -58,7 +60,7 @@ def lines_of_dates(spark: SparkSession, store: str, dates: DataFrame) -> DataFra
         return lines.join(dates, F.to_date("created_at").eqNullSafe(F.col("_date")), "left")
 
     possible = dated(order_feed.stored_lines(spark, store)).filter("_changed or src_file is not null").drop("_date", "_changed")
-    return dated(order_feed.latest_lines(possible)).filter("_changed").drop("_date", "_changed")
+    return dated(order_feed.latest_lines(possible, LINE_COLUMNS)).filter("_changed").drop("_date", "_changed")
 
 
 def refresh_item_sales(order_lines: DataFrame, feed: DataFrame, menu_items: DataFrame, folder: str) -> DataFrame:
@@ -82,7 +84,7 @@ def refresh_item_sales(order_lines: DataFrame, feed: DataFrame, menu_items: Data
             sales = (kept.join(dates, kept.sale_date.eqNullSafe(dates["_date"]), "left_anti")
                      .unionByName(daily_item_sales(lines_of_dates(spark, store, dates), menu_items)))
         else:
-            sales = daily_item_sales(order_feed.read_store(spark, store), menu_items)
+            sales = daily_item_sales(order_feed.read_store(spark, store, LINE_COLUMNS), menu_items)
         place = os.path.join(folder, "sales", f"{len(last) + 1:08d}-{uuid.uuid4().hex}")
         table = os.path.join(place, "table")
         # A few rows for each date and menu item, however many lines there are.

@@ -135,3 +135,10 @@ def test_lines_are_stored_as_they_came_beside_loads_kept_by_ranges_of_row_ids(sp
     older = lines.selectExpr("*", "cast(null as string) src_file", "cast(null as int) src_line", "row_id div 10000000 block")
     older.write.partitionBy("block").parquet(os.path.join(store, "lines", "load=older"))
     assert sorted(map(tuple, feed.read_store(spark, store).collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_reading_some_columns_of_the_store_leaves_out_the_others(spark, tmp_path):
+    feed.add_lines(base_lines(spark), str(tmp_path))
+    few = feed.read_store(spark, str(tmp_path), ("row_id", "quantity"))
+    assert sorted(map(tuple, few.collect())) == [(1, 1), (2, 1)]
+    assert "cust_name" not in few._jdf.queryExecution().executedPlan().toString()
