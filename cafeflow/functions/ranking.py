@@ -59,10 +59,11 @@ def global_rank(df: DataFrame, value: str, out: str, *, dense: bool = False, des
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64) -> DataFrame:
-    """Add ``out``: the greatest ``value_col`` over rows with a smaller ``order_col`` (null if none).
+    """Add ``out``: the greatest ``value_col`` over rows with a smaller ``order_col``, a whole number (null if none).
 
     Same bucketing as ``global_rank``: a running maximum inside each equal-depth
-    bucket of ``order_col`` plus the maximum of all earlier buckets.
+    bucket of ``order_col`` plus the maximum of all earlier buckets. Rows move
+    once, to their bucket.
     """
     key = F.col(order_col).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
@@ -70,13 +71,10 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str, b
     bucketed = (attach_scalars(df, bounds)
                 .withColumn("_bucket", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < key)), F.lit(0)))
                 .drop("_bounds"))
-    within = Window.partitionBy("_bucket").orderBy(order_col)
-    # Rows sharing an order value are not "before" one another.
-    per_key = bucketed.groupBy("_bucket", order_col).agg(F.max(value_col).alias("_kmax"))
-    per_key = per_key.withColumn("_local", F.max("_kmax").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    # A range, since rows sharing an order value are not "before" one another.
+    before = Window.partitionBy("_bucket").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     tops = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = tops.withColumn("_earlier", F.max("_bmax").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).select("_bucket", "_earlier")
-    keyed = (per_key.join(F.broadcast(earlier), "_bucket")
-             .select("_bucket", order_col, F.greatest("_local", "_earlier").alias(out)))
-    return bucketed.join(keyed, ["_bucket", order_col]).drop("_bucket")
+    return (bucketed.withColumn("_local", F.max(value_col).over(before)).join(F.broadcast(earlier), "_bucket")
+            .select(*df.columns, F.greatest("_local", "_earlier").alias(out)))

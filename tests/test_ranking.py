@@ -38,3 +38,9 @@ def test_prefix_max_before_matches_brute_force(spark):
     for k, v in rows:
         earlier = [w for kk, w in rows if kk < k and w is not None]
         assert got[(k, v)] == (max(earlier) if earlier else None)
+
+
+def test_prefix_max_before_moves_rows_only_to_their_bucket(spark):
+    df = spark.range(100).selectExpr("id as k", "id % 7 as v")
+    plan = prefix_max_before(df, "k", "v", "hw")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_bucket" in plan and ", k#" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
