@@ -85,3 +85,12 @@ def test_more_lines_make_more_baskets_tasks_not_larger_ones(spark, data_root, mo
     monkeypatch.setattr(model, "LINES_OF_TASK", 500)
     found = baskets._checkpointed_baskets(t.order_lines, t.menu_items)
     assert found.rdd.getNumPartitions() == 1 + t.order_lines.count() // 500
+
+
+def test_customer_features_shuffle_lines_once_by_order(spark, data_root, monkeypatch):
+    monkeypatch.setattr(model, "LINES_OF_TASK", 500)
+    from cafeflow.operators import customer_models
+    from cafeflow.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(customer_models.customer_features(t.order_lines, t.menu_items, customer_models._cutoff(t.order_lines, "2024-06-01")))
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(row_id" not in plan
