@@ -2,7 +2,8 @@
 
 1. The input tables are copied once into ``<out>/snapshot`` (order lines with
    each row_id once), so every report reads the same data, the de-duplication
-   shuffle happens once, and the reports' lineage starts at the snapshot.
+   shuffle happens once, and the reports' lineage starts at the snapshot. An
+   order's lines lie in one file, so reports combine them before they move them.
 2. Each report is written to ``<out>/reports/<name>``. Spark writes a
    ``_SUCCESS`` marker last; a report whose marker exists is skipped when the
    run is restarted. A folder that a stopped run left half written stays as it
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cafeflow.plans import reports
-from cafeflow.plans.model import distinct_lines
+from cafeflow.plans.model import LINE_COLUMNS, lines_by_order
 from cafeflow.sources.tables import REFERENCE_TABLES, Tables, exists, read_table, table_path
 
 NIGHTLY_REPORTS = (
@@ -62,7 +63,7 @@ def take_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str) -> st
     if not done:
         for name in REFERENCE_TABLES:
             read_table(spark, source_dir, name).write.parquet(table_path(folder, name))
-        distinct_lines(read_table(spark, source_dir, "order_lines")).write.parquet(table_path(folder, "order_lines"))
+        lines_by_order(read_table(spark, source_dir, "order_lines"), LINE_COLUMNS).write.parquet(table_path(folder, "order_lines"))
     return folder
 
 

@@ -59,14 +59,12 @@ def staff_sales(order_lines, menu_items, rota, shift) -> DataFrame:
     sets meet the people, so neither lines nor orders ever meet the rota.
     """
     pairs = _shift_pairs(order_lines, menu_items, shift)
-    # One aggregate of the sales per (dated shift, order); everything below reads it.
-    order_shifts = pairs.groupBy("shift_id", "sale_date", "order_id").agg(
+    # Sums combine to a few rows before they move, so only the orders' keys are moved for all sales.
+    per_shift = pairs.groupBy("shift_id", "sale_date").agg(
         F.sum("quantity").alias("q"), F.sum("revenue").alias("rev"),
         F.sum("item_price").alias("psum"), F.count("item_price").alias("pcnt"))
-    per_shift = order_shifts.groupBy("shift_id", "sale_date").agg(
-        F.sum("q").alias("q"), F.sum("rev").alias("rev"), F.sum("psum").alias("psum"), F.sum("pcnt").alias("pcnt"))
     dated = F.struct("shift_id", "sale_date")
-    sets = (order_shifts.groupBy("order_id").agg(F.array_sort(F.collect_set(dated)).alias("_set"))
+    sets = (pairs.select("shift_id", "sale_date", "order_id").distinct().groupBy("order_id").agg(F.array_sort(F.collect_set(dated)).alias("_set"))
             .groupBy("_set").agg(F.count(F.lit(1)).alias("orders")))
     rows = _known_rota(rota, shift).select("shift_id", "sale_date", "staff_id")
     staff_shifts = rows.groupBy("staff_id", "shift_id", "sale_date").agg(F.count(F.lit(1)).alias("times"))

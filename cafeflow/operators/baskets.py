@@ -3,50 +3,45 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafeflow.functions.columns import attach_scalars
 from cafeflow.plans.model import dealt_by_order, one_per_key
 from cafeflow.session import checkpoint_root
 
-# Pairs and triples of an order's distinct items in ascending item_id order,
-# each weighted by the product of the items' line counts and labelled by the
-# item names joined with '->'. ``xs`` is the order's array of
-# (item_id, m, item_name) structs sorted by item_id.
-_PAIRS = """flatten(transform(xs, (x, i) ->
-    transform(slice(xs, i + 2, size(xs)), y ->
-        named_struct('n', 2, 'label', concat(x.item_name, '->', y.item_name), 'w', x.m * y.m))))"""
-_TRIPLES = """flatten(flatten(transform(xs, (x, i) ->
-    transform(slice(xs, i + 2, size(xs)), (y, j) ->
-        transform(slice(slice(xs, i + 2, size(xs)), j + 2, size(xs)), z ->
-            named_struct('n', 3, 'label', concat(x.item_name, '->', y.item_name, '->', z.item_name),
-                         'w', x.m * y.m * z.m))))))"""
-
-
-def _order_items(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """Per order: sorted array of (item_id, m, item_name) for its distinct menu items, m = its lines."""
-    lines = one_per_key(order_lines.select("row_id", "order_id", "item_id")
-                        .join(menu_items.select("item_id", "item_name"), "item_id"))
-    per_item = lines.groupBy("order_id", "item_id", "item_name").agg(F.count(F.lit(1)).alias("m"))
-    return per_item.groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct("item_id", "m", "item_name"))).alias("xs"))
+def _from(xs: str, place: Column) -> Column:
+    """The elements of array ``xs`` from position ``place`` on, counted from 0."""
+    return F.slice(xs, place + 1, F.size(xs))
 
 
 def item_chains(order_lines: DataFrame, menu_items: DataFrame, lengths=(2, 3)) -> DataFrame:
     """Frequency of pairs and triples of items bought in one order, labelled by names in item_id order.
 
-    Each order is gathered once (its items are bounded by the order's size);
-    the combinations are generated inside the row, already labelled, and summed
-    per label with a map-side combine.
+    Each order is gathered once (its items are bounded by the order's size). An
+    item meets the items behind it one row at a time, and each pair those behind
+    the pair. Until the chains are summed, an item is its place on the menu.
     """
-    gens = [{2: _PAIRS, 3: _TRIPLES}[k] for k in lengths]
-    combos = gens[0] if len(gens) == 1 else "concat(" + ", ".join(gens) + ")"
-    orders = _order_items(order_lines, menu_items)
-    return (orders.select(F.explode(F.expr(combos)).alias("c"))
-            .groupBy(F.col("c.label").alias("item_chain"), F.col("c.n").alias("chain_length"))
-            .agg(F.sum("c.w").alias("frequency"))
-            .select("item_chain", "frequency", F.col("chain_length").cast("int").alias("chain_length")))
+    # One row for each menu item, so the window holds no more than the menu.
+    menu = menu_items.select("item_id", "item_name", F.dense_rank().over(Window.orderBy("item_id", "item_name")).alias("item"))
+    lines = one_per_key(order_lines.select("row_id", "order_id", "item_id").join(menu.select("item_id", "item"), "item_id"))
+    # With an order's lines in one task, neither step below moves them again.
+    orders = (lines.repartition("order_id").groupBy("order_id", "item").agg(F.count(F.lit(1)).alias("m"))
+              .groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("item", "m"))).alias("xs")).filter(F.size("xs") > 1))
+    firsts = orders.select("xs", F.posexplode("xs").alias("i", "a")).select("a", _from("xs", F.col("i") + 1).alias("xs"))
+    pairs = firsts.select("a", "xs", F.posexplode("xs").alias("i", "b")).select(
+        F.col("a.item").alias("a"), F.col("b.item").alias("b"), (F.col("a.m") * F.col("b.m")).alias("m"), _from("xs", F.col("i")).alias("xs"))
+    # In the place of a third item, the second one itself comes first: that row is the pair.
+    chains = pairs.select("a", "b", "m", F.posexplode("xs").alias("j", "c")).select(
+        "a", "b", F.when(F.col("j") == 0, 0).otherwise(F.col("c.item")).alias("c"),
+        F.when(F.col("j") == 0, F.col("m")).otherwise(F.col("m") * F.col("c.m")).alias("m"))
+    sums = (chains.withColumn("chain_length", F.when(F.col("c") == 0, 2).otherwise(3)).filter(F.col("chain_length").isin(*lengths))
+            .groupBy("a", "b", "c", "chain_length").agg(F.sum("m").alias("m")))
+    names = menu.agg(F.array_sort(F.collect_set(F.struct("item", "item_name"))).alias("names"))
+    a, b, c = (F.get("names", F.col(x) - 1)["item_name"] for x in "abc")
+    label = F.concat(a, F.lit("->"), b, F.when(F.col("c") == 0, "").otherwise(F.concat(F.lit("->"), c)))
+    return (attach_scalars(sums, names).groupBy(label.alias("item_chain"), "chain_length").agg(F.sum("m").alias("frequency"))
+            .select("item_chain", "frequency", "chain_length"))
 
 
 def _baskets(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:

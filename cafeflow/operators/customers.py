@@ -103,9 +103,9 @@ def new_vs_returning_customers(order_lines: DataFrame) -> DataFrame:
     """Per year and month: active names, first-time names and returning names."""
     lines = order_lines.filter(F.col("cust_name").isNotNull() & F.col("created_at").isNotNull())
     ym = F.year("created_at") * 12 + F.month("created_at") - 1
-    active = lines.select("cust_name", ym.alias("ym")).distinct()
-    first = active.groupBy("cust_name").agg(F.min("ym").alias("first_ym"))
-    return (active.join(first, "cust_name")
+    # A name has one entry for each calendar month.
+    names = lines.groupBy("cust_name").agg(F.collect_set(ym).alias("yms"))
+    return (names.select(F.array_min("yms").alias("first_ym"), F.explode("yms").alias("ym"))
             .groupBy("ym").agg(F.count(F.lit(1)).alias("active"),
                                F.count_if(F.col("ym") == F.col("first_ym")).alias("new_customers"))
             .select((F.floor(F.col("ym") / 12)).cast("int").alias("year"), (F.col("ym") % 12 + 1).cast("int").alias("month"),

@@ -5,9 +5,11 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cafeflow.jobs import nightly, reference_tables
+from cafeflow.plans import model
 from cafeflow.sources.tables import read_table
 
 
@@ -46,3 +48,13 @@ def test_loads_leave_existing_tables_alone(spark, data_root, tmp_path):
     with pytest.raises(AnalysisException):
         reference_tables.retype_rota_dates(rota, kept)
     assert spark.read.parquet(kept).count() == 1
+
+
+def test_snapshot_keeps_an_orders_lines_in_one_file(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(model, "LINES_OF_TASK", 1000)
+    source = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, nightly.take_snapshot(spark, source, str(tmp_path / "snapshot")), "order_lines")
+    files = lines.withColumn("file", F.input_file_name())
+    assert files.select("file").distinct().count() > 1
+    assert files.groupBy("order_id").agg(F.count_distinct("file").alias("n")).filter("n > 1").isEmpty()
+    assert lines.count() == read_table(spark, source, "order_lines").select("row_id").distinct().count()

@@ -94,3 +94,21 @@ def test_customer_features_shuffle_lines_once_by_order(spark, data_root, monkeyp
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_text(customer_models.customer_features(t.order_lines, t.menu_items, customer_models._cutoff(t.order_lines, "2024-06-01")))
     assert "hashpartitioning(order_id" in plan and "hashpartitioning(row_id" not in plan
+
+
+def test_item_chains_move_an_orders_lines_once(spark, data_root):
+    from cafeflow.sources.tables import Tables
+    plan = plan_text(reports.item_chains(spark, Tables(spark, os.path.join(data_root, "sf0.001"), distinct_lines=True)))
+    assert plan.count("hashpartitioning(order_id") == 1
+
+
+def test_new_and_returning_customers_join_nothing(spark, data_root):
+    assert "Join" not in plan_text(reports.new_vs_returning_customers(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_staff_sales_move_no_amounts_by_order(spark, data_root):
+    from cafeflow.operators import attribution
+    from cafeflow.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"), distinct_lines=True)
+    plan = plan_text(attribution.staff_sales(t.order_lines, t.menu_items, t.rota, t.shift))
+    assert all("sum(" not in ln for ln in plan.splitlines() if "Aggregate" in ln and "order_id" in ln)
