@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from cafeflow.functions.columns import attach_scalars
 from cafeflow.plans.model import dealt_by_order, one_per_key
 from cafeflow.session import checkpoint_root
 
+
 def _from(xs: str, place: Column) -> Column:
     """The elements of array ``xs`` from position ``place`` on, counted from 0."""
     return F.slice(xs, place + 1, F.size(xs))
@@ -50,30 +52,48 @@ def _baskets(order_lines: DataFrame, menu_items: DataFrame) -> DataFrame:
 
 
 def _checkpointed_baskets(order_lines, menu_items) -> DataFrame:
-    """Baskets written to the reliable checkpoint folder: FP-growth passes over them several times."""
+    """Baskets written to the reliable checkpoint folder: every size of item set is counted from them."""
     checkpoint_root(order_lines.sparkSession)
     return _baskets(order_lines, menu_items).checkpoint(eager=True)
 
 
-def _fp_model(order_lines, menu_items, min_support, min_confidence=0.0):
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    return fp.fit(_checkpointed_baskets(order_lines, menu_items))
+def _set_counts(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def frequent_itemsets(order_lines: DataFrame, menu_items: DataFrame, min_support: float = 0.005) -> DataFrame:
-    """Item sets contained in at least ``min_support`` of baskets (parallel FP-growth)."""
+    """Item sets contained in at least ``min_support`` of baskets.
+
+    Sets are counted size by size. Within each basket, a set found frequent grows
+    by the items behind its last one, so every frequent set is reached through
+    its own beginning. Counts combine before they move: what a task reads grows
+    with the sets counted, not with the baskets.
+    """
     baskets = _checkpointed_baskets(order_lines, menu_items)
-    model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
-    total = baskets.agg(F.count(F.lit(1)).alias("_b"))
-    return (attach_scalars(model.freqItemsets, total)
-            .select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"),
-                    (F.col("freq") / F.col("_b")).alias("support")))
+    total = baskets.count()
+    behind = F.slice("rest", F.col("i") + 2, F.size("rest"))
+    # Of each basket, the sets of one size and the items behind each.
+    sets = baskets.select(F.array().cast("array<string>").alias("items"), F.array_sort("items").alias("rest"))
+    sizes = []
+    while not sizes or not sizes[-1].isEmpty():
+        if sizes:
+            # Few, as each lies in a good share of the baskets.
+            sets = sets.join(F.broadcast(sizes[-1].select("items")), "items", "left_semi")
+        sets = (sets.select("items", "rest", F.posexplode("rest").alias("i", "item"))
+                .select(F.concat("items", F.array("item")).alias("items"), behind.alias("rest")))
+        sizes.append(_set_counts(sets).filter(F.col("orders") >= min_support * total).checkpoint(eager=True))
+    return reduce(DataFrame.unionByName, sizes).withColumn("support", F.col("orders") / F.lit(total))
 
 
 def association_rules(order_lines: DataFrame, menu_items: DataFrame, min_support: float = 0.005,
                       min_confidence: float = 0.2) -> DataFrame:
     """Rules X -> y over frequent item sets with confidence and lift."""
-    model = _fp_model(order_lines, menu_items, min_support, min_confidence)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"), F.col("consequent").getItem(0).alias("consequent"),
-        "support", "confidence", "lift")
+    found = frequent_itemsets(order_lines, menu_items, min_support)
+    rules = (found.filter(F.size("items") > 1).select("items", "orders", "support", F.explode("items").alias("consequent"))
+             .withColumn("antecedent", F.array_remove("items", F.col("consequent"))))
+    # Every part of a frequent set is frequent too.
+    given = found.select(F.col("items").alias("antecedent"), F.col("orders").alias("_given"))
+    alone = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("_alone"))
+    return (rules.join(given, "antecedent").join(alone, "consequent")
+            .withColumn("confidence", F.col("orders") / F.col("_given")).filter(F.col("confidence") >= min_confidence)
+            .select("antecedent", "consequent", "support", "confidence", (F.col("confidence") / F.col("_alone")).alias("lift")))

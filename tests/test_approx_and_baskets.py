@@ -77,3 +77,13 @@ def test_approximate_summaries_within_their_bounds(spark, data_root):
         at_most = sum(1 for v in values if v <= r.order_value) / len(values)
         below = sum(1 for v in values if v < r.order_value) / len(values)
         assert below - 0.01 <= r.probability <= at_most + 0.01
+
+
+def test_item_sets_of_any_size_are_found_and_no_baskets_give_none(spark):
+    items = [f"It{i:03d}" for i in range(1, 7)]
+    menu = make_df(spark, "menu_items", [(i, f"S{i}", f"N{i}", "C", "S", Decimal("1.00")) for i in items])
+    lines = make_df(spark, "order_lines", [(n, f"O{n % 2}", dt.datetime(2024, 1, 1, 8), items[n // 2], 1, "A", "in") for n in range(12)])
+    found = baskets.frequent_itemsets(lines, menu, 1.0).collect()
+    assert sorted(tuple(r.items) for r in found) == sorted(c for k in range(1, 7) for c in itertools.combinations(items, k))
+    assert {(r.orders, r.support) for r in found} == {(2, 1.0)}
+    assert baskets.frequent_itemsets(lines.limit(0), menu).isEmpty() and baskets.association_rules(lines.limit(0), menu).isEmpty()

@@ -112,3 +112,10 @@ def test_staff_sales_move_no_amounts_by_order(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"), distinct_lines=True)
     plan = plan_text(attribution.staff_sales(t.order_lines, t.menu_items, t.rota, t.shift))
     assert all("sum(" not in ln for ln in plan.splitlines() if "Aggregate" in ln and "order_id" in ln)
+
+
+def test_item_sets_are_counted_before_they_move(spark):
+    from cafeflow.operators import baskets
+    plan = plan_text(baskets._set_counts(spark.createDataFrame([(["It001"],)], "items array<string>")))
+    exchange = plan.index("hashpartitioning(items")
+    assert "partial_count" not in plan[:exchange] and "partial_count" in plan[exchange:]
