@@ -78,6 +78,14 @@ def test_a_summary_of_visits_joins_nothing(spark):
     assert "Join" not in jobs.visit_summary(jobs.visits(slices, 1800))._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_visits_keep_no_lists_of_lines(spark):
+    from cafeflow.sources.tables import SCHEMAS
+    from cafeflow.streaming import jobs
+    slices = jobs.visit_slices(spark.createDataFrame([], SCHEMAS["order_lines"]), 1800)
+    for plan in map(plan_text, (slices, jobs.visits(slices, 1800), jobs.visit_summary(jobs.visits(slices, 1800, orders=False)))):
+        assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_more_lines_make_more_baskets_tasks_not_larger_ones(spark, data_root, monkeypatch):
     from cafeflow.operators import baskets
     from cafeflow.sources.tables import Tables

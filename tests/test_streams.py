@@ -67,3 +67,31 @@ def test_visits_count_copies_and_orders_once_without_a_record_of_every_line(spar
     found = jobs.run_customer_visits(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_batch=1).orderBy("visit_start").collect()
     assert [(r.lines, r.orders) for r in found] == [(3, 1), (1, 1)]
     assert not os.path.exists(tmp_path / "out" / "checkpoint" / "state")
+
+
+def test_visits_count_lines_whose_row_ids_lie_far_apart(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1, 8)
+    lines = [(i, order, day, "It001", 1, "Ann", "in") for i, order in ((-1, "O1"), (0, "O1"), (63, "O1"), (64, "O2"), (2 ** 62, "O2"))]
+    land(spark, str(tmp_path / "in"), lines, lines[2:])
+    found = jobs.run_customer_visits(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_batch=1).collect()
+    assert [(r.lines, r.orders) for r in found] == [(5, 2)]
+    assert jobs.run_visit_summary(spark, str(tmp_path / "in"), str(tmp_path / "summary"), max_files_per_batch=1).first().mean_lines == 5
+
+
+def test_an_order_counts_once_in_each_visit_it_reaches(spark):
+    day = dt.datetime(2024, 1, 1, 8)
+    lines = [(i, order, day + dt.timedelta(minutes=m), "It001", 1, "Ann", "in")
+             for i, (order, m) in enumerate((("O1", 0), ("O2", 5), ("O1", 31), ("O3", 32), ("O1", 100), ("O1", 121), ("O2", 122)))]
+    found = jobs.visits(jobs.visit_slices(make_df(spark, "order_lines", lines), 1800), 1800).orderBy("visit_start").collect()
+    assert [(r.lines, r.orders) for r in found] == [(4, 3), (3, 2)]
+
+
+def test_visits_follow_the_wall_clock_in_any_time_zone(spark):
+    lines = make_df(spark, "order_lines", [(i, "O1", t, "It001", 1, "Ann", "in") for i, t in enumerate((T(2024, 3, 10, 1, 50), T(2024, 3, 10, 3, 10)))])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks skip an hour between the two
+        found = jobs.visits(jobs.visit_slices(lines, 1800), 1800)
+        assert found.count() == 2 and round(jobs.visit_summary(found).first().mean_gap_hours * 60) == 80
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
