stream_hourly_revenue: shuffle only the hour, item and quantity of a line

Symptom: stream_hourly_revenue shuffled three times the size of the order lines it read.
Evidence: Whole lines went through the shuffle by row_id that drops copies, with order id, customer name and exact time, though the totals need none of them.
Fix: The hour is taken before that shuffle, and lines enter it with row_id, hour, item and quantity only. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1784 -> 1490 s, shuffle 3.24 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10501 -> 7985 s, shuffle 19.30 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1663 -> 1501 s, shuffle 3.18 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.54 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -57,11 +57,11 @@ HOURLY_PARTIAL = T.StructType([
 ])
 
 
-def hourly_partial(batch: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """One batch's lines, priced lines and revenue per calendar hour of sale time."""
+def hourly_partial(batch: DataFrame, menu_items: DataFrame, hour: str | None = None) -> DataFrame:
+    """One batch's lines, priced lines and revenue per calendar hour of sale time, which the column ``hour`` may hold already."""
     menu = menu_items.select("item_id", "item_price", F.lit(True).alias("_priced"))
     return (batch.join(menu, "item_id", "left")
-            .groupBy(hour_start("created_at").alias("window_start"))
+            .groupBy((F.col(hour) if hour else hour_start("created_at")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_priced").isNotNull()).alias("priced_lines"),
                  F.sum(F.col("quantity") * F.col("item_price")).cast(TOTAL_MONEY).alias("revenue")))
 
@@ -76,10 +76,12 @@ def hourly_revenue_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_hourly_revenue(spark: SparkSession, landing: str, menu_items: DataFrame, out_dir: str, **kw) -> DataFrame:
     """Lines and revenue per hour of sale time, kept current as (late) lines land."""
-    lines = distinct_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES))
+    # Hours repeat from line to line, so they are smaller in the shuffle than times.
+    lines = distinct_line_stream(spark, landing, kw.pop("max_files_per_batch", FILES),
+                                 hour_start("created_at").alias("hour"), "item_id", "quantity")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partial(batch, menu_items), os.path.join(out_dir, "partials"), batch_id)
+        write_batch(hourly_partial(batch, menu_items, "hour"), os.path.join(out_dir, "partials"), batch_id)
 
     start(lines, out_dir, handle, **kw)
     return hourly_revenue_view(spark, out_dir)

@@ -19,13 +19,15 @@ def order_line_stream(spark: SparkSession, landing: str, max_files_per_batch: in
     return _landed(spark, landing, "order_lines", max_files_per_batch)
 
 
-def distinct_line_stream(spark: SparkSession, landing: str, max_files_per_batch: int) -> DataFrame:
+def distinct_line_stream(spark: SparkSession, landing: str, max_files_per_batch: int, *columns) -> DataFrame:
     """Order lines with a time, each row_id once, however late it comes.
 
     Spark keeps the row_ids as state. There is no watermark, since one would
-    drop late lines; copies of a line share its time.
+    drop late lines; copies of a line share its time. Lines are shuffled by
+    row_id, with all their columns unless ``columns`` says what is needed.
     """
-    return order_line_stream(spark, landing, max_files_per_batch).filter(F.col("created_at").isNotNull()).dropDuplicates(["row_id"])
+    lines = order_line_stream(spark, landing, max_files_per_batch).filter(F.col("created_at").isNotNull())
+    return (lines.select("row_id", *columns) if columns else lines).dropDuplicates(["row_id"])
 
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_batch: int) -> DataFrame:

@@ -36,6 +36,31 @@ def test_lines_days_late_count_once_in_every_stream(spark, tmp_path):
     assert (used.total_usage, used.depleted_on) == (60, None)
 
 
+def streamed_columns(monkeypatch, run, *args) -> list[str]:
+    """Columns of the stream that a job starts, without running it."""
+    found = []
+    monkeypatch.setattr(jobs, "start", lambda stream, *rest, **kw: found.extend(stream.columns))
+    run(*args)
+    return found
+
+
+def test_hourly_revenue_shuffles_only_what_it_sums(spark, tmp_path, monkeypatch):
+    land(spark, str(tmp_path / "in"), [(1, "O1", T(2024, 3, 1, 8, 10), "It001", 1, "Ann", "in")])
+    args = spark, str(tmp_path / "in"), make_df(spark, "menu_items", []), str(tmp_path / "out")
+    assert streamed_columns(monkeypatch, jobs.run_hourly_revenue, *args) == ["row_id", "hour", "item_id", "quantity"]
+
+
+def test_hourly_revenue_of_lines_without_time_price_or_quantity(spark, tmp_path):
+    at = T(2024, 3, 1, 8, 59, 59)
+    lines = [(1, "O1", at, "It001", None, None, None), (2, "O1", at, "none", 1, "Ann", "in"), (3, "O1", None, "It001", 1, "Ann", "in"),
+             (4, "O2", T(2024, 3, 1, 9), "It001", 2, "", "out"), (5, "O3", T(2024, 3, 1, 10), "none", 1, "Ann", "in")]
+    land(spark, str(tmp_path / "in"), lines + lines[:1], lines)
+    menu = make_df(spark, "menu_items", [("It001", "SKU1", "Latte", "Hot", "Small", Decimal("3.00"))])
+    found = jobs.run_hourly_revenue(spark, str(tmp_path / "in"), menu, str(tmp_path / "out"), max_files_per_batch=1).collect()
+    assert sorted((r.window_start.hour, r.lines, r.priced_lines, r.revenue) for r in found) == [
+        (8, 2, 1, None), (9, 1, 1, Decimal("6.00")), (10, 1, 0, None)]
+
+
 def test_hours_follow_the_wall_clock_in_any_time_zone(spark):
     batch = make_df(spark, "order_lines", [(1, "O1", T(2024, 3, 10, 2, 30), "It001", 1, "Ann", "in")])
     menu = make_df(spark, "menu_items", [])
