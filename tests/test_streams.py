@@ -50,6 +50,19 @@ def test_hourly_revenue_shuffles_only_what_it_sums(spark, tmp_path, monkeypatch)
     assert streamed_columns(monkeypatch, jobs.run_hourly_revenue, *args) == ["row_id", "hour", "item_id", "quantity"]
 
 
+def test_daypart_counts_shuffle_only_what_they_group_by(spark, tmp_path, monkeypatch):
+    land(spark, str(tmp_path / "in"), [(1, "O1", T(2024, 3, 1, 8, 10), "It001", 1, "Ann", "in")])
+    args = spark, str(tmp_path / "in"), str(tmp_path / "out")
+    assert streamed_columns(monkeypatch, jobs.run_daypart_counts, *args) == ["row_id", "sale_date", "order_period"]
+
+
+def test_daypart_counts_of_copies_and_lines_without_time(spark, tmp_path):
+    lines = [(i, "O1", at, "none", None, None, None) for i, at in enumerate((T(2024, 3, 1, 5), T(2024, 3, 1, 10, 59, 59), T(2024, 3, 1, 11), T(2024, 3, 2, 0), None))]
+    land(spark, str(tmp_path / "in"), lines + lines[:1], lines)
+    found = jobs.run_daypart_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files_per_batch=1).collect()
+    assert sorted((r.sale_date.day, r.order_period, r.order_count) for r in found) == [(1, "Morning", 2), (1, "Other", 1), (2, "Other", 1)]
+
+
 def test_hourly_revenue_of_lines_without_time_price_or_quantity(spark, tmp_path):
     at = T(2024, 3, 1, 8, 59, 59)
     lines = [(1, "O1", at, "It001", None, None, None), (2, "O1", at, "none", 1, "Ann", "in"), (3, "O1", None, "It001", 1, "Ann", "in"),
