stream_late_lines: more lines make more tasks, not larger ones

Symptom: stream_late_lines spilled to disk on large batches.
Evidence: Lines went to 64 buckets whatever their number, and Spark merged the well-packed buckets into few tasks: 11 for 70 million lines, each sorting over 6 million. Finding the bucket of a line compared it with every bound, which took two thirds of the CPU time.
Fix: Tasks and buckets grow with the lines, about half a million lines to a task, and a line's bucket is found by binary search (Spark's Bucketizer).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 891 s, shuffle 2.99 -> 3.00 GB, spill 0.51 -> 0.00 GB, read 4.73 -> 5.64 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 1107 -> 436 MB; at 6 GB of input CPU 6915 -> 4456 s, shuffle 19.19 -> 19.31 GB, spill 7.50 -> 0.00 GB, read 28.92 -> 34.42 GB, longest task 102 -> 29 s, peak JVM execution memory of a task 2382 -> 839 MB; with hot keys, at 1 GB of input CPU 1248 -> 842 s, shuffle 2.99 -> 3.00 GB, spill 0.50 -> 0.00 GB, read 4.70 -> 5.60 GB, longest task 33 -> 5 s, peak JVM execution memory of a task 1107 -> 436 MB.

@@ -10,6 +10,9 @@ always land in the same bucket, so ranks are exact.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,23 +61,30 @@ def global_rank(df: DataFrame, value: str, out: str, *, dense: bool = False, des
     return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "inner").drop("_value"))
 
 
-def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64) -> DataFrame:
+# Rows that one task sorts to find the values before each.
+ROWS_OF_TASK = 500_000
+
+
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` over rows with a smaller ``order_col``, a whole number (null if none).
 
-    Same bucketing as ``global_rank``: a running maximum inside each equal-depth
-    bucket of ``order_col`` plus the maximum of all earlier buckets. Rows move
-    once, to their bucket.
+    A running maximum inside each equal-depth bucket of ``order_col`` plus the
+    maximum of all earlier buckets. Rows move once, to their bucket. More rows
+    make more buckets and tasks, not larger ones.
     """
-    key = F.col(order_col).cast("double")
+    tasks = 1 + df.count() // ROWS_OF_TASK
+    # Several buckets for each task, so that hashing deals them out evenly.
+    buckets = buckets or 16 * tasks
+    keyed = df.withColumn("_key", F.coalesce(F.col(order_col).cast("double"), F.lit(-math.inf)))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
-    bucketed = (attach_scalars(df, bounds)
-                .withColumn("_bucket", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < key)), F.lit(0)))
-                .drop("_bounds"))
+    bounds = keyed.agg(F.percentile_approx("_key", probs, max(10000, 2 * buckets))).first()[0] or []
+    # Bucketizer searches by halves, so many buckets cost little. It needs a bound, so 0 is always one.
+    search = Bucketizer(splits=[-math.inf, *sorted({0.0, *bounds} - {-math.inf}), math.inf], inputCol="_key", outputCol="_bucket")
+    bucketed = search.transform(keyed).withColumn("_bucket", F.col("_bucket").cast("int")).drop("_key")
     # A range, since rows sharing an order value are not "before" one another.
     before = Window.partitionBy("_bucket").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     tops = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = tops.withColumn("_earlier", F.max("_bmax").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).select("_bucket", "_earlier")
-    return (bucketed.withColumn("_local", F.max(value_col).over(before)).join(F.broadcast(earlier), "_bucket")
+    return (bucketed.repartition(tasks, "_bucket").withColumn("_local", F.max(value_col).over(before)).join(F.broadcast(earlier), "_bucket")
             .select(*df.columns, F.greatest("_local", "_earlier").alias(out)))

@@ -1,10 +1,12 @@
 """Distributed ranking and running maxima against a brute-force computation."""
 
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cafeflow.functions import ranking
 from cafeflow.functions.ranking import global_rank, prefix_max_before
 
 
@@ -44,3 +46,20 @@ def test_prefix_max_before_moves_rows_only_to_their_bucket(spark):
     df = spark.range(100).selectExpr("id as k", "id % 7 as v")
     plan = prefix_max_before(df, "k", "v", "hw")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_bucket" in plan and ", k#" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
+
+
+def test_prefix_max_before_makes_more_tasks_of_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_OF_TASK", 20)
+    rows = [(k // 2, k * 37 % 101) for k in range(-100, 100)] + [(2 ** 40, 7), (2 ** 60, None)]
+    df = spark.createDataFrame(rows, "k long, v int")
+    found = prefix_max_before(df, "k", "v", "hw")
+    assert re.search(r"hashpartitioning\(_bucket#\d+, 11\)", found._jdf.queryExecution().executedPlan().toString())
+    expected = [(k, v, max((w for kk, w in rows if kk < k and w is not None), default=None)) for k, v in rows]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
+def test_prefix_max_before_of_no_rows_and_of_rows_without_order(spark):
+    assert prefix_max_before(spark.createDataFrame([], "k long, v int"), "k", "v", "hw").count() == 0
+    assert prefix_max_before(spark.createDataFrame([(None, 1), (None, 2)], "k long, v int"), "k", "v", "hw").count() == 2
+    found = prefix_max_before(spark.createDataFrame([(None, 5), (1, 3), (2, 9), (3, 1)], "k long, v int"), "k", "v", "hw").filter("k is not null")
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 5), (2, 9, 5), (3, 1, 9)]
